@@ -1,0 +1,81 @@
+"""Column expressions for the funnel state machine.
+
+A funnel has ``n`` ordered steps, each reached by one or more event codes, and optional
+cancel codes that roll an unfinished funnel back.  With several games allowed, finishing
+the last step closes the game and the next one starts from depth 0.
+
+The whole state is one integer ``state = game * n + depth``: ``game`` counts finished games
+and ``depth`` the steps done in the open game.  Advancing is then always ``state + 1`` (the
+last step of a game lands on depth 0 of the next), and ``max_games * n`` is the final state
+that ignores everything.
+
+| event                           | condition                      | new state             |
+| ------------------------------- | ------------------------------ | --------------------- |
+| code of step ``s``              | ``depth == s``                 | ``state + 1``         |
+| cancel ``(back_to, up_to)``     | ``back_to < depth <= up_to``   | ``game * n + back_to``|
+| anything else, or final state   |                                | unchanged             |
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def code_map(pairs: dict) -> Column:
+    """A literal map from event code to an integer, or an empty map."""
+    if not pairs:
+        return F.create_map().cast("map<bigint,int>")
+    items = []
+    for code, value in sorted(pairs.items()):
+        items += [F.lit(int(code)).cast("bigint"), F.lit(int(value))]
+    return F.create_map(*items)
+
+
+def lookup(pairs: dict, code: Column) -> Column:
+    """The integer for ``code`` in ``pairs``; NULL for unknown or NULL codes."""
+    return F.try_element_at(code_map(pairs), code)
+
+
+def advance(state: Column, step: Column, back_to: Column, up_to: Column,
+            n_steps: int, max_games: int) -> Column:
+    """One transition of the state machine for an event's step and cancel attributes."""
+    n = F.lit(n_steps)
+    depth = F.pmod(state, n)
+    game_base = state - depth
+    cancelled = F.when((depth > back_to) & (depth <= up_to), game_base + back_to).otherwise(state)
+    stepped = F.when(depth == step, state + 1).otherwise(state)
+    return (F.when(state >= F.lit(n_steps * max_games), state)
+            .when(back_to.isNotNull(), cancelled)
+            .when(step.isNotNull(), stepped)
+            .otherwise(state))
+
+
+def fold_events(events: Column, start: Column, n_steps: int, max_games: int) -> Column:
+    """Fold a time-ordered array of event structs (``step``, ``back_to``, ``up_to``) from ``start``."""
+    return F.aggregate(events, start,
+                       lambda st, e: advance(st, e["step"], e["back_to"], e["up_to"], n_steps, max_games))
+
+
+def game_depth(state: Column, game: Column, n_steps: int) -> Column:
+    """Depth reached in 0-based ``game`` for a final state."""
+    done = F.floor(state / F.lit(n_steps)).cast("int")
+    return (F.when(game < done, F.lit(n_steps))
+            .when(game == done, F.pmod(state, F.lit(n_steps)))
+            .otherwise(F.lit(0)))
+
+
+def reach_vector(state: Column, n_steps: int, slots_per_game: int, game_slots: int) -> Column:
+    """Flags ``game * slots_per_game + step``: 1 where the step was reached in that game."""
+    size = slots_per_game * game_slots
+    return F.transform(
+        F.sequence(F.lit(0), F.lit(size - 1)),
+        lambda i: F.when(F.pmod(i, F.lit(slots_per_game))
+                         < game_depth(state, F.floor(i / F.lit(slots_per_game)).cast("int"), n_steps),
+                         F.lit(1)).otherwise(F.lit(0)).cast("bigint"))
+
+
+def array_text(values: Column) -> Column:
+    """An array rendered as ``[a,b,...]``."""
+    return F.concat(F.lit("["), F.array_join(F.transform(values, lambda v: v.cast("string")), ","),
+                    F.lit("]"))

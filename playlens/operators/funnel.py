@@ -1,0 +1,234 @@
+"""Ordered funnels with alternative codes, cancel codes and repeated games.
+
+For each player the events are taken in time order (then row id, then code) and folded
+through the state machine of ``playlens.functions.funnel_steps``.  The result is the
+*final* depth, not the greatest one reached.  A player whose events are all unrelated to
+the funnel keeps a row at depth 0; NULL codes are ignored; a NULL player is a group of its
+own.
+
+Two evaluation strategies give identical results:
+
+* ``chunk_ms=None``: one aggregate per player that sorts the player's funnel events and
+  folds them.  One exchange, but a player's whole period is one array.
+* ``chunk_ms=N`` (default one minute): the events of each (player, time chunk) are folded
+  from every possible start state, giving a transition vector of ``n * games + 1``
+  entries; a second aggregate composes the vectors of a player in chunk order.  Memory per
+  task is bounded by one chunk and by the number of chunks in the period, so a player
+  holding a third of the log is spread over many tasks.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from playlens.functions.funnel_steps import (advance, array_text, fold_events, game_depth, lookup,
+                                             reach_vector)
+
+SLOTS_PER_GAME = 10
+GAME_SLOTS = 5
+DEFAULT_CHUNK_MS = 60_000
+MAX_SPEC_ROWS = 1_000
+
+
+class FunnelSpecError(ValueError):
+    """A funnel definition that cannot be evaluated."""
+
+
+@dataclass(frozen=True)
+class FunnelSpec:
+    """Step codes in step order, and cancel codes with the depths they roll back.
+
+    ``cancels`` maps a code to ``(back_to, up_to)``: at a depth ``d`` with
+    ``back_to < d <= up_to`` the open game returns to depth ``back_to``.
+    """
+
+    steps: tuple
+    cancels: dict = field(default_factory=dict)
+    max_games: int = 1
+    slots_per_game: int = SLOTS_PER_GAME
+    game_slots: int = GAME_SLOTS
+
+    def __post_init__(self):
+        self.validate()
+
+    @property
+    def n_steps(self) -> int:
+        return len(self.steps)
+
+    @property
+    def n_states(self) -> int:
+        return self.n_steps * self.max_games + 1
+
+    def validate(self) -> None:
+        if not self.steps or any(len(codes) == 0 for codes in self.steps):
+            raise FunnelSpecError("a funnel needs at least one step and a code for every step")
+        seen = [c for codes in self.steps for c in codes] + list(self.cancels)
+        if len(seen) != len(set(seen)):
+            raise FunnelSpecError("an event code is used twice")
+        for code, (back_to, up_to) in self.cancels.items():
+            if not 0 <= back_to < up_to:
+                raise FunnelSpecError(f"cancel code {code} must roll back below the depth it undoes")
+        if self.n_steps > self.slots_per_game:
+            raise FunnelSpecError("more steps than slots per game")
+        if not 1 <= self.max_games <= self.game_slots:
+            raise FunnelSpecError("max_games must be between 1 and the number of game slots")
+
+    def with_games(self, max_games: int) -> "FunnelSpec":
+        return FunnelSpec(self.steps, dict(self.cancels), max_games, self.slots_per_game, self.game_slots)
+
+    def step_of(self) -> dict:
+        return {code: s for s, codes in enumerate(self.steps) for code in codes}
+
+    def back_to_of(self) -> dict:
+        return {code: b for code, (b, _) in self.cancels.items()}
+
+    def up_to_of(self) -> dict:
+        return {code: u for code, (_, u) in self.cancels.items()}
+
+    @classmethod
+    def default(cls, max_games: int = 1) -> "FunnelSpec":
+        """Lobby 1, then queue 2 or 3, then landing 4 or 5, then 8, then 9; quit 6 rolls
+        depths 2 to 4 back to 1."""
+        return cls(steps=((1,), (2, 3), (4, 5), (8,), (9,)), cancels={6: (1, 4)}, max_games=max_games)
+
+    @classmethod
+    def from_rows(cls, rows, max_games: int = 1) -> "FunnelSpec":
+        """Build from ``(logtype, step, cancel_to)`` rows; a row with ``cancel_to`` is a cancel
+        code whose ``step`` is the highest depth it undoes."""
+        step_codes: dict[int, list[int]] = {}
+        cancels = {}
+        codes = []
+        for code, step, cancel_to in rows:
+            if code is None or step is None:
+                raise FunnelSpecError("a funnel row needs a code and a step")
+            codes.append(int(code))
+            if cancel_to is None:
+                step_codes.setdefault(int(step), []).append(int(code))
+            else:
+                cancels[int(code)] = (int(cancel_to), int(step))
+        if len(codes) != len(set(codes)):
+            raise FunnelSpecError("an event code is used twice")
+        n = len(step_codes)
+        if sorted(step_codes) != list(range(n)):
+            raise FunnelSpecError("steps must be numbered 0, 1, ... without gaps")
+        return cls(steps=tuple(tuple(sorted(step_codes[s])) for s in range(n)), cancels=cancels,
+                   max_games=max_games)
+
+
+def load_funnel_spec(specs: DataFrame, funnel_id: str, max_games: int = 1) -> FunnelSpec:
+    """Read one funnel's definition from a ``funnel_specs`` table and validate it."""
+    rows = (specs.where(F.col("funnel_id") == F.lit(funnel_id))
+            .select("logtype", "step", "cancel_to").limit(MAX_SPEC_ROWS + 1).collect())
+    if not rows:
+        raise FunnelSpecError(f"no funnel named {funnel_id!r}")
+    if len(rows) > MAX_SPEC_ROWS:
+        raise FunnelSpecError(f"funnel {funnel_id!r} has more than {MAX_SPEC_ROWS} codes")
+    return FunnelSpec.from_rows([tuple(r) for r in rows], max_games=max_games)
+
+
+def step_lookup(rows: DataFrame, spec: FunnelSpec, id_col: str = "log_id",
+                code_col: str = "logtype") -> DataFrame:
+    """Each row's step, or for a cancel code the depths it rolls back; NULL when unrelated."""
+    code = F.col(code_col)
+    return rows.select(F.col(id_col).alias("event_id"), code.alias("event_code"),
+                       lookup(spec.step_of(), code).alias("step"),
+                       lookup(spec.back_to_of(), code).alias("back_to"),
+                       lookup(spec.up_to_of(), code).alias("up_to"))
+
+
+def _funnel_event(spec: FunnelSpec, time_col: str, id_col: str, code_col: str):
+    """The sortable event struct, or NULL for codes the funnel ignores."""
+    code = F.col(code_col)
+    step = lookup(spec.step_of(), code)
+    back_to = lookup(spec.back_to_of(), code)
+    event = F.struct(F.col(time_col).alias("t"), F.col(id_col).alias("id"), code.alias("code"),
+                     step.alias("step"), back_to.alias("back_to"),
+                     lookup(spec.up_to_of(), code).alias("up_to"))
+    return F.when(step.isNotNull() | back_to.isNotNull(), event)
+
+
+def final_states(rows: DataFrame, spec: FunnelSpec, chunk_ms: int | None = DEFAULT_CHUNK_MS,
+                 keys=("player_uid",), time_col: str = "time_ms", id_col: str = "log_id",
+                 code_col: str = "logtype") -> DataFrame:
+    """One row per key group of ``rows``: ``keys`` and the final ``state`` of the fold."""
+    keys = list(keys)
+    event = _funnel_event(spec, time_col, id_col, code_col)
+    n, games = spec.n_steps, spec.max_games
+    if chunk_ms is None:
+        folded = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(event)).alias("events"))
+        return folded.select(*keys, fold_events(F.col("events"), F.lit(0), n, games).alias("state"))
+    chunk = F.floor(F.col(time_col) / F.lit(int(chunk_ms))).cast("bigint")
+    per_chunk = rows.groupBy(*keys, chunk.alias("_chunk")).agg(
+        F.sort_array(F.collect_list(event)).alias("events"))
+    starts = F.sequence(F.lit(0), F.lit(spec.n_states - 1))
+    transition = F.transform(starts, lambda s: fold_events(F.col("events"), s, n, games))
+    # Chunks without funnel events are the identity; NULL drops them from the list while
+    # the group itself (and so the player) remains.
+    step_chunk = F.when(F.size("events") > 0, F.struct(F.col("_chunk").alias("c"), transition.alias("t")))
+    vectors = per_chunk.select(*keys, step_chunk.alias("v"))
+    composed = vectors.groupBy(*keys).agg(F.sort_array(F.collect_list("v")).alias("chunks"))
+    state = F.aggregate(F.col("chunks"), F.lit(0), lambda st, c: F.element_at(c["t"], st + 1))
+    return composed.select(*keys, state.alias("state"))
+
+
+def funnel_depths(rows: DataFrame, spec: FunnelSpec, chunk_ms: int | None = DEFAULT_CHUNK_MS,
+                  player_col: str = "player_uid", **cols) -> DataFrame:
+    """Final depth of each player's single game (``max_games`` is taken as 1)."""
+    single = spec if spec.max_games == 1 else spec.with_games(1)
+    states = final_states(rows, single, chunk_ms, keys=(player_col,), **cols)
+    return states.select(player_col, F.col("state").cast("bigint").alias("depth"))
+
+
+def game_depths(rows: DataFrame, spec: FunnelSpec, chunk_ms: int | None = DEFAULT_CHUNK_MS,
+                player_col: str = "player_uid", **cols) -> DataFrame:
+    """One row per player and game (1-based): finished games at full depth, then the open
+    game if it has started; a player who never entered has game 1 at depth 0."""
+    n = spec.n_steps
+    states = final_states(rows, spec, chunk_ms, keys=(player_col,), **cols)
+    done = F.floor(F.col("state") / F.lit(n)).cast("int")
+    open_depth = F.pmod(F.col("state"), F.lit(n))
+    shown = (F.when(done >= F.lit(spec.max_games), done)
+             .when((open_depth > 0) | (done == 0), done + 1)
+             .otherwise(done))
+    games = states.select(player_col, "state", F.explode(F.sequence(F.lit(0), shown - 1)).alias("g"))
+    return games.select(player_col, (F.col("g") + 1).cast("int").alias("game"),
+                        game_depth(F.col("state"), F.col("g"), n).cast("bigint").alias("depth"))
+
+
+def reach_vectors(rows: DataFrame, spec: FunnelSpec, chunk_ms: int | None = DEFAULT_CHUNK_MS,
+                  keys=("player_uid",), **cols) -> DataFrame:
+    """Per key group, the 0/1 reach flags at slot ``game * slots_per_game + step``."""
+    states = final_states(rows, spec, chunk_ms, keys=keys, **cols)
+    vector = reach_vector(F.col("state"), spec.n_steps, spec.slots_per_game, spec.game_slots)
+    return states.select(*keys, vector.alias("reach"))
+
+
+def merge_reach_vectors(vectors: DataFrame, key: str = "player_uid", size: int | None = None) -> DataFrame:
+    """Slot-by-slot sums of the vectors of each key; one aggregate, combined map-side."""
+    size = size or SLOTS_PER_GAME * GAME_SLOTS
+    sums = [F.coalesce(F.sum(F.col("reach")[i]), F.lit(0)).cast("bigint") for i in range(size)]
+    return vectors.groupBy(key).agg(F.array(*sums).alias("reach"))
+
+
+def step_totals(depths: DataFrame, spec: FunnelSpec) -> DataFrame:
+    """Players reaching each step: the number with a final depth above it."""
+    counts = [F.coalesce(F.sum((F.col("depth") > s).cast("bigint")), F.lit(0)).alias(f"s{s}")
+              for s in range(spec.n_steps)]
+    row = depths.agg(*counts)
+    pairs = F.explode(F.array(*[F.struct(F.lit(s).alias("step"), F.col(f"s{s}").alias("n_players"))
+                                for s in range(spec.n_steps)]))
+    return row.select(pairs.alias("p")).select(F.col("p.step").cast("int").alias("step"),
+                                               F.col("p.n_players").cast("bigint").alias("n_players"))
+
+
+def reach_text(df: DataFrame, col: str = "reach") -> DataFrame:
+    """Replace an array column by its ``[a,b,...]`` text."""
+    return df.withColumn(col, array_text(F.col(col)))
+
+
+__all__ = ["FunnelSpec", "FunnelSpecError", "load_funnel_spec", "step_lookup", "final_states",
+           "funnel_depths", "game_depths", "reach_vectors", "merge_reach_vectors", "step_totals",
+           "reach_text", "advance"]

@@ -1,0 +1,8 @@
+-- Final depth of the default funnel per first-day player, cancel codes ignored.
+WITH d1 AS (SELECT * FROM game_log WHERE time_ms >= 1510934400000 AND time_ms < 1511020800000), ev AS (
+  SELECT g.player_uid, g.time_ms, g.log_id, g.logtype,
+         CASE WHEN s.cancel_to IS NULL THEN s.step END AS st,
+         s.cancel_to AS b, CASE WHEN s.cancel_to IS NOT NULL THEN s.step END AS u
+  FROM d1 g LEFT JOIN (SELECT * FROM funnel_specs WHERE funnel_id = 'default') s ON g.logtype = s.logtype)
+SELECT player_uid, CAST(coalesce(list_reduce(list({'st': st} ORDER BY time_ms, log_id, logtype) FILTER (WHERE st IS NOT NULL),
+            lambda acc, x: CASE WHEN acc >= 5 THEN acc WHEN acc % 5 = x.st THEN acc + 1 ELSE acc END, 0), 0) AS BIGINT) AS depth FROM ev GROUP BY player_uid
