@@ -8,16 +8,19 @@ accepts its own start date, zone and funnel.
 
 from __future__ import annotations
 
+import os
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.functions.calendar import local_midnight_ms, parse_start_date
-from playlens.operators import approx, audience, funnel, quality, sequences, timeline
+from playlens.operators import approx, audience, funnel, quality, report, sequences, timeline
 from playlens.operators.ordering import with_position
 from playlens.plans.launch import launch_options, start_date_windows
+from playlens.session import new_work_path
 from playlens.sources.tables import GAME_LOG_COLUMNS, read_game_log, read_table
+from playlens.sources.views import publish_window_views, view_row_counts
 
 START_DATE = "20171118"
 TZ = "Asia/Shanghai"
@@ -99,6 +102,12 @@ def order_by_time(spark, data_dir, start_date=START_DATE, tz=TZ) -> DataFrame:
     return with_position(rows, order)
 
 
+def windowed_log_views(spark, data_dir, start_date=START_DATE, tz=TZ) -> DataFrame:
+    """Register the window's SQL views and count the rows of each."""
+    names = publish_window_views(read_game_log(spark, data_dir), _window(start_date, tz))
+    return view_row_counts(spark, names)
+
+
 # Players and counts -----------------------------------------------------------------------
 
 def new_users(spark, data_dir, start_date=START_DATE, tz=TZ) -> DataFrame:
@@ -184,6 +193,19 @@ def dedup_game_log(spark, data_dir) -> DataFrame:
     return quality.dedup_log(read_game_log(spark, data_dir))
 
 
+def game_log_quarantine(spark, data_dir, out_path: str | None = None) -> DataFrame:
+    """Rows the analysis cannot use, with the reason; written with the clean rows as two tables.
+
+    Both tables are written in one pass below ``out_path`` (a new folder under the shared
+    checkpoint folder by default) and the quarantine is read back from its table.
+    """
+    log = read_game_log(spark, data_dir)
+    out = out_path or new_work_path(spark, "quarantine")
+    clean_path, quarantine_path = quality.write_quarantine(log, os.path.join(out, "tables"))
+    _, quarantined = quality.read_quarantine_tables(spark, clean_path, quarantine_path, log.columns)
+    return quarantined
+
+
 def late_arrival_report(spark, data_dir, tz=TZ) -> DataFrame:
     """Arrival lag per local event date over the log's span."""
     start, end = _log_span(tz)
@@ -270,4 +292,21 @@ def funnel_step_totals(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=
     return funnel.step_totals(funnel.funnel_depths(_day_one(spark, data_dir, start_date, tz), spec), spec)
 
 
+# Reports ----------------------------------------------------------------------------------
+
+def report_transpose(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_FUNNEL) -> DataFrame:
+    """The first-day funnel result laid out as report lines, players in id order."""
+    vectors = funnel.reach_vectors(_day_one(spark, data_dir, start_date, tz), _spec(spark, data_dir, funnel_id))
+    return report.transpose_report(vectors, [F.col("player_uid").asc_nulls_first()])
+
+
+def report_csv_sink(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_FUNNEL,
+                    encoding: str = "GB2312", out_path: str | None = None) -> DataFrame:
+    """Write the first-day funnel result as a CSV report in ``encoding`` and read it back."""
+    vectors = funnel.reach_vectors(_day_one(spark, data_dir, start_date, tz), _spec(spark, data_dir, funnel_id))
+    path = os.path.join(out_path or new_work_path(spark, "report"), "funnel.csv")
+    report.write_csv_report(vectors, path, encoding)
+    return report.read_csv_report(spark, path, "player_uid BIGINT, reach STRING", encoding)
+
+
 __all__ = [name for name in dir() if not name.startswith("_")] + ["GAME_LOG_COLUMNS"]
