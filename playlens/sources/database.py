@@ -39,7 +39,7 @@ def read_catalog_log(spark: SparkSession, db_name: str, table: str = "game_log")
     """The event table of a catalog namespace, checked and bound by name."""
     if not spark.catalog.databaseExists(db_name):
         raise MissingSourceError(f"database {db_name!r} does not exist")
-    if not spark.catalog.tableExists(table, db_name):
+    if not spark.catalog.tableExists(f"`{db_name}`.`{table}`"):
         raise MissingSourceError(f"table {table!r} does not exist in database {db_name!r}")
     return bind_log(spark.table(f"`{db_name}`.`{table}`"))
 

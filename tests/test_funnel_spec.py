@@ -1,0 +1,47 @@
+"""Funnel definitions are read from the spec table and invalid ones are rejected."""
+
+import pytest
+
+from playlens.operators import funnel
+from playlens.sources.tables import read_table
+from conftest import data_dir
+
+
+@pytest.fixture(scope="module")
+def specs(spark):
+    return read_table(spark, data_dir("sf0.01"), "funnel_specs")
+
+
+def test_default_spec_matches_table(specs):
+    assert funnel.load_funnel_spec(specs, "default") == funnel.FunnelSpec.default()
+
+
+@pytest.mark.parametrize("name,steps", [("shop", ((11,), (12,), (31,), (32,), (33,))),
+                                        ("quick", ((1,), (2, 3), (9,))),
+                                        ("social", ((2010,), (40,), (41,)))])
+def test_valid_specs(specs, name, steps):
+    assert funnel.load_funnel_spec(specs, name).steps == steps
+
+
+@pytest.mark.parametrize("name", ["broken_dup", "broken_cancel", "broken_gap", "missing"])
+def test_invalid_specs_rejected(specs, name):
+    with pytest.raises(funnel.FunnelSpecError):
+        funnel.load_funnel_spec(specs, name)
+
+
+@pytest.mark.parametrize("kwargs", [dict(steps=()), dict(steps=((1,), ())), dict(steps=((1,), (1,))),
+                                    dict(steps=((1,), (2,)), cancels={3: (1, 1)}),
+                                    dict(steps=((1,), (2,)), cancels={2: (0, 1)}),
+                                    dict(steps=tuple((i,) for i in range(11))),
+                                    dict(steps=((1,),), max_games=6)])
+def test_constructor_validation(kwargs):
+    with pytest.raises(funnel.FunnelSpecError):
+        funnel.FunnelSpec(**kwargs)
+
+
+def test_step_lookup_classifies_codes(spark):
+    rows = spark.createDataFrame([(1, 1), (2, 3), (3, 6), (4, 7), (5, None)], "log_id bigint, logtype bigint")
+    got = {r.event_id: (r.step, r.back_to, r.up_to) for r in
+           funnel.step_lookup(rows, funnel.FunnelSpec.default()).collect()}
+    assert got == {1: (0, None, None), 2: (1, None, None), 3: (None, 1, 4), 4: (None, None, None),
+                   5: (None, None, None)}
