@@ -2,7 +2,8 @@
 
 ``approx_count_distinct`` is HyperLogLog++; its fixed-size sketches merge on the map side,
 so the shuffle carries one sketch per task and group instead of the distinct ids.  The
-default relative standard deviation of 0.5% keeps estimates well within 2%.
+default relative standard deviation of 0.7% (2^15 registers) keeps estimates within 2%
+with a margin of more than three standard errors.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RSD = 0.005
+RSD = 0.007
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 # percentile_approx keeps rank error below 1/accuracy of the group size.
 ACCURACY = 10_000

@@ -10,7 +10,7 @@ Two evaluation strategies give identical results:
 
 * ``chunk_ms=None``: one aggregate per player that sorts the player's funnel events and
   folds them.  One exchange, but a player's whole period is one array.
-* ``chunk_ms=N`` (default one minute): the events of each (player, time chunk) are folded
+* ``chunk_ms=N`` (default ten seconds): the events of each (player, time chunk) are folded
   from every possible start state, giving a transition vector of ``n * games + 1``
   entries; a second aggregate composes the vectors of a player in chunk order.  Memory per
   task is bounded by one chunk and by the number of chunks in the period, so a player
@@ -29,7 +29,9 @@ from playlens.functions.funnel_steps import (advance, array_text, fold_events, g
 
 SLOTS_PER_GAME = 10
 GAME_SLOTS = 5
-DEFAULT_CHUNK_MS = 60_000
+# A player writing tens of thousands of events a second still has a chunk of modest size,
+# and a day has at most 8,640 chunks per player to compose.
+DEFAULT_CHUNK_MS = 10_000
 MAX_SPEC_ROWS = 1_000
 
 

@@ -55,6 +55,11 @@ def scan_game_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_game_log(spark, data_dir)
 
 
+def scan_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event log as the daily job reads it: every stored row, bound by name."""
+    return read_game_log(spark, data_dir)
+
+
 def time_range_filter(spark, data_dir, start_date=START_DATE, tz=TZ) -> DataFrame:
     """Rows of the three-day window, both ends included."""
     return timeline.window_filter(read_game_log(spark, data_dir), _window(start_date, tz))
@@ -108,6 +113,11 @@ def windowed_log_views(spark, data_dir, start_date=START_DATE, tz=TZ) -> DataFra
     return view_row_counts(spark, names)
 
 
+def log_views(spark, data_dir, start_date=START_DATE, tz=TZ) -> DataFrame:
+    """The daily job's SQL views over the window, with their row counts."""
+    return windowed_log_views(spark, data_dir, start_date, tz)
+
+
 # Players and counts -----------------------------------------------------------------------
 
 def new_users(spark, data_dir, start_date=START_DATE, tz=TZ) -> DataFrame:
