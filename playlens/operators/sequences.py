@@ -1,17 +1,31 @@
 """Per-player event lists and the order of players by those lists.
 
 A list is a player's rows as ``(time_ms, log_id, logtype)`` structs sorted inside the
-aggregate with ``sort_array``; ``collect_list`` alone does not keep an earlier sort.  The
-list is the report's output, so a player's whole day is one row.
+aggregate with ``sort_array``; ``collect_list`` alone does not keep an earlier sort.  For
+``player_sequences`` the list is the output, so a player's whole day is one row.
+
+``order_by_sequence`` never builds the lists.  Players are ordered by their first event,
+which settles every player whose first event no other player shares.  Players that tie
+are refined by prefix doubling over their events: each event gets its index in its
+player's list and the dense rank of its value; in round ``k`` an event's rank becomes the
+dense rank of the pair (its rank, the rank of the event ``2^(k-1)`` places later, or 0 past
+the end).  After ``ceil(log2(longest list))`` rounds the rank of a player's first event
+orders whole lists.  Every step is a join or sort on (player, index), so a very long list
+is spread over many tasks.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlens.operators.ordering import with_position
 
+_PLAYER = ["_pn", "_pv"]
+_VALUE = ["_t", "_id", "_cnn", "_cv"]
+
 
 def event_struct(time_col: str = "time_ms", id_col: str = "log_id", code_col: str = "logtype"):
     return F.struct(F.col(time_col).alias("time_ms"), F.col(id_col).alias("log_id"),
@@ -32,9 +46,58 @@ def player_sequences(rows: DataFrame, player_col: str = "player_uid") -> DataFra
                         F.transform("events", lambda e: e["logtype"]).alias("codes"))
 
 
-def order_by_sequence(rows: DataFrame, player_col: str = "player_uid") -> DataFrame:
-    """Players ordered by their event lists element by element, then by id, NULL first."""
-    lists = player_event_lists(rows, player_col).select(player_col, "events")
-    ordered = with_position(lists, [F.col("events").asc_nulls_first(),
-                                    F.col(player_col).asc_nulls_first()])
-    return ordered.select("position", player_col)
+def _events(rows: DataFrame, player_col: str, time_col: str, id_col: str, code_col: str) -> DataFrame:
+    """Flat, NULL-free keys: the player as (is NULL, value); the event as (time, id, code set, code)."""
+    p, c = F.col(player_col), F.col(code_col)
+    return rows.select(p.isNull().alias("_pn"), F.coalesce(p, F.lit(0)).cast("bigint").alias("_pv"),
+                       F.col(time_col).alias("_t"), F.col(id_col).alias("_id"),
+                       c.isNotNull().alias("_cnn"), F.coalesce(c, F.lit(0)).cast("bigint").alias("_cv"))
+
+
+def _dense_rank(df: DataFrame, cols: list[str], name: str) -> DataFrame:
+    """``df`` with the dense rank (from 1) of its ``cols`` values, computed with a distributed sort."""
+    values = df.select(*cols).distinct()
+    ranked = with_position(values, [F.col(c) for c in cols], name=name)
+    return df.join(ranked, on=cols)
+
+
+def _refine(events: DataFrame, max_len: int) -> DataFrame:
+    """Per player of ``events``, a rank that orders the players' whole lists."""
+    indexed = with_position(events, [F.col(c) for c in _PLAYER + _VALUE], name="_pos")
+    starts = indexed.groupBy(*_PLAYER).agg(F.min("_pos").alias("_start"))
+    current = (indexed.join(starts, on=_PLAYER)
+               .select(*_PLAYER, (F.col("_pos") - F.col("_start")).alias("_i"), *_VALUE))
+    current = _dense_rank(current, _VALUE, "_r").select(*_PLAYER, "_i", "_r")
+    h = 1
+    for _ in range(math.ceil(math.log2(max_len)) if max_len > 1 else 0):
+        later = current.select(*_PLAYER, (F.col("_i") - h).alias("_i"), F.col("_r").alias("_r2"))
+        paired = (current.join(later, on=_PLAYER + ["_i"], how="left")
+                  .select(*_PLAYER, "_i", F.col("_r").alias("_a"), F.coalesce("_r2", F.lit(0)).alias("_b")))
+        current = _dense_rank(paired, ["_a", "_b"], "_r").select(*_PLAYER, "_i", "_r")
+        h *= 2
+    return current.where(F.col("_i") == 0).select(*_PLAYER, F.col("_r").alias("_refined"))
+
+
+def order_by_sequence(rows: DataFrame, player_col: str = "player_uid", time_col: str = "time_ms",
+                      id_col: str = "log_id", code_col: str = "logtype") -> DataFrame:
+    """Players ordered by their event lists element by element, then by id, NULL first.
+
+    Elements compare by time, then row id, then code with NULL first; a list comes before
+    its extensions.
+    """
+    events = _events(rows, player_col, time_col, id_col, code_col)
+    first = events.groupBy(*_PLAYER).agg(F.min(F.struct(*_VALUE)).alias("_first"),
+                                         F.count(F.lit(1)).alias("_n"))
+    shared = first.groupBy("_first").agg(F.count(F.lit(1)).alias("_k")).where(F.col("_k") > 1)
+    tied = first.join(shared.select("_first"), on="_first", how="left_semi")
+    # The longest tied list fixes the number of doubling rounds; it is one number.
+    longest = tied.agg(F.max("_n")).collect()[0][0]
+    if longest is None:
+        keyed = first.withColumn("_refined", F.lit(0).cast("bigint"))
+    else:
+        refined = _refine(events.join(tied.select(*_PLAYER), on=_PLAYER, how="left_semi"), int(longest))
+        keyed = (first.join(refined, on=_PLAYER, how="left")
+                 .withColumn("_refined", F.coalesce("_refined", F.lit(0)).cast("bigint")))
+    ordered = with_position(keyed, [F.col("_first"), F.col("_refined"), F.col("_pn").desc(), F.col("_pv")])
+    player = F.when(~F.col("_pn"), F.col("_pv"))
+    return ordered.select("position", player.alias(player_col))

@@ -74,3 +74,35 @@ def test_positions_follow_sort(spark):
     want = sorted(data, key=lambda r: (r[0], r[1] is not None, r[1] or 0, r[2]))
     assert [r.position for r in got] == sorted(r.position for r in got)
     assert sorted((r.position, r.id) for r in got) == [(i + 1, w[2]) for i, w in enumerate(want)]
+
+
+def _brute_order(rows):
+    lists = {}
+    for t, p, i, c in rows:
+        lists.setdefault(p, []).append((t, i, c is not None, c or 0))
+    key = {p: sorted(v) for p, v in lists.items()}
+    ordered = sorted(key, key=lambda p: (key[p], p is not None, p or 0))
+    return [(i + 1, p) for i, p in enumerate(ordered)]
+
+
+def test_order_by_sequence_with_shared_prefixes(spark):
+    from playlens.operators.sequences import order_by_sequence
+    # Invented lists that share prefixes, extend one another, differ in a NULL code, and
+    # belong to the NULL player.
+    base = [(100, 1, 1), (200, 2, 2), (300, 3, 3), (400, 4, 4), (500, 5, None)]
+    rows = []
+    for player, n in [(1, 5), (2, 3), (3, 5), (None, 4), (4, 1), (5, 2)]:
+        rows += [(t, player, i, c) for t, i, c in base[:n]]
+    rows += [(300, 6, 3, None)] + [(t, 6, i, c) for t, i, c in base[:2]]
+    rows += [(50, 7, 9, 1), (60, 8, 10, 1)] + [(t, 7, 20 + k, 1) for k, t in enumerate(range(1000, 1040))]
+    rows += [(t, 9, 20 + k, 1) for k, t in enumerate(range(1000, 1041))] + [(50, 9, 9, 1)]
+    df = spark.createDataFrame(rows, "time_ms bigint, player_uid bigint, log_id bigint, logtype bigint")
+    got = sorted(tuple(r) for r in order_by_sequence(df.repartition(5)).collect())
+    assert got == _brute_order(rows)
+
+
+def test_order_by_sequence_without_ties(spark):
+    from playlens.operators.sequences import order_by_sequence
+    rows = [(10 * p, p, p, 1) for p in range(20)] + [(5, None, 99, None)]
+    df = spark.createDataFrame(rows, "time_ms bigint, player_uid bigint, log_id bigint, logtype bigint")
+    assert sorted(tuple(r) for r in order_by_sequence(df).collect()) == _brute_order(rows)
