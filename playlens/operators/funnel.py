@@ -233,4 +233,96 @@ def reach_text(df: DataFrame, col: str = "reach") -> DataFrame:
 
 __all__ = ["FunnelSpec", "FunnelSpecError", "load_funnel_spec", "step_lookup", "final_states",
            "funnel_depths", "game_depths", "reach_vectors", "merge_reach_vectors", "step_totals",
-           "reach_text", "advance"]
+           "reach_text", "advance", "spec_checks", "load_valid_specs", "depths_by_spec"]
+
+
+def spec_checks(specs: DataFrame) -> DataFrame:
+    """One row per funnel of a ``funnel_specs`` table: its size, whether it is usable, and why not.
+
+    The checks are those of ``FunnelSpec``, in the same order: a code used twice, a cancel
+    that does not roll back below the depth it undoes, no step codes, steps not numbered
+    0, 1, ... without gaps, more steps than slots per game.
+    """
+    step = F.when(F.col("cancel_to").isNull(), F.col("step"))
+    bad_cancel = F.col("cancel_to").isNotNull() & ~((F.col("cancel_to") >= 0) & (F.col("cancel_to") < F.col("step")))
+    per = specs.groupBy("funnel_id").agg(
+        F.count(F.lit(1)).alias("n_codes"),
+        F.count_distinct("logtype").alias("n_distinct"),
+        F.count_distinct(step).alias("n_steps"),
+        F.min(step).alias("lo"), F.max(step).alias("hi"),
+        F.max(bad_cancel.cast("int")).alias("bad_cancel"))
+    reason = (F.when(F.col("n_distinct") < F.col("n_codes"), F.lit("an event code is used twice"))
+              .when(F.col("bad_cancel") == 1, F.lit("a cancel code does not roll back below the depth it undoes"))
+              .when(F.col("n_steps") == 0, F.lit("no step codes"))
+              .when((F.col("lo") != 0) | (F.col("hi") != F.col("n_steps") - 1), F.lit("steps are not numbered 0, 1, ... without gaps"))
+              .when(F.col("n_steps") > SLOTS_PER_GAME, F.lit("more steps than slots per game")))
+    return per.select("funnel_id", F.col("n_codes").cast("bigint"), F.col("n_steps").cast("bigint"),
+                      reason.isNull().alias("valid"), reason.alias("reason"))
+
+
+def load_valid_specs(specs: DataFrame, max_games: int = 1) -> dict:
+    """Every usable funnel of a ``funnel_specs`` table, by name; unusable ones are skipped."""
+    rows = specs.select("funnel_id", "logtype", "step", "cancel_to").limit(MAX_SPEC_ROWS + 1).collect()
+    if len(rows) > MAX_SPEC_ROWS:
+        raise FunnelSpecError(f"more than {MAX_SPEC_ROWS} funnel rows")
+    grouped: dict[str, list] = {}
+    for r in rows:
+        grouped.setdefault(r["funnel_id"], []).append((r["logtype"], r["step"], r["cancel_to"]))
+    found = {}
+    for name, spec_rows in sorted(grouped.items()):
+        try:
+            found[name] = FunnelSpec.from_rows(spec_rows, max_games=max_games)
+        except FunnelSpecError:
+            continue
+    return found
+
+
+def depths_by_spec(rows: DataFrame, specs: dict, chunk_ms: int | None = DEFAULT_CHUNK_MS,
+                   player_col: str = "player_uid", time_col: str = "time_ms", id_col: str = "log_id",
+                   code_col: str = "logtype") -> DataFrame:
+    """Final single-game depth of every player under each funnel of ``specs``, in one pass.
+
+    The events of all funnels are gathered once per (player, chunk); each funnel's fold reads
+    its own steps from literal maps, and the per-funnel states are composed side by side.
+    """
+    if not specs:
+        raise FunnelSpecError("no usable funnel")
+    names = sorted(specs)
+    singles = [specs[n] if specs[n].max_games == 1 else specs[n].with_games(1) for n in names]
+    codes = sorted({c for s in singles for c in list(s.step_of()) + list(s.cancels)})
+    code = F.col(code_col)
+    event = F.when(code.isin(codes), F.struct(F.col(time_col).alias("t"), F.col(id_col).alias("id"),
+                                              code.alias("code")))
+
+    def fold(events, start, spec):
+        step_of, back_to, up_to = spec.step_of(), spec.back_to_of(), spec.up_to_of()
+        return F.aggregate(events, start, lambda st, e: advance(
+            st, lookup(step_of, e["code"]), lookup(back_to, e["code"]), lookup(up_to, e["code"]),
+            spec.n_steps, 1))
+
+    if chunk_ms is None:
+        grouped = rows.groupBy(player_col).agg(F.sort_array(F.collect_list(event)).alias("events"))
+        states = [fold(F.col("events"), F.lit(0), s).alias(f"s{i}") for i, s in enumerate(singles)]
+        folded = grouped.select(player_col, *states)
+    else:
+        chunk = F.floor(F.col(time_col) / F.lit(int(chunk_ms))).cast("bigint")
+        per_chunk = rows.groupBy(player_col, chunk.alias("_chunk")).agg(
+            F.sort_array(F.collect_list(event)).alias("events"))
+        def from_each_state(spec):
+            return lambda st: fold(F.col("events"), st, spec)
+
+        def through(i):
+            return lambda st, c: F.element_at(c[f"t{i}"], st + 1)
+
+        vectors = [F.transform(F.sequence(F.lit(0), F.lit(s.n_states - 1)), from_each_state(s)).alias(f"t{i}")
+                   for i, s in enumerate(singles)]
+        entry = F.when(F.size("events") > 0, F.struct(F.col("_chunk").alias("c"), *vectors))
+        composed = (per_chunk.select(player_col, entry.alias("v")).groupBy(player_col)
+                    .agg(F.sort_array(F.collect_list("v")).alias("chunks")))
+        states = [F.aggregate(F.col("chunks"), F.lit(0), through(i)).alias(f"s{i}") for i in range(len(singles))]
+        folded = composed.select(player_col, *states)
+    pairs = F.explode(F.array(*[F.struct(F.lit(n).alias("funnel_id"), F.col(f"s{i}").alias("depth"))
+                                for i, n in enumerate(names)]))
+    return (folded.select(player_col, pairs.alias("p"))
+            .select(F.col("p.funnel_id").alias("funnel_id"), player_col,
+                    F.col("p.depth").cast("bigint").alias("depth")))

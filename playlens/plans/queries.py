@@ -302,6 +302,17 @@ def funnel_step_totals(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=
     return funnel.step_totals(funnel.funnel_depths(_day_one(spark, data_dir, start_date, tz), spec), spec)
 
 
+def funnel_spec_check(spark, data_dir) -> DataFrame:
+    """Each funnel definition of the spec table: its size, whether it is usable, and why not."""
+    return funnel.spec_checks(read_table(spark, data_dir, "funnel_specs"))
+
+
+def funnel_by_spec(spark, data_dir, start_date=START_DATE, tz=TZ) -> DataFrame:
+    """Final first-day depth of every player under every usable funnel of the spec table."""
+    specs = funnel.load_valid_specs(read_table(spark, data_dir, "funnel_specs"))
+    return funnel.depths_by_spec(_day_one(spark, data_dir, start_date, tz), specs)
+
+
 # Reports ----------------------------------------------------------------------------------
 
 def report_transpose(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_FUNNEL) -> DataFrame:

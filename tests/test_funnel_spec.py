@@ -45,3 +45,24 @@ def test_step_lookup_classifies_codes(spark):
            funnel.step_lookup(rows, funnel.FunnelSpec.default()).collect()}
     assert got == {1: (0, None, None), 2: (1, None, None), 3: (None, 1, 4), 4: (None, None, None),
                    5: (None, None, None)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_table_checks_agree_with_spec_validation(spark, folder):
+    table = read_table(spark, data_dir(folder), "funnel_specs")
+    checks = {r.funnel_id: r.valid for r in funnel.spec_checks(table).collect()}
+    assert set(funnel.load_valid_specs(table)) == {k for k, ok in checks.items() if ok}
+    assert {k for k, ok in checks.items() if not ok} == {"broken_dup", "broken_cancel", "broken_gap"}
+
+
+def test_depths_by_spec_equal_single_folds(spark):
+    from playlens.operators import timeline
+    from playlens.sources.tables import read_game_log
+    folder = data_dir("sf0.01")
+    rows = timeline.day_slice(read_game_log(spark, folder), timeline.Window.for_date("20171118", "Asia/Shanghai"))
+    specs = funnel.load_valid_specs(read_table(spark, folder, "funnel_specs"))
+    for chunk in [None, 10_000]:
+        together = {(r.funnel_id, r.player_uid): r.depth for r in funnel.depths_by_spec(rows, specs, chunk).collect()}
+        for name, spec in specs.items():
+            alone = {(name, r.player_uid): r.depth for r in funnel.funnel_depths(rows, spec).collect()}
+            assert {k: v for k, v in together.items() if k[0] == name} == alone
