@@ -15,10 +15,14 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are designed around: adaptive execution re-plans joins and coalesces
 # small shuffle partitions at run time, and splits skewed join partitions.
+# Shuffle partitions should be set high for the cluster (AQE merges the small ones), and
+# input splits kept near 256 MB so that a scan task's rows fit comfortably in memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

@@ -10,6 +10,9 @@ checkpoint folder, so a stopped job resumes where it left off:
   arrival per key, keys already emitted by earlier batches are removed with an anti join
   against the output table, and the rest is written to a folder named by the batch id.  A
   batch replayed after a failure rewrites the same folder, so nothing is emitted twice.
+  For deduplication the lookup is bounded by the batch's own range of ``log_id``: row ids
+  rise with first arrival and each batch is written sorted by id, so the range prunes the
+  output's row groups to the recent ones plus those of late copies.
 """
 
 from __future__ import annotations
@@ -93,13 +96,23 @@ def _emitted(spark: SparkSession, out_path: str, batch_id: int, columns: list[st
     return spark.read.parquet(*[os.path.join(out_path, d) for d in done]).select(*columns)
 
 
-def _emit_once(out_path: str, key: str, reduce_batch):
-    """A foreachBatch writer that appends rows whose ``key`` no earlier batch emitted."""
+def _emit_once(out_path: str, key: str, reduce_batch, ranged: bool = False):
+    """A foreachBatch writer that appends rows whose ``key`` no earlier batch emitted.
+
+    With ``ranged`` the emitted keys are read only within the batch's key range, and each
+    batch is written sorted by key so that the range prunes row groups.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
         fresh = reduce_batch(batch)
         seen = _emitted(batch.sparkSession, out_path, batch_id, [key])
         if seen is not None:
+            if ranged:
+                # The reduction keeps the batch's set of keys, so the raw rows give the range.
+                lo, hi = batch.agg(F.min(key), F.max(key)).collect()[0]
+                seen = seen.where(F.col(key).between(lo, hi)) if lo is not None else seen.limit(0)
             fresh = fresh.join(seen, fresh[key].eqNullSafe(seen[key]), "left_anti")
+        if ranged:
+            fresh = fresh.sortWithinPartitions(key)
         fresh.write.mode("overwrite").parquet(os.path.join(out_path, f"{BATCH_PREFIX}{batch_id}"))
     return write
 
@@ -136,7 +149,8 @@ def streaming_new_users(stream: DataFrame, window: timeline.Window, out_path: st
 def start_dedup(stream: DataFrame, out_path: str, checkpoint_path: str) -> StreamingQuery:
     """Pass each ``log_id`` on once, as its first arrival."""
     return (stream.writeStream.option("checkpointLocation", checkpoint_path)
-            .foreachBatch(_emit_once(out_path, "log_id", lambda batch: dedup_log(batch, "log_id", DEDUP_ORDER)))
+            .foreachBatch(_emit_once(out_path, "log_id", lambda batch: dedup_log(batch, "log_id", DEDUP_ORDER),
+                                     ranged=True))
             .trigger(availableNow=True).start())
 
 
