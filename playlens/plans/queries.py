@@ -19,7 +19,7 @@ from playlens.operators import approx, audience, funnel, quality, report, sequen
 from playlens.operators.ordering import with_position
 from playlens.plans.launch import launch_options, start_date_windows
 from playlens.session import new_work_path
-from playlens.sources.tables import GAME_LOG_COLUMNS, read_game_log, read_table
+from playlens.sources.tables import read_game_log, read_table
 from playlens.sources.views import publish_window_views, view_row_counts
 
 START_DATE = "20171118"
@@ -225,18 +225,22 @@ def late_arrival_report(spark, data_dir, tz=TZ) -> DataFrame:
 # Estimates --------------------------------------------------------------------------------
 
 def approx_active_player_count(spark, data_dir, start_date=START_DATE, tz=TZ) -> DataFrame:
+    """Estimated distinct non-null players of the window."""
     return approx.approx_player_count(_windowed(spark, data_dir, start_date, tz))
 
 
 def approx_daily_active_players(spark, data_dir, start_date=START_DATE, tz=TZ) -> DataFrame:
+    """Estimated distinct non-null players per day of the window."""
     return approx.approx_daily_players(_windowed(spark, data_dir, start_date, tz))
 
 
 def approx_events_per_player_quantiles(spark, data_dir, start_date=START_DATE, tz=TZ) -> DataFrame:
+    """Approximate percentiles of first-day rows per player, with the exact maximum."""
     return approx.events_per_player_quantiles(_day_one(spark, data_dir, start_date, tz))
 
 
 def approx_players_per_logtype(spark, data_dir) -> DataFrame:
+    """Estimated distinct players and exact rows per event code over the whole log."""
     return approx.approx_players_per_code(read_game_log(spark, data_dir))
 
 
@@ -329,5 +333,3 @@ def report_csv_sink(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEF
     report.write_csv_report(vectors, path, encoding)
     return report.read_csv_report(spark, path, "player_uid BIGINT, reach STRING", encoding)
 
-
-__all__ = [name for name in dir() if not name.startswith("_")] + ["GAME_LOG_COLUMNS"]

@@ -36,10 +36,10 @@ def test_range_predicates_cover_each_row_once(spark, splits):
     assert rows_of(union) == rows_of(log)
 
 
-def test_missing_database_or_table(spark):
+def test_missing_database_or_table(spark, scratch):
     with pytest.raises(database.MissingSourceError):
         database.read_catalog_log(spark, "no_such_db")
-    spark.sql("CREATE DATABASE IF NOT EXISTS empty_db")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS empty_db LOCATION '{scratch}/empty_db.db'")
     with pytest.raises(database.MissingSourceError):
         database.read_catalog_log(spark, "empty_db")
 
