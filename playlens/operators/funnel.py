@@ -226,6 +226,17 @@ def step_totals(depths: DataFrame, spec: FunnelSpec) -> DataFrame:
                                                F.col("p.n_players").cast("bigint").alias("n_players"))
 
 
+def step_totals_by(depths: DataFrame, spec: FunnelSpec, by: list[str]) -> DataFrame:
+    """Players reaching each step within each group of ``by``; one aggregate, then unpivot."""
+    counts = [F.coalesce(F.sum((F.col("depth") > s).cast("bigint")), F.lit(0)).alias(f"s{s}")
+              for s in range(spec.n_steps)]
+    grouped = depths.groupBy(*by).agg(*counts)
+    pairs = F.explode(F.array(*[F.struct(F.lit(s).alias("step"), F.col(f"s{s}").alias("n_players"))
+                                for s in range(spec.n_steps)]))
+    return grouped.select(*by, pairs.alias("p")).select(
+        *by, F.col("p.step").cast("int").alias("step"), F.col("p.n_players").cast("bigint").alias("n_players"))
+
+
 def reach_text(df: DataFrame, col: str = "reach") -> DataFrame:
     """Replace an array column by its ``[a,b,...]`` text."""
     return df.withColumn(col, array_text(F.col(col)))
@@ -233,7 +244,7 @@ def reach_text(df: DataFrame, col: str = "reach") -> DataFrame:
 
 __all__ = ["FunnelSpec", "FunnelSpecError", "load_funnel_spec", "step_lookup", "final_states",
            "funnel_depths", "game_depths", "reach_vectors", "merge_reach_vectors", "step_totals",
-           "reach_text", "advance", "spec_checks", "load_valid_specs", "depths_by_spec"]
+           "reach_text", "advance", "spec_checks", "load_valid_specs", "depths_by_spec", "step_totals_by"]
 
 
 def spec_checks(specs: DataFrame) -> DataFrame:

@@ -306,6 +306,42 @@ def funnel_step_totals(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=
     return funnel.step_totals(funnel.funnel_depths(_day_one(spark, data_dir, start_date, tz), spec), spec)
 
 
+def daily_funnel_step_totals(spark, data_dir, start_date=START_DATE, tz=TZ,
+                             funnel_id=DEFAULT_FUNNEL) -> DataFrame:
+    """Players reaching each funnel step on each of the window's three days, each day's
+    events folded on their own."""
+    spec = _spec(spark, data_dir, funnel_id)
+    rows = _windowed(spark, data_dir, start_date, tz).where(F.col("day_id") <= 3)
+    states = funnel.final_states(rows, spec, keys=("player_uid", "day_id"))
+    return funnel.step_totals_by(states.select("day_id", F.col("state").alias("depth")), spec, ["day_id"])
+
+
+def new_user_funnel(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_FUNNEL) -> DataFrame:
+    """First-day funnel step totals for the start date's new users and for everyone else."""
+    rows = _day_one(spark, data_dir, start_date, tz)
+    depths = funnel.funnel_depths(rows, _spec(spark, data_dir, funnel_id))
+    new = audience.new_users(rows).withColumn("_new", F.lit(True))
+    cohort = F.when(F.col("_new"), F.lit("new")).otherwise(F.lit("existing"))
+    joined = depths.join(new, depths["player_uid"].eqNullSafe(new["player_uid"]), "left") \
+        .select(cohort.alias("cohort"), depths["depth"])
+    return funnel.step_totals_by(joined, _spec(spark, data_dir, funnel_id), ["cohort"])
+
+
+def funnel_by_channel(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_FUNNEL) -> DataFrame:
+    """First-day funnel step totals per normalised install channel of the player registry.
+
+    Players missing from the registry (and the NULL player) form the group 'unregistered'.
+    The depths are already partitioned by player, so the join shuffles only the registry.
+    """
+    spec = _spec(spark, data_dir, funnel_id)
+    depths = funnel.funnel_depths(_day_one(spark, data_dir, start_date, tz), spec)
+    registry = read_table(spark, data_dir, "players").select(
+        "player_uid", audience.normalised_channel(F.col("channel")).alias("channel"))
+    joined = depths.join(registry, "player_uid", "left").select(
+        F.coalesce(F.col("channel"), F.lit("unregistered")).alias("channel"), "depth")
+    return funnel.step_totals_by(joined, spec, ["channel"])
+
+
 def funnel_spec_check(spark, data_dir) -> DataFrame:
     """Each funnel definition of the spec table: its size, whether it is usable, and why not."""
     return funnel.spec_checks(read_table(spark, data_dir, "funnel_specs"))

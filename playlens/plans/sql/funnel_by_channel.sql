@@ -1,0 +1,18 @@
+-- First-day step totals of the default funnel per normalised install channel.
+WITH d1 AS (SELECT * FROM game_log WHERE time_ms >= 1510934400000 AND time_ms < 1511020800000),
+ev AS (
+  SELECT g.*, CASE WHEN s.cancel_to IS NULL THEN s.step END AS st,
+         s.cancel_to AS b, CASE WHEN s.cancel_to IS NOT NULL THEN s.step END AS u
+  FROM d1 g LEFT JOIN (SELECT * FROM funnel_specs WHERE funnel_id = 'default') s ON g.logtype = s.logtype),
+d AS (SELECT player_uid, coalesce(list_reduce(list({'st': st, 'b': b, 'u': u} ORDER BY time_ms, log_id, logtype) FILTER (WHERE st IS NOT NULL OR b IS NOT NULL),
+            lambda acc, x: CASE WHEN acc >= 5 THEN acc
+                                WHEN x.b IS NOT NULL THEN CASE WHEN acc % 5 > x.b AND acc % 5 <= x.u THEN acc - acc % 5 + x.b ELSE acc END
+                                WHEN acc % 5 = x.st THEN acc + 1 ELSE acc END, 0), 0) AS depth FROM ev GROUP BY player_uid),
+c AS (SELECT d.depth,
+             CASE WHEN p.player_uid IS NULL THEN 'unregistered'
+                  WHEN lower(regexp_replace(p.channel, '^\s+|\s+$', '', 'g')) IS NULL
+                    OR lower(regexp_replace(p.channel, '^\s+|\s+$', '', 'g')) = '' THEN 'unknown'
+                  ELSE lower(regexp_replace(p.channel, '^\s+|\s+$', '', 'g')) END AS channel
+      FROM d LEFT JOIN players p ON d.player_uid = p.player_uid)
+SELECT channel, CAST(k AS INTEGER) AS step, CAST(count(*) FILTER (WHERE depth > k) AS BIGINT) AS n_players
+FROM c, range(5) r(k) GROUP BY channel, k
