@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playlens import fs
 from playlens.operators import timeline
 from playlens.operators.quality import DEDUP_ORDER, dedup_log
 from playlens.sources.tables import GAME_LOG_COLUMNS, bind_log
@@ -85,12 +86,10 @@ def streaming_daily_counts(stream: DataFrame, window: timeline.Window, out_path:
 
 
 def _emitted(spark: SparkSession, out_path: str, batch_id: int, columns: list[str]) -> DataFrame | None:
-    """Rows written by earlier batches, or None before the first batch."""
-    if not os.path.isdir(out_path):
-        return None
-    done = sorted(d for d in os.listdir(out_path)
-                  if d.startswith(BATCH_PREFIX) and d != f"{BATCH_PREFIX}{batch_id}"
-                  and os.path.exists(os.path.join(out_path, d, "_SUCCESS")))
+    """Rows written by earlier, completed batches, or None before the first batch."""
+    done = [d for d in fs.child_dirs(spark, out_path)
+            if d.startswith(BATCH_PREFIX) and d != f"{BATCH_PREFIX}{batch_id}"
+            and fs.exists(spark, os.path.join(out_path, d, "_SUCCESS"))]
     if not done:
         return None
     return spark.read.parquet(*[os.path.join(out_path, d) for d in done]).select(*columns)
@@ -119,7 +118,7 @@ def _emit_once(out_path: str, key: str, reduce_batch, ranged: bool = False):
 
 def emitted_rows(spark: SparkSession, out_path: str, schema) -> DataFrame:
     """All rows written so far by an emit-once stream."""
-    if not os.path.isdir(out_path) or not any(d.startswith(BATCH_PREFIX) for d in os.listdir(out_path)):
+    if not any(d.startswith(BATCH_PREFIX) for d in fs.child_dirs(spark, out_path)):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(os.path.join(out_path, f"{BATCH_PREFIX}*"))
 
