@@ -217,13 +217,7 @@ def merge_reach_vectors(vectors: DataFrame, key: str = "player_uid", size: int |
 
 def step_totals(depths: DataFrame, spec: FunnelSpec) -> DataFrame:
     """Players reaching each step: the number with a final depth above it."""
-    counts = [F.coalesce(F.sum((F.col("depth") > s).cast("bigint")), F.lit(0)).alias(f"s{s}")
-              for s in range(spec.n_steps)]
-    row = depths.agg(*counts)
-    pairs = F.explode(F.array(*[F.struct(F.lit(s).alias("step"), F.col(f"s{s}").alias("n_players"))
-                                for s in range(spec.n_steps)]))
-    return row.select(pairs.alias("p")).select(F.col("p.step").cast("int").alias("step"),
-                                               F.col("p.n_players").cast("bigint").alias("n_players"))
+    return step_totals_by(depths, spec, [])
 
 
 def step_totals_by(depths: DataFrame, spec: FunnelSpec, by: list[str]) -> DataFrame:
