@@ -1,4 +1,4 @@
-"""Each named report equals its reference SQL, run by DuckDB over the same tables."""
+"""Each named report equals its oracle SQL, run by DuckDB over the same tables."""
 
 import os
 
@@ -13,7 +13,7 @@ NAMES = sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql"))
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_query_matches_reference_sql(spark, duck, folder, name):
+def test_query_matches_oracle_sql(spark, duck, folder, name):
     from conftest import data_dir
     df = getattr(queries, name)(spark, data_dir(folder))
     with open(os.path.join(SQL_DIR, f"{name}.sql"), encoding="utf-8") as fh:
