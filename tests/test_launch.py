@@ -60,3 +60,53 @@ def test_only_valid_runs_start(spark, requests):
     assert {k for k, o in outcomes.items() if o["started"]} == {1}
     assert outcomes[9]["reason"] == "no outputPath"
     assert all(o["reason"] for o in outcomes.values() if not o["started"])
+
+
+def _python_options(args):
+    """Plain Python reading of the argument rules."""
+    import re
+    from datetime import datetime
+    opts = {}
+    well = True
+    for a in args:
+        parts = a.split("=")
+        if len(parts) != 2 or parts[1] == "":
+            well = False
+            continue
+        opts[parts[0]] = parts[1]
+    start = opts.get("startDate")
+    date_ok = False
+    if start is not None and re.fullmatch(r"[0-9]{8}", start):
+        try:
+            datetime.strptime(start, "%Y%m%d")
+            date_ok = True
+        except ValueError:
+            pass
+    return (start, opts.get("outputPath"), opts.get("outputName"), opts.get("dbName"),
+            bool(args) and well and date_ok)
+
+
+def test_random_argument_lists_match_python_rules(spark):
+    import random
+    rng = random.Random(17)
+    keys = ["startDate", "outputPath", "outputName", "dbName", "STARTDATE", " startDate", "tz", ""]
+    def value():
+        return rng.choice(["", "20171118", "20171332", "20170229", "20000229", "19991231", "2017111",
+                           f"{rng.randint(10000000, 99999999)}", "/a=b", "/out/", "x y", "２０１７"])
+    requests = []
+    for run in range(400):
+        args = []
+        for _ in range(rng.randint(0, 5)):
+            shape = rng.random()
+            k = rng.choice(keys)
+            if shape < 0.1:
+                args.append(k)
+            elif shape < 0.2:
+                args.append(f"{k}={value()}={value()}")
+            else:
+                args.append(f"{k}={value()}")
+        requests.append((run, args))
+    df = spark.createDataFrame(requests, SCHEMA)
+    got = {r.run_id: (r.start_date, r.output_path, r.output_name, r.db_name, r.valid)
+           for r in launch.launch_options(df).collect()}
+    assert got == {run: _python_options(args) for run, args in requests}
