@@ -1,9 +1,10 @@
 """Approximate distinct counts and percentiles, cheaper than the exact forms.
 
-``approx_count_distinct`` is HyperLogLog++; its fixed-size sketches merge on the map side,
-so the shuffle carries one sketch per task and group instead of the distinct ids.  The
-default relative standard deviation of 0.7% (2^15 registers) keeps estimates within 2%
-with a margin of more than three standard errors.
+Distinct players are estimated with Spark's HyperLogLog sketch aggregate
+(``hll_sketch_agg``): each task builds a fixed-size sketch per group and the sketches are
+merged after the shuffle, so the shuffle carries one sketch per task and group instead of
+the distinct ids.  ``2^15`` buckets (16 KB per sketch) give a relative standard error near
+0.5%, so estimates stay within 2% with a margin of about four standard errors.
 """
 
 from __future__ import annotations
@@ -11,15 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RSD = 0.007
+LG_K = 15
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 # percentile_approx keeps rank error below 1/accuracy of the group size.
 ACCURACY = 10_000
 
 
-def approx_players(player_col: str = "player_uid", rsd: float = RSD):
+def approx_players(player_col: str = "player_uid", lg_k: int = LG_K):
     """Estimated distinct non-null players, as an aggregate expression."""
-    return F.approx_count_distinct(F.col(player_col), rsd).cast("bigint")
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(player_col), lg_k)).cast("bigint")
 
 
 def approx_player_count(windowed: DataFrame, player_col: str = "player_uid") -> DataFrame:

@@ -42,3 +42,11 @@ def test_quantile_ranks(spark, duck, folder):
         lo = sum(1 for c in counts if c < r.value)
         hi = sum(1 for c in counts if c <= r.value)
         assert lo - 0.01 * n <= r.q * n <= hi + 0.01 * n
+
+
+@pytest.mark.parametrize("n", [1_000, 100_000, 1_000_000])
+def test_sketch_accuracy_at_larger_counts(spark, n):
+    from playlens.operators.approx import approx_players
+    ids = spark.range(n).select((F.col("id") * 7919 + 13).alias("player_uid"))
+    est = ids.union(ids).agg(approx_players().alias("n")).collect()[0].n
+    assert abs(est - n) <= 0.02 * n
