@@ -231,6 +231,33 @@ def step_totals_by(depths: DataFrame, spec: FunnelSpec, by: list[str]) -> DataFr
         *by, F.col("p.step").cast("int").alias("step"), F.col("p.n_players").cast("bigint").alias("n_players"))
 
 
+def depth_distribution(depths: DataFrame) -> DataFrame:
+    """Players per final depth."""
+    return depths.groupBy("depth").agg(F.count(F.lit(1)).alias("n_players"))
+
+
+def conversion(totals: DataFrame) -> DataFrame:
+    """Step totals with the share kept from the previous step and from the entry step.
+
+    ``totals`` has one row per step, at most ``slots_per_game`` rows, so the ordered window
+    over it is bounded.
+    """
+    from pyspark.sql import Window
+    order = Window.orderBy("step")
+    previous = F.lag("n_players").over(order)
+    entry = F.first("n_players").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return totals.select(
+        "step", "n_players",
+        F.when(previous > 0, F.col("n_players") / previous).cast("double").alias("rate_from_previous"),
+        F.when(entry > 0, F.col("n_players") / entry).cast("double").alias("rate_from_entry"))
+
+
+def games_finished(states: DataFrame, spec: FunnelSpec) -> DataFrame:
+    """Players per number of finished games."""
+    done = F.least(F.floor(F.col("state") / F.lit(spec.n_steps)), F.lit(spec.max_games)).cast("int")
+    return states.groupBy(done.alias("games_finished")).agg(F.count(F.lit(1)).alias("n_players"))
+
+
 def reach_text(df: DataFrame, col: str = "reach") -> DataFrame:
     """Replace an array column by its ``[a,b,...]`` text."""
     return df.withColumn(col, array_text(F.col(col)))
@@ -238,7 +265,8 @@ def reach_text(df: DataFrame, col: str = "reach") -> DataFrame:
 
 __all__ = ["FunnelSpec", "FunnelSpecError", "load_funnel_spec", "step_lookup", "final_states",
            "funnel_depths", "game_depths", "reach_vectors", "merge_reach_vectors", "step_totals",
-           "reach_text", "advance", "spec_checks", "load_valid_specs", "depths_by_spec", "step_totals_by"]
+           "reach_text", "advance", "spec_checks", "load_valid_specs", "depths_by_spec", "step_totals_by",
+           "depth_distribution", "conversion", "games_finished"]
 
 
 def spec_checks(specs: DataFrame) -> DataFrame:

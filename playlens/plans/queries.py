@@ -342,6 +342,39 @@ def funnel_by_channel(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=D
     return funnel.step_totals_by(joined, spec, ["channel"])
 
 
+def funnel_depth_distribution(spark, data_dir, start_date=START_DATE, tz=TZ,
+                              funnel_id=DEFAULT_FUNNEL) -> DataFrame:
+    """Number of first-day players at each final funnel depth."""
+    spec = _spec(spark, data_dir, funnel_id)
+    return funnel.depth_distribution(funnel.funnel_depths(_day_one(spark, data_dir, start_date, tz), spec))
+
+
+def funnel_conversion(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_FUNNEL) -> DataFrame:
+    """First-day step totals with the share kept from the previous step and from the entry."""
+    return funnel.conversion(funnel_step_totals(spark, data_dir, start_date, tz, funnel_id))
+
+
+def cancel_effect(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_FUNNEL) -> DataFrame:
+    """How many first-day players end lower because of cancel codes (they never end higher).
+
+    Both folds are hash-partitioned by player, so the join adds no exchange.
+    """
+    spec = _spec(spark, data_dir, funnel_id)
+    rows = _day_one(spark, data_dir, start_date, tz)
+    with_cancel = funnel.funnel_depths(rows, spec)
+    plain = funnel.funnel_depths(rows, funnel.FunnelSpec(spec.steps, {}, 1)).withColumnRenamed("depth", "plain")
+    joined = with_cancel.join(plain, with_cancel["player_uid"].eqNullSafe(plain["player_uid"]))
+    return joined.agg(F.count(F.lit(1)).alias("n_players"),
+                      F.count(F.when(F.col("depth") != F.col("plain"), True)).alias("n_changed"))
+
+
+def games_finished_distribution(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_FUNNEL,
+                                max_games=MAX_GAMES) -> DataFrame:
+    """Number of first-day players per count of finished games, up to five games."""
+    spec = _spec(spark, data_dir, funnel_id, max_games)
+    return funnel.games_finished(funnel.final_states(_day_one(spark, data_dir, start_date, tz), spec), spec)
+
+
 def funnel_spec_check(spark, data_dir) -> DataFrame:
     """Each funnel definition of the spec table: its size, whether it is usable, and why not."""
     return funnel.spec_checks(read_table(spark, data_dir, "funnel_specs"))

@@ -98,3 +98,14 @@ def test_other_funnel_shapes(spark):
     want = expected(rows, spec)
     df = spark.createDataFrame(rows, SCHEMA)
     assert {r.player_uid: r.state for r in funnel.final_states(df, spec, 5000).collect()} == want
+
+
+@pytest.mark.parametrize("seed", [31, 32])
+def test_cancels_never_raise_a_depth(spark, seed):
+    df = spark.createDataFrame(random_log(seed), SCHEMA)
+    spec = funnel.FunnelSpec.default()
+    with_cancel = {r.player_uid: r.depth for r in funnel.funnel_depths(df, spec).collect()}
+    plain = {r.player_uid: r.depth for r in funnel.funnel_depths(df, funnel.FunnelSpec(spec.steps, {})).collect()}
+    assert with_cancel.keys() == plain.keys()
+    assert all(with_cancel[p] <= plain[p] for p in plain)
+    assert any(with_cancel[p] < plain[p] for p in plain)
