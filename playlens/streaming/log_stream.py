@@ -5,19 +5,25 @@ checkpoint folder, so a stopped job resumes where it left off:
 
 * Daily counts use Spark's own streaming state: a running count per day, and a
   ``dropDuplicates`` on (day, player) followed by a count for the distinct players.  Late
-  rows, however late, update their day.  Each batch rewrites the small per-day result.
+  rows, however late, update their day.  Each batch writes the small per-day result.
 * New users and deduplication emit rows once.  Each micro-batch is reduced to its first
   arrival per key, keys already emitted by earlier batches are removed with an anti join
-  against the output table, and the rest is written to a folder named by the batch id.  A
-  batch replayed after a failure rewrites the same folder, so nothing is emitted twice.
+  against the output table, and the rest is written below a folder named by the batch id.
   For deduplication the lookup is bounded by the batch's own range of ``log_id``: row ids
   rise with first arrival and each batch is written sorted by id, so the range prunes the
   output's row groups to the recent ones plus those of late copies.
+
+Output is never overwritten.  Each write goes to a new attempt folder
+``batch=<id>/attempt=<uuid>`` and counts once it has its ``_SUCCESS`` marker.  A batch that
+Spark replays after a failure is skipped when an earlier attempt completed (the replay
+reads the same input and the same earlier batches, so it would write the same rows), and
+readers take one completed attempt per batch.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +35,7 @@ from playlens.operators.quality import DEDUP_ORDER, dedup_log
 from playlens.sources.tables import GAME_LOG_COLUMNS, bind_log
 
 BATCH_PREFIX = "batch="
+ATTEMPT_PREFIX = "attempt="
 
 
 def read_log_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
@@ -44,12 +51,39 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _overwrite_table(path: str):
+def _completed_attempts(spark: SparkSession, out_path: str) -> dict[int, str]:
+    """Batch id -> path of its first completed attempt."""
+    done = {}
+    for b in fs.child_dirs(spark, out_path):
+        if not b.startswith(BATCH_PREFIX):
+            continue
+        batch_path = os.path.join(out_path, b)
+        for a in fs.child_dirs(spark, batch_path):
+            path = os.path.join(batch_path, a)
+            if a.startswith(ATTEMPT_PREFIX) and fs.exists(spark, os.path.join(path, "_SUCCESS")):
+                done.setdefault(int(b[len(BATCH_PREFIX):]), path)
+                break
+    return done
+
+
+def _new_attempt(out_path: str, batch_id: int) -> str:
+    return os.path.join(out_path, f"{BATCH_PREFIX}{batch_id}", f"{ATTEMPT_PREFIX}{uuid.uuid4().hex}")
+
+
+def _write_each_batch(path: str):
+    """A foreachBatch writer that keeps every batch's complete result in its own attempt."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        if batch_id in _completed_attempts(batch.sparkSession, path):
+            return
+        batch.write.mode("errorifexists").parquet(_new_attempt(path, batch_id))
     return write
 
 
+def _latest_result(spark: SparkSession, path: str) -> DataFrame:
+    done = _completed_attempts(spark, path)
+    return spark.read.parquet(done[max(done)])
+
+
 def start_daily_counts(stream: DataFrame, window: timeline.Window, out_path: str,
                        checkpoint_path: str) -> list[StreamingQuery]:
     """Start the two queries of the running per-day counts; they stop when input runs out."""
@@ -63,15 +97,15 @@ def start_daily_counts(stream: DataFrame, window: timeline.Window, out_path: str
     for name, frame in (("events", events), ("players", players)):
         started.append(frame.writeStream.outputMode("complete")
                        .option("checkpointLocation", os.path.join(checkpoint_path, name))
-                       .foreachBatch(_overwrite_table(os.path.join(out_path, name)))
+                       .foreachBatch(_write_each_batch(os.path.join(out_path, name)))
                        .trigger(availableNow=True).start())
     return started
 
 
 def daily_counts_result(spark: SparkSession, out_path: str) -> DataFrame:
-    """Join the two per-day results; both hold at most one row per day."""
-    events = spark.read.parquet(os.path.join(out_path, "events"))
-    players = spark.read.parquet(os.path.join(out_path, "players"))
+    """Join the latest per-day results of the two queries; each has at most one row per day."""
+    events = _latest_result(spark, os.path.join(out_path, "events"))
+    players = _latest_result(spark, os.path.join(out_path, "players"))
     return (events.join(players, "day_id", "full")
             .select(F.col("day_id").cast("bigint"), F.coalesce("n_events", F.lit(0)).cast("bigint").alias("n_events"),
                     F.coalesce("n_players", F.lit(0)).cast("bigint").alias("n_players")))
@@ -87,12 +121,10 @@ def streaming_daily_counts(stream: DataFrame, window: timeline.Window, out_path:
 
 def _emitted(spark: SparkSession, out_path: str, batch_id: int, columns: list[str]) -> DataFrame | None:
     """Rows written by earlier, completed batches, or None before the first batch."""
-    done = [d for d in fs.child_dirs(spark, out_path)
-            if d.startswith(BATCH_PREFIX) and d != f"{BATCH_PREFIX}{batch_id}"
-            and fs.exists(spark, os.path.join(out_path, d, "_SUCCESS"))]
+    done = [path for b, path in sorted(_completed_attempts(spark, out_path).items()) if b < batch_id]
     if not done:
         return None
-    return spark.read.parquet(*[os.path.join(out_path, d) for d in done]).select(*columns)
+    return spark.read.parquet(*done).select(*columns)
 
 
 def _emit_once(out_path: str, key: str, reduce_batch, ranged: bool = False):
@@ -102,8 +134,11 @@ def _emit_once(out_path: str, key: str, reduce_batch, ranged: bool = False):
     batch is written sorted by key so that the range prunes row groups.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if batch_id in _completed_attempts(spark, out_path):
+            return
         fresh = reduce_batch(batch)
-        seen = _emitted(batch.sparkSession, out_path, batch_id, [key])
+        seen = _emitted(spark, out_path, batch_id, [key])
         if seen is not None:
             if ranged:
                 # The reduction keeps the batch's set of keys, so the raw rows give the range.
@@ -112,15 +147,16 @@ def _emit_once(out_path: str, key: str, reduce_batch, ranged: bool = False):
             fresh = fresh.join(seen, fresh[key].eqNullSafe(seen[key]), "left_anti")
         if ranged:
             fresh = fresh.sortWithinPartitions(key)
-        fresh.write.mode("overwrite").parquet(os.path.join(out_path, f"{BATCH_PREFIX}{batch_id}"))
+        fresh.write.mode("errorifexists").parquet(_new_attempt(out_path, batch_id))
     return write
 
 
 def emitted_rows(spark: SparkSession, out_path: str, schema) -> DataFrame:
-    """All rows written so far by an emit-once stream."""
-    if not any(d.startswith(BATCH_PREFIX) for d in fs.child_dirs(spark, out_path)):
+    """All rows written so far by an emit-once stream, one completed attempt per batch."""
+    done = [path for _, path in sorted(_completed_attempts(spark, out_path).items())]
+    if not done:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(os.path.join(out_path, f"{BATCH_PREFIX}*"))
+    return spark.read.schema(schema).parquet(*done)
 
 
 def start_new_users(stream: DataFrame, window: timeline.Window, out_path: str, checkpoint_path: str,

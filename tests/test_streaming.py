@@ -72,3 +72,16 @@ def test_dedup_resume(spark, scratch):
     result = log_stream.streaming_dedup(stream(spark, write_arrivals(spark, src, 3)), out, ckpt)
     assert rows_of(result) == rows_of(quality.dedup_log(all_rows(spark)))
     assert result.count() == 8
+
+
+def test_replayed_batch_is_not_emitted_twice(spark, scratch):
+    out = os.path.join(scratch, "out")
+    write = log_stream._emit_once(out, "log_id", lambda b: quality.dedup_log(b), ranged=True)
+    first, second = batches()[0], batches()[1]
+    write(spark.createDataFrame(first, LOG), 0)
+    write(spark.createDataFrame(first, LOG), 0)
+    # A half-written attempt of batch 1 (no _SUCCESS marker) must be ignored.
+    spark.createDataFrame(second, LOG).write.parquet(os.path.join(out, "batch=1", "attempt=partial", "x"))
+    write(spark.createDataFrame(second, LOG), 1)
+    got = log_stream.emitted_rows(spark, out, spark.createDataFrame([], LOG).schema)
+    assert rows_of(got) == rows_of(quality.dedup_log(spark.createDataFrame(first + second, LOG)))
