@@ -19,6 +19,7 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Length of a day bucket, and the start-date format.
 DAY_MS = 86_400_000
 DATE_PATTERN = "yyyyMMdd"
 _ASCII_DATE = re.compile(r"[0-9]{8}")

@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Sketch size: 2^15 buckets.
 LG_K = 15
+# Percentiles reported for rows per player.
 QUANTILES = (0.5, 0.9, 0.99, 0.999)
 # percentile_approx keeps rank error below 1/accuracy of the group size.
 ACCURACY = 10_000

@@ -27,11 +27,13 @@ from pyspark.sql import functions as F
 from playlens.functions.funnel_steps import (advance, array_text, fold_events, game_depth, lookup,
                                              reach_vector)
 
+# Reach vector layout: 10 slots per game, room for 5 games (50 flags).
 SLOTS_PER_GAME = 10
 GAME_SLOTS = 5
 # A player writing tens of thousands of events a second still has a chunk of modest size,
 # and a day has at most 8,640 chunks per player to compose.
 DEFAULT_CHUNK_MS = 10_000
+# Upper bound on the rows of one funnel definition brought to the driver.
 MAX_SPEC_ROWS = 1_000
 
 

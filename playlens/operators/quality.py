@@ -19,6 +19,7 @@ from playlens.operators.quantiles import exact_quantile
 # Tie order among copies of one log_id: first arrival, then the stored fields, NULL first.
 DEDUP_ORDER = ["ingest_ms", "time_ms", "player_uid", "logtype", "server_id", "match_id",
                "client_ver", "detail"]
+# Lateness thresholds of the report: over an hour, over a day.
 HOUR_MS = 3_600_000
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from playlens.functions.calendar import DAY_MS, local_date, parse_start_date, window_bounds
 
+# Event code written when an account is created.
 NEW_ACCOUNT_CODE = 2010
 
 
