@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from playlens.functions.calendar import DAY_MS, local_date
 from playlens.operators.quantiles import exact_quantile
+from playlens.sources.layout import prune_dates
 
 # Tie order among copies of one log_id: first arrival, then the stored fields, NULL first.
 DEDUP_ORDER = ["ingest_ms", "time_ms", "player_uid", "logtype", "server_id", "match_id",
@@ -80,7 +81,7 @@ def late_arrival_report(log: DataFrame, tz: str, start_ms: int, end_ms: int,
     smallest lag with at least ``quantile`` of the date's events at or below it.
     """
     t = F.col("time_ms")
-    rows = log.where(t.isNotNull() & (t >= F.lit(start_ms)) & (t < F.lit(end_ms)))
+    rows = prune_dates(log, start_ms, end_ms).where(t.isNotNull() & (t >= F.lit(start_ms)) & (t < F.lit(end_ms)))
     first = (rows.groupBy("log_id")
              .agg(F.min(F.struct(F.col("ingest_ms"), F.col("time_ms"))).alias("f"))
              .select(F.col("f.ingest_ms").alias("ingest_ms"), F.col("f.time_ms").alias("time_ms")))

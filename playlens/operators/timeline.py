@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.functions.calendar import DAY_MS, local_date, parse_start_date, window_bounds
+from playlens.sources.layout import prune_dates
 
 # Event code written when an account is created.
 NEW_ACCOUNT_CODE = 2010
@@ -55,8 +56,11 @@ class Window:
 
 
 def window_filter(df: DataFrame, window: Window, time_col: str = "time_ms") -> DataFrame:
-    """Rows inside the window; NULL times never match."""
-    return df.where(window.contains(F.col(time_col)))
+    """Rows inside the window; NULL times never match.
+
+    On a date-partitioned log only the window's date folders are read.
+    """
+    return prune_dates(df, window.start_ms, window.end_ms).where(window.contains(F.col(time_col)))
 
 
 def day_number(t: Column, start_ms: int) -> Column:
@@ -82,7 +86,8 @@ def day_slice(df: DataFrame, window: Window, day: int = 1, time_col: str = "time
     computed day number, so the scan reads only that day's row groups.
     """
     t = F.col(time_col)
-    sliced = df.where(window.contains(t) & window.bucket_range(t, day))
+    lo = window.start_ms + (day - 1) * DAY_MS
+    sliced = prune_dates(df, lo, lo + DAY_MS).where(window.contains(t) & window.bucket_range(t, day))
     return with_day_index(sliced, window, time_col)
 
 

@@ -19,6 +19,7 @@ from playlens.operators import approx, audience, funnel, quality, report, sequen
 from playlens.operators.ordering import with_position
 from playlens.plans.launch import launch_options, start_date_windows
 from playlens.session import new_work_path
+from playlens.sources.layout import without_layout
 from playlens.sources.tables import read_game_log, read_table
 from playlens.sources.views import publish_window_views, view_row_counts
 
@@ -40,6 +41,11 @@ def _log_span(tz: str = TZ) -> tuple[int, int]:
             local_midnight_ms(parse_start_date(LOG_END_DATE), tz))
 
 
+def _log(spark, data_dir) -> DataFrame:
+    """The whole log with its own columns only, for reports over every row."""
+    return without_layout(read_game_log(spark, data_dir))
+
+
 def _windowed(spark, data_dir, start_date=START_DATE, tz=TZ) -> DataFrame:
     return timeline.windowed_log(read_game_log(spark, data_dir), _window(start_date, tz))
 
@@ -52,12 +58,12 @@ def _day_one(spark, data_dir, start_date=START_DATE, tz=TZ) -> DataFrame:
 
 def scan_game_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored row of the event log, columns checked and bound by name."""
-    return read_game_log(spark, data_dir)
+    return _log(spark, data_dir)
 
 
 def scan_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event log as the daily job reads it: every stored row, bound by name."""
-    return read_game_log(spark, data_dir)
+    return _log(spark, data_dir)
 
 
 def time_range_filter(spark, data_dir, start_date=START_DATE, tz=TZ) -> DataFrame:
@@ -149,7 +155,7 @@ def daily_new_users(spark, data_dir, tz=TZ) -> DataFrame:
     """New accounts per local date of the log, each player on the date of its first marker."""
     first = parse_start_date(LOG_FIRST_DATE).isoformat()
     last = (parse_start_date(LOG_END_DATE) - timedelta(days=1)).isoformat()
-    return audience.daily_new_users(read_game_log(spark, data_dir), tz, first, last)
+    return audience.daily_new_users(_log(spark, data_dir), tz, first, last)
 
 
 def new_user_retention(spark, data_dir, start_date=START_DATE, tz=TZ) -> DataFrame:
@@ -159,7 +165,7 @@ def new_user_retention(spark, data_dir, start_date=START_DATE, tz=TZ) -> DataFra
 
 def orphan_log_players(spark, data_dir) -> DataFrame:
     """Players of the log missing from the registry."""
-    return audience.orphan_log_players(read_game_log(spark, data_dir), read_table(spark, data_dir, "players"))
+    return audience.orphan_log_players(_log(spark, data_dir), read_table(spark, data_dir, "players"))
 
 
 def first_event_per_player(spark, data_dir, start_date=START_DATE, tz=TZ) -> DataFrame:
@@ -200,7 +206,7 @@ def order_by_sequence(spark, data_dir, start_date=START_DATE, tz=TZ) -> DataFram
 
 def dedup_game_log(spark, data_dir) -> DataFrame:
     """One row per logged event, as it first arrived."""
-    return quality.dedup_log(read_game_log(spark, data_dir))
+    return quality.dedup_log(_log(spark, data_dir))
 
 
 def game_log_quarantine(spark, data_dir, out_path: str | None = None) -> DataFrame:
@@ -209,7 +215,7 @@ def game_log_quarantine(spark, data_dir, out_path: str | None = None) -> DataFra
     Both tables are written in one pass below ``out_path`` (a new folder under the shared
     checkpoint folder by default) and the quarantine is read back from its table.
     """
-    log = read_game_log(spark, data_dir)
+    log = _log(spark, data_dir)
     out = out_path or new_work_path(spark, "quarantine")
     clean_path, quarantine_path = quality.write_quarantine(log, os.path.join(out, "tables"))
     _, quarantined = quality.read_quarantine_tables(spark, clean_path, quarantine_path, log.columns)
@@ -241,7 +247,7 @@ def approx_events_per_player_quantiles(spark, data_dir, start_date=START_DATE, t
 
 def approx_players_per_logtype(spark, data_dir) -> DataFrame:
     """Estimated distinct players and exact rows per event code over the whole log."""
-    return approx.approx_players_per_code(read_game_log(spark, data_dir))
+    return approx.approx_players_per_code(_log(spark, data_dir))
 
 
 # Launch requests --------------------------------------------------------------------------
