@@ -9,8 +9,10 @@ partition) and sorts each file by time, so that:
 * inside a folder, row-group statistics on ``time_ms`` are tight, so the time range prunes
   row groups too.
 
-The layout keeps the log's partitioning (no shuffle): each task writes at most one file per
-date it holds.  ``prune_dates`` is the read side: it adds the date predicate when the column
+The rows are range-partitioned on (date, time) before writing: late arrivals would otherwise
+make every input task write a small file for each date it holds.  With the range shuffle
+each output task covers one contiguous stretch of time, so files are of even size and a date
+holding a third of the log is split over many files.  ``prune_dates`` is the read side: it adds the date predicate when the column
 is present and drops the column, so results are the same as on the flat log.
 """
 
@@ -28,10 +30,15 @@ _EPOCH = date(1970, 1, 1)
 
 
 def write_log_by_date(log: DataFrame, path: str, tz: str, time_col: str = "time_ms",
-                      date_col: str = DATE_COL) -> str:
-    """Write ``log`` partitioned by the local date of its time column; returns ``path``."""
+                      date_col: str = DATE_COL, num_files: int | None = None) -> str:
+    """Write ``log`` partitioned by the local date of its time column; returns ``path``.
+
+    ``num_files`` sets the number of time ranges (default: the session's shuffle partitions).
+    """
     dated = log.withColumn(date_col, local_date(F.col(time_col), tz))
-    (dated.sortWithinPartitions(date_col, time_col)
+    keys = [F.col(date_col), F.col(time_col)]
+    ranged = dated.repartitionByRange(num_files, *keys) if num_files else dated.repartitionByRange(*keys)
+    (ranged.sortWithinPartitions(*keys)
      .write.mode("errorifexists").partitionBy(date_col).parquet(path))
     return path
 
