@@ -154,6 +154,17 @@ def _funnel_event(spec: FunnelSpec, time_col: str, id_col: str, code_col: str):
     return F.when(step.isNotNull() | back_to.isNotNull(), event)
 
 
+def _gather(spec: FunnelSpec):
+    """How a group's events are gathered.
+
+    With two or more steps an exact copy of an event (same time, id and code) never changes
+    the state, because the copy meets the state the original left behind.  A set then drops
+    copies on the map side, so a much-repeated event cannot swell one group.  A one-step
+    funnel counts a repeated event as another game, so it keeps every row.
+    """
+    return F.collect_set if spec.n_steps >= 2 else F.collect_list
+
+
 def final_states(rows: DataFrame, spec: FunnelSpec, chunk_ms: int | None = DEFAULT_CHUNK_MS,
                  keys=("player_uid",), time_col: str = "time_ms", id_col: str = "log_id",
                  code_col: str = "logtype") -> DataFrame:
@@ -161,12 +172,12 @@ def final_states(rows: DataFrame, spec: FunnelSpec, chunk_ms: int | None = DEFAU
     keys = list(keys)
     event = _funnel_event(spec, time_col, id_col, code_col)
     n, games = spec.n_steps, spec.max_games
+    gather = _gather(spec)
     if chunk_ms is None:
-        folded = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(event)).alias("events"))
+        folded = rows.groupBy(*keys).agg(F.sort_array(gather(event)).alias("events"))
         return folded.select(*keys, fold_events(F.col("events"), F.lit(0), n, games).alias("state"))
     chunk = F.floor(F.col(time_col) / F.lit(int(chunk_ms))).cast("bigint")
-    per_chunk = rows.groupBy(*keys, chunk.alias("_chunk")).agg(
-        F.sort_array(F.collect_list(event)).alias("events"))
+    per_chunk = rows.groupBy(*keys, chunk.alias("_chunk")).agg(F.sort_array(gather(event)).alias("events"))
     starts = F.sequence(F.lit(0), F.lit(spec.n_states - 1))
     transition = F.transform(starts, lambda s: fold_events(F.col("events"), s, n, games))
     # Chunks without funnel events are the identity; NULL drops them from the list while
@@ -328,6 +339,7 @@ def depths_by_spec(rows: DataFrame, specs: dict, chunk_ms: int | None = DEFAULT_
     code = F.col(code_col)
     event = F.when(code.isin(codes), F.struct(F.col(time_col).alias("t"), F.col(id_col).alias("id"),
                                               code.alias("code")))
+    gather = F.collect_set if min(s.n_steps for s in singles) >= 2 else F.collect_list
 
     def fold(events, start, spec):
         step_of, back_to, up_to = spec.step_of(), spec.back_to_of(), spec.up_to_of()
@@ -336,13 +348,13 @@ def depths_by_spec(rows: DataFrame, specs: dict, chunk_ms: int | None = DEFAULT_
             spec.n_steps, 1))
 
     if chunk_ms is None:
-        grouped = rows.groupBy(player_col).agg(F.sort_array(F.collect_list(event)).alias("events"))
+        grouped = rows.groupBy(player_col).agg(F.sort_array(gather(event)).alias("events"))
         states = [fold(F.col("events"), F.lit(0), s).alias(f"s{i}") for i, s in enumerate(singles)]
         folded = grouped.select(player_col, *states)
     else:
         chunk = F.floor(F.col(time_col) / F.lit(int(chunk_ms))).cast("bigint")
         per_chunk = rows.groupBy(player_col, chunk.alias("_chunk")).agg(
-            F.sort_array(F.collect_list(event)).alias("events"))
+            F.sort_array(gather(event)).alias("events"))
         def from_each_state(spec):
             return lambda st: fold(F.col("events"), st, spec)
 

@@ -4,7 +4,8 @@ A window ``row_number()`` without a partition would pull every row into one task
 the rows are range-partitioned and sorted by Spark, the sorted partitions are checkpointed
 so that later reads see the same partitions in the same order, and each row's position is
 its partition's offset plus its index inside the partition.  Only one row per partition
-reaches the offset computation.
+reaches the offset computation.  A row id is the last sort key, so that many rows with equal
+keys (copies of one event, say) can still be split over several range partitions.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position") ->
     """Sort ``df`` by ``order`` and prepend a 1-based ``name`` column following that order."""
     spark = df.sparkSession
     shared_dir(spark)
-    pinned = df.orderBy(*order).checkpoint(eager=True)
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    pinned = tied.orderBy(*order, F.col("_tie")).drop("_tie").checkpoint(eager=True)
     indexed = pinned.select(
         F.spark_partition_id().alias("_part"),
         (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))

@@ -109,3 +109,26 @@ def test_cancels_never_raise_a_depth(spark, seed):
     assert with_cancel.keys() == plain.keys()
     assert all(with_cancel[p] <= plain[p] for p in plain)
     assert any(with_cancel[p] < plain[p] for p in plain)
+
+
+@pytest.mark.parametrize("games", [1, 5])
+def test_exact_copies_match_the_row_by_row_fold(spark, games):
+    rng = random.Random(41)
+    rows = random_log(41)
+    copies = rows + [r for r in rows if rng.random() < 0.3] + [r for r in rows if rng.random() < 0.1]
+    spec = funnel.FunnelSpec.default(max_games=games)
+    want = expected(copies, spec)
+    df = spark.createDataFrame(copies, SCHEMA)
+    for chunk in [None, 1000]:
+        assert {r.player_uid: r.state for r in funnel.final_states(df, spec, chunk).collect()} == want
+    specs = {"default": funnel.FunnelSpec.default(), "quick": funnel.FunnelSpec(((1,), (2, 3), (9,)))}
+    by_spec = {(r.funnel_id, r.player_uid): r.depth for r in funnel.depths_by_spec(df, specs).collect()}
+    assert by_spec == {(name, p): d for name, s in specs.items() for p, d in expected(copies, s).items()}
+
+
+def test_one_step_funnel_counts_every_copy(spark):
+    spec = funnel.FunnelSpec(steps=((1,),), max_games=3)
+    rows = [(10, 1, 5, 1), (10, 1, 5, 1), (20, 1, 6, 7)]
+    df = spark.createDataFrame(rows, SCHEMA)
+    assert {r.player_uid: r.state for r in funnel.final_states(df, spec).collect()} == {1: 2}
+    assert {r.player_uid: r.state for r in funnel.final_states(df, spec, None).collect()} == {1: 2}
