@@ -3,9 +3,12 @@
 The log arrives as Parquet files in arrival order.  Every job keeps its progress in a
 checkpoint folder, so a stopped job resumes where it left off:
 
-* Daily counts use Spark's own streaming state: a running count per day, and a
-  ``dropDuplicates`` on (day, player) followed by a count for the distinct players.  Late
-  rows, however late, update their day.  Each batch writes the small per-day result.
+* Daily counts: the events per day are Spark's streaming aggregate (combined map-side, state
+  in the state store), and each batch writes the small per-day result.  Distinct players
+  are kept as the set of (day, player) pairs seen so far, appended once each by the
+  emit-once writer below; each batch is first reduced to its distinct pairs on the map side,
+  so a player holding a third of the stream never lands whole in one task.  Late rows,
+  however late, update their day.
 * New users and deduplication emit rows once.  Each micro-batch is reduced to its first
   arrival per key, keys already emitted by earlier batches are removed with an anti join
   against the output table, and the rest is written below a folder named by the batch id.
@@ -84,28 +87,36 @@ def _latest_result(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(done[max(done)])
 
 
+def _day_rows(stream: DataFrame, window: timeline.Window) -> DataFrame:
+    return timeline.windowed_log(stream, window).select(
+        "day_id", F.col("player_uid").isNull().alias("null_player"),
+        F.coalesce(F.col("player_uid"), F.lit(0)).alias("player_key"))
+
+
+PAIR_KEYS = ["day_id", "null_player", "player_key"]
+
+
 def start_daily_counts(stream: DataFrame, window: timeline.Window, out_path: str,
                        checkpoint_path: str) -> list[StreamingQuery]:
     """Start the two queries of the running per-day counts; they stop when input runs out."""
-    rows = timeline.windowed_log(stream, window).select(
-        "day_id", F.col("player_uid").isNull().alias("null_player"),
-        F.coalesce(F.col("player_uid"), F.lit(0)).alias("player_key"))
+    rows = _day_rows(stream, window)
     events = rows.groupBy("day_id").agg(F.count(F.lit(1)).alias("n_events"))
-    players = (rows.dropDuplicates(["day_id", "null_player", "player_key"])
-               .groupBy("day_id").agg(F.count(F.lit(1)).alias("n_players")))
-    started = []
-    for name, frame in (("events", events), ("players", players)):
-        started.append(frame.writeStream.outputMode("complete")
-                       .option("checkpointLocation", os.path.join(checkpoint_path, name))
-                       .foreachBatch(_write_each_batch(os.path.join(out_path, name)))
-                       .trigger(availableNow=True).start())
+    started = [events.writeStream.outputMode("complete")
+               .option("checkpointLocation", os.path.join(checkpoint_path, "events"))
+               .foreachBatch(_write_each_batch(os.path.join(out_path, "events")))
+               .trigger(availableNow=True).start()]
+    started.append(rows.writeStream.option("checkpointLocation", os.path.join(checkpoint_path, "players"))
+                   .foreachBatch(_emit_once(os.path.join(out_path, "players"), PAIR_KEYS,
+                                            lambda batch: batch.select(*PAIR_KEYS).distinct()))
+                   .trigger(availableNow=True).start())
     return started
 
 
 def daily_counts_result(spark: SparkSession, out_path: str) -> DataFrame:
-    """Join the latest per-day results of the two queries; each has at most one row per day."""
+    """The latest events per day, and the number of distinct (day, player) pairs per day."""
     events = _latest_result(spark, os.path.join(out_path, "events"))
-    players = _latest_result(spark, os.path.join(out_path, "players"))
+    pairs = emitted_rows(spark, os.path.join(out_path, "players"), "day_id BIGINT, null_player BOOLEAN, player_key BIGINT")
+    players = pairs.groupBy("day_id").agg(F.count(F.lit(1)).alias("n_players"))
     return (events.join(players, "day_id", "full")
             .select(F.col("day_id").cast("bigint"), F.coalesce("n_events", F.lit(0)).cast("bigint").alias("n_events"),
                     F.coalesce("n_players", F.lit(0)).cast("bigint").alias("n_players")))
@@ -127,26 +138,30 @@ def _emitted(spark: SparkSession, out_path: str, batch_id: int, columns: list[st
     return spark.read.parquet(*done).select(*columns)
 
 
-def _emit_once(out_path: str, key: str, reduce_batch, ranged: bool = False):
-    """A foreachBatch writer that appends rows whose ``key`` no earlier batch emitted.
+def _emit_once(out_path: str, keys, reduce_batch, ranged: bool = False):
+    """A foreachBatch writer that appends rows whose ``keys`` no earlier batch emitted.
 
-    With ``ranged`` the emitted keys are read only within the batch's key range, and each
-    batch is written sorted by key so that the range prunes row groups.
+    ``keys`` is one column name or a list of them; NULL keys match each other.  With
+    ``ranged`` (one key) the emitted keys are read only within the batch's key range, and
+    each batch is written sorted by key so that the range prunes row groups.
     """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if batch_id in _completed_attempts(spark, out_path):
             return
         fresh = reduce_batch(batch)
-        seen = _emitted(spark, out_path, batch_id, [key])
+        seen = _emitted(spark, out_path, batch_id, keys)
         if seen is not None:
             if ranged:
                 # The reduction keeps the batch's set of keys, so the raw rows give the range.
-                lo, hi = batch.agg(F.min(key), F.max(key)).collect()[0]
-                seen = seen.where(F.col(key).between(lo, hi)) if lo is not None else seen.limit(0)
-            fresh = fresh.join(seen, fresh[key].eqNullSafe(seen[key]), "left_anti")
+                lo, hi = batch.agg(F.min(keys[0]), F.max(keys[0])).collect()[0]
+                seen = seen.where(F.col(keys[0]).between(lo, hi)) if lo is not None else seen.limit(0)
+            cond = [fresh[k].eqNullSafe(seen[k]) for k in keys]
+            fresh = fresh.join(seen, cond, "left_anti")
         if ranged:
-            fresh = fresh.sortWithinPartitions(key)
+            fresh = fresh.sortWithinPartitions(*keys)
         fresh.write.mode("errorifexists").parquet(_new_attempt(out_path, batch_id))
     return write
 
