@@ -15,6 +15,7 @@ LOG = ("time_ms bigint, player_uid bigint, log_id bigint, logtype bigint, server
 
 
 def test_dedup_keeps_first_arrival(spark):
+    # Made-up copies of three events: resends with a later arrival, and exact repeats.
     rows = [(10, 1, 100, 1, 1, None, 50, "v", "a"), (10, 1, 100, 1, 1, None, 40, "v", "b"),
             (10, 1, 100, 1, 1, None, 40, "v", None), (11, 2, 101, 2, None, 5, 60, None, "x"),
             (11, 2, 101, 2, None, 5, 60, None, "x"), (11, 2, 102, 2, None, 5, 60, None, "x")]
@@ -25,6 +26,7 @@ def test_dedup_keeps_first_arrival(spark):
 
 
 def test_quarantine_reasons_in_order(spark, scratch):
+    # Rows made up for the test, each broken in the way its reason names.
     rows = [(None, None, 1, None, 1, None, 5, None, None), (5, None, 2, None, 1, None, 5, None, None),
             (5, 1, 3, None, 1, None, 5, None, None), (6, 1, 4, 1, 1, None, 5, None, None),
             (5, 1, 5, 1, 1, None, 5, None, None), (5, 1, 5, 1, 1, None, 5, None, None),
