@@ -108,3 +108,20 @@ def test_order_by_sequence_without_ties(spark):
     rows = [(10 * p, p, p, 1) for p in range(20)] + [(5, None, 99, None)]
     df = spark.createDataFrame(rows, "time_ms bigint, player_uid bigint, log_id bigint, logtype bigint")
     assert sorted(tuple(r) for r in order_by_sequence(df).collect()) == _brute_order(rows)
+
+
+@pytest.mark.parametrize("seed", [3, 4])
+def test_order_by_sequence_random_shared_prefixes(spark, seed):
+    from playlens.operators.sequences import order_by_sequence
+    rng = random.Random(seed)
+    # Made-up lists cut from a few common stems, so many players tie on long prefixes.
+    stems = [[(100 + 10 * i, 1000 + i, rng.choice([1, 2, None])) for i in range(rng.randint(1, 20))]
+             for _ in range(3)]
+    rows = []
+    for p in list(range(25)) + [None]:
+        stem = rng.choice(stems)
+        cut = rng.randint(1, len(stem))
+        tail = [(500 + 10 * i, 5000 + i, rng.choice([3, None])) for i in range(rng.randint(0, 3))]
+        rows += [(t, p, i, c) for t, i, c in stem[:cut] + tail]
+    df = spark.createDataFrame(rows, "time_ms bigint, player_uid bigint, log_id bigint, logtype bigint")
+    assert sorted(tuple(r) for r in order_by_sequence(df.repartition(4)).collect()) == _brute_order(rows)
