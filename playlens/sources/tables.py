@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Columns every job reads from the event log, with the type each must have.
@@ -53,17 +54,24 @@ def check_log_schema(df: DataFrame, required: dict | None = None) -> DataFrame:
     return df
 
 
-def bind_log(df: DataFrame) -> DataFrame:
+def bind_log(df: DataFrame, names: dict | None = None) -> DataFrame:
     """Check the key columns and put the stored columns in their canonical order.
 
-    Columns are found by name; any further columns follow unchanged.
+    Columns are found by name; any further columns follow unchanged.  ``names`` maps a
+    source's own column names to the canonical ones (for example ``{"time": "time_ms",
+    "playerUId": "player_uid"}``) for logs written under other names.
     """
+    if names:
+        missing = [src for src in names if src not in df.columns]
+        if missing:
+            raise SchemaError(f"missing column {', '.join(missing)}")
+        df = df.select(*[F.col(c).alias(names.get(c, c)) for c in df.columns])
     check_log_schema(df)
     known = [c for c in GAME_LOG_COLUMNS if c in df.columns]
     rest = [c for c in df.columns if c not in GAME_LOG_COLUMNS]
     return df.select(*known, *rest)
 
 
-def read_game_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_game_log(spark: SparkSession, data_dir: str, names: dict | None = None) -> DataFrame:
     """Scan the event log, checked and bound by name."""
-    return bind_log(read_table(spark, data_dir, "game_log"))
+    return bind_log(read_table(spark, data_dir, "game_log"), names)

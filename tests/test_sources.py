@@ -53,3 +53,11 @@ def test_views_can_be_published_twice(spark):
     assert counts["log3"] == timeline.windowed_log(log, window).count()
     assert spark.sql("SELECT count(*) FROM log3 WHERE day_id = 1").collect()[0][0] == \
         timeline.day_slice(log, window).count()
+
+
+def test_columns_bound_from_other_names(spark):
+    df = spark.createDataFrame([(5, 7, 9, 2010, "x")], "time bigint, playerUId bigint, id bigint, logtype bigint, extra string")
+    bound = tables.bind_log(df, {"time": "time_ms", "playerUId": "player_uid", "id": "log_id"})
+    assert bound.columns == ["time_ms", "player_uid", "log_id", "logtype", "extra"]
+    with pytest.raises(tables.SchemaError):
+        tables.bind_log(df, {"nope": "time_ms"})
