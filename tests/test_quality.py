@@ -125,3 +125,21 @@ def test_order_by_sequence_random_shared_prefixes(spark, seed):
         rows += [(t, p, i, c) for t, i, c in stem[:cut] + tail]
     df = spark.createDataFrame(rows, "time_ms bigint, player_uid bigint, log_id bigint, logtype bigint")
     assert sorted(tuple(r) for r in order_by_sequence(df.repartition(4)).collect()) == _brute_order(rows)
+
+
+def test_equal_keys_spread_over_partitions(spark):
+    # Made-up copies of one event, far more than any one partition should hold.
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    old_coalesce = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    # Small data would otherwise be merged back into one partition after the range shuffle.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        df = spark.range(20_000).select(F.lit(7).alias("k"), F.lit("same").alias("v")).repartition(4)
+        ranked = with_position(df, [F.col("k")])
+        parts = ranked.select(F.spark_partition_id().alias("p")).distinct().count()
+        assert sorted(r.position for r in ranked.collect()) == list(range(1, 20_001))
+        assert parts > 1
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old_coalesce)
