@@ -18,6 +18,7 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Length of a day bucket, and the start-date format.
 DAY_MS = 86_400_000
@@ -84,3 +85,36 @@ def local_epoch_ms(ms: Column, tz: str) -> Column:
 def local_date(ms: Column, tz: str) -> Column:
     """Local calendar date in zone ``tz`` of an epoch-ms instant, whatever the session zone."""
     return F.date_from_unix_date(F.floor(local_epoch_ms(ms, tz) / F.lit(DAY_MS)).cast("int"))
+
+
+# Event-time columns ---------------------------------------------------------------------
+#
+# Event time may be stored as epoch milliseconds (any integer type), as TIMESTAMP (an
+# instant) or as TIMESTAMP_NTZ, read as UTC wall-clock time.  Filters compare the stored
+# column with literals of its own type, so they still reach the scan; arithmetic such as day
+# numbers goes through ``epoch_ms``.
+
+def _session_zone(df) -> str:
+    return df.sparkSession.conf.get("spark.sql.session.timeZone")
+
+
+def epoch_ms(df, col: str) -> Column:
+    """The event time of column ``col`` of ``df`` in epoch milliseconds."""
+    dtype = df.schema[col].dataType
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_millis(F.col(col))
+    if isinstance(dtype, T.TimestampNTZType):
+        local = F.convert_timezone(F.lit("UTC"), F.lit(_session_zone(df)), F.col(col))
+        return F.unix_millis(local.cast("timestamp"))
+    return F.col(col).cast("bigint")
+
+
+def time_literal(df, col: str, ms: int) -> Column:
+    """The instant ``ms`` as a literal of the type of column ``col``."""
+    dtype = df.schema[col].dataType
+    instant = F.timestamp_millis(F.lit(int(ms)))
+    if isinstance(dtype, T.TimestampType):
+        return instant
+    if isinstance(dtype, T.TimestampNTZType):
+        return F.convert_timezone(F.lit(_session_zone(df)), F.lit("UTC"), instant.cast("timestamp_ntz"))
+    return F.lit(int(ms))

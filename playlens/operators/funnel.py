@@ -24,6 +24,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlens.functions.calendar import epoch_ms
 from playlens.functions.funnel_steps import (advance, array_text, fold_events, game_depth, lookup,
                                              reach_vector)
 
@@ -176,7 +177,7 @@ def final_states(rows: DataFrame, spec: FunnelSpec, chunk_ms: int | None = DEFAU
     if chunk_ms is None:
         folded = rows.groupBy(*keys).agg(F.sort_array(gather(event)).alias("events"))
         return folded.select(*keys, fold_events(F.col("events"), F.lit(0), n, games).alias("state"))
-    chunk = F.floor(F.col(time_col) / F.lit(int(chunk_ms))).cast("bigint")
+    chunk = F.floor(epoch_ms(rows, time_col) / F.lit(int(chunk_ms))).cast("bigint")
     per_chunk = rows.groupBy(*keys, chunk.alias("_chunk")).agg(F.sort_array(gather(event)).alias("events"))
     starts = F.sequence(F.lit(0), F.lit(spec.n_states - 1))
     transition = F.transform(starts, lambda s: fold_events(F.col("events"), s, n, games))
@@ -352,7 +353,7 @@ def depths_by_spec(rows: DataFrame, specs: dict, chunk_ms: int | None = DEFAULT_
         states = [fold(F.col("events"), F.lit(0), s).alias(f"s{i}") for i, s in enumerate(singles)]
         folded = grouped.select(player_col, *states)
     else:
-        chunk = F.floor(F.col(time_col) / F.lit(int(chunk_ms))).cast("bigint")
+        chunk = F.floor(epoch_ms(rows, time_col) / F.lit(int(chunk_ms))).cast("bigint")
         per_chunk = rows.groupBy(player_col, chunk.alias("_chunk")).agg(
             F.sort_array(gather(event)).alias("events"))
         def from_each_state(spec):

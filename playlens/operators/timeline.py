@@ -21,7 +21,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playlens.functions.calendar import DAY_MS, local_date, parse_start_date, window_bounds
+from playlens.functions.calendar import DAY_MS, epoch_ms, local_date, parse_start_date, time_literal, window_bounds
 from playlens.sources.layout import prune_dates
 
 # Event code written when an account is created.
@@ -45,14 +45,18 @@ class Window:
         start, next_day, end = window_bounds(start_date, tz, days)
         return cls(start, next_day, end, parse_start_date(start_date), tz, include_end)
 
-    def contains(self, t: Column) -> Column:
-        upper = (t <= F.lit(self.end_ms)) if self.include_end else (t < F.lit(self.end_ms))
-        return (t >= F.lit(self.start_ms)) & upper
+    def contains(self, df: DataFrame, time_col: str) -> Column:
+        """Rows of ``df`` inside the window, as literal bounds on the stored time column."""
+        t = F.col(time_col)
+        end = time_literal(df, time_col, self.end_ms)
+        upper = (t <= end) if self.include_end else (t < end)
+        return (t >= time_literal(df, time_col, self.start_ms)) & upper
 
-    def bucket_range(self, t: Column, day: int) -> Column:
+    def bucket_range(self, df: DataFrame, time_col: str, day: int) -> Column:
         """Rows of 24-hour bucket ``day`` (1-based), as a literal range on the time column."""
         lo = self.start_ms + (day - 1) * DAY_MS
-        return (t >= F.lit(lo)) & (t < F.lit(lo + DAY_MS))
+        t = F.col(time_col)
+        return (t >= time_literal(df, time_col, lo)) & (t < time_literal(df, time_col, lo + DAY_MS))
 
 
 def window_filter(df: DataFrame, window: Window, time_col: str = "time_ms") -> DataFrame:
@@ -60,7 +64,8 @@ def window_filter(df: DataFrame, window: Window, time_col: str = "time_ms") -> D
 
     On a date-partitioned log only the window's date folders are read.
     """
-    return prune_dates(df, window.start_ms, window.end_ms).where(window.contains(F.col(time_col)))
+    pruned = prune_dates(df, window.start_ms, window.end_ms)
+    return pruned.where(window.contains(pruned, time_col))
 
 
 def day_number(t: Column, start_ms: int) -> Column:
@@ -71,7 +76,7 @@ def day_number(t: Column, start_ms: int) -> Column:
 def with_day_index(df: DataFrame, window: Window, time_col: str = "time_ms",
                    name: str = "day_id") -> DataFrame:
     """Prepend the 24-hour day number; all other columns follow unchanged."""
-    return df.select(day_number(F.col(time_col), window.start_ms).alias(name), *df.columns)
+    return df.select(day_number(epoch_ms(df, time_col), window.start_ms).alias(name), *df.columns)
 
 
 def windowed_log(df: DataFrame, window: Window, time_col: str = "time_ms") -> DataFrame:
@@ -85,9 +90,9 @@ def day_slice(df: DataFrame, window: Window, day: int = 1, time_col: str = "time
     The day is selected by a literal range on the stored time column rather than on the
     computed day number, so the scan reads only that day's row groups.
     """
-    t = F.col(time_col)
     lo = window.start_ms + (day - 1) * DAY_MS
-    sliced = prune_dates(df, lo, lo + DAY_MS).where(window.contains(t) & window.bucket_range(t, day))
+    pruned = prune_dates(df, lo, lo + DAY_MS)
+    sliced = pruned.where(window.contains(pruned, time_col) & window.bucket_range(pruned, time_col, day))
     return with_day_index(sliced, window, time_col)
 
 
@@ -109,7 +114,7 @@ def calendar_day_index(df: DataFrame, window: Window, time_col: str = "time_ms",
 
     With ``bucket_name`` the 24-hour bucket number is added beside it for comparison.
     """
-    t = F.col(time_col)
+    t = epoch_ms(df, time_col)
     cal = (F.datediff(local_date(t, window.tz), F.lit(window.start_date)) + F.lit(1)).cast("bigint")
     cols = [cal.alias(name)]
     if bucket_name:

@@ -88,3 +88,43 @@ def test_calendar_days_differ_from_buckets_across_clock_change(spark):
     got = {r.log_id: (r.day_id, r.bucket_id) for r in timeline.calendar_day_index(df, window).collect()}
     assert got == {1: (1, 1), 2: (3, 4)}
     assert window.end_ms - window.start_ms == 73 * 3_600_000
+
+
+@pytest.mark.parametrize("session_zone", ["UTC", "America/Los_Angeles"])
+def test_timestamp_event_times_match_epoch_ms(spark, scratch, session_zone):
+    from playlens.operators import funnel
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", session_zone)
+    try:
+        # Made-up events around the window's edges and its days, with funnel codes.
+        offsets = [-1, 0, 1, 3_600_000, 86_399_999, 86_400_000, 200_000_000, 259_200_000, 259_200_001]
+        rows = [(SHANGHAI_START + o, i % 3, i, [1, 2, 4, 8, 9, 6, 1, 2, 3][i]) for i, o in enumerate(offsets)]
+        base = spark.createDataFrame(rows, "time_ms bigint, player_uid bigint, log_id bigint, logtype bigint")
+        as_ts = base.select(F.timestamp_millis("time_ms").alias("ts"), "player_uid", "log_id", "logtype")
+        as_ntz = base.select(F.to_timestamp_ntz(F.date_format(F.convert_timezone(
+            F.lit(session_zone), F.lit("UTC"), F.timestamp_millis("time_ms").cast("timestamp_ntz")),
+            "yyyy-MM-dd HH:mm:ss.SSS")).alias("ts"), "player_uid", "log_id", "logtype")
+        window = timeline.Window.for_date("20171118", "Asia/Shanghai")
+
+        def days(df, col):
+            return {r.log_id: r.day_id for r in timeline.windowed_log(df, window, col).collect()}
+
+        def calendar(df, col):
+            return {r.log_id: (r.day_id, r.bucket_id)
+                    for r in timeline.calendar_day_index(timeline.window_filter(df, window, col), window, col).collect()}
+
+        def states(df, col):
+            day = timeline.day_slice(df, window, 1, col)
+            return {r.player_uid: r.state for r in funnel.final_states(day, funnel.FunnelSpec.default(),
+                                                                        1000, time_col=col).collect()}
+
+        for df in (as_ts, as_ntz):
+            assert days(df, "ts") == days(base, "time_ms")
+            assert calendar(df, "ts") == calendar(base, "time_ms")
+            assert states(df, "ts") == states(base, "time_ms")
+        as_ts.write.parquet(f"{scratch}/ts")
+        text = timeline.day_slice(spark.read.parquet(f"{scratch}/ts"), window, 1, "ts") \
+            ._jdf.queryExecution().executedPlan().toString()
+        assert "PushedFilters: [IsNotNull(ts), GreaterThanOrEqual(ts," in text
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
