@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playlens.functions.calendar import local_date
+from playlens.functions.calendar import epoch_ms, local_date
 from playlens.operators.timeline import NEW_ACCOUNT_CODE
 
 PLAYER = "player_uid"
@@ -56,7 +56,7 @@ def first_markers(log: DataFrame, code: int = NEW_ACCOUNT_CODE, player_col: str
     """Each non-null player's earliest new-account marker time, as ``first_ms``."""
     markers = log.where((F.col(code_col) == F.lit(code)) & F.col(time_col).isNotNull()
                         & F.col(player_col).isNotNull())
-    return markers.groupBy(player_col).agg(F.min(time_col).alias("first_ms"))
+    return markers.groupBy(player_col).agg(F.min(epoch_ms(log, time_col)).alias("first_ms"))
 
 
 def daily_new_users(log: DataFrame, tz: str, first_date: str, last_date: str,

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playlens.functions.calendar import DAY_MS, local_date
+from playlens.functions.calendar import DAY_MS, epoch_ms, local_date, time_literal
 from playlens.operators.quantiles import exact_quantile
 from playlens.sources.layout import prune_dates
 
@@ -81,9 +81,12 @@ def late_arrival_report(log: DataFrame, tz: str, start_ms: int, end_ms: int,
     smallest lag with at least ``quantile`` of the date's events at or below it.
     """
     t = F.col("time_ms")
-    rows = prune_dates(log, start_ms, end_ms).where(t.isNotNull() & (t >= F.lit(start_ms)) & (t < F.lit(end_ms)))
+    log = prune_dates(log, start_ms, end_ms)
+    rows = log.where(t.isNotNull() & (t >= time_literal(log, "time_ms", start_ms))
+                     & (t < time_literal(log, "time_ms", end_ms)))
     first = (rows.groupBy("log_id")
-             .agg(F.min(F.struct(F.col("ingest_ms"), F.col("time_ms"))).alias("f"))
+             .agg(F.min(F.struct(epoch_ms(log, "ingest_ms").alias("ingest_ms"),
+                                 epoch_ms(log, "time_ms").alias("time_ms"))).alias("f"))
              .select(F.col("f.ingest_ms").alias("ingest_ms"), F.col("f.time_ms").alias("time_ms")))
     lagged = first.select(local_date(F.col("time_ms"), tz).alias("event_date"),
                           (F.col("ingest_ms") - F.col("time_ms")).alias("lag"))

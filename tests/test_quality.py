@@ -143,3 +143,17 @@ def test_equal_keys_spread_over_partitions(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old_coalesce)
+
+
+def test_lateness_and_new_accounts_on_timestamp_times(spark):
+    from conftest import data_dir
+    from playlens.operators import audience
+    from playlens.sources.tables import read_game_log
+    log = read_game_log(spark, data_dir("sf0.001"))
+    stamped = log.withColumn("time_ms", F.timestamp_millis("time_ms")).withColumn("ingest_ms", F.timestamp_millis("ingest_ms"))
+    start, end = 1510761600000, 1512057600000
+    from helpers import rows_of
+    assert rows_of(quality.late_arrival_report(stamped, "Asia/Shanghai", start, end)) == \
+        rows_of(quality.late_arrival_report(log, "Asia/Shanghai", start, end))
+    assert rows_of(audience.daily_new_users(stamped, "Asia/Shanghai", "2017-11-16", "2017-11-30")) == \
+        rows_of(audience.daily_new_users(log, "Asia/Shanghai", "2017-11-16", "2017-11-30"))
