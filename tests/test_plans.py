@@ -45,3 +45,17 @@ def test_funnel_shuffles_on_player_only(spark):
 def test_counts_combine_before_shuffle(spark):
     text = plan(queries.daily_active_players(spark, data_dir("sf0.01")))
     assert "partial_count" in text
+
+
+def test_no_report_uses_cross_joins_or_python(spark):
+    import inspect
+    folder = data_dir("sf0.001")
+    names = [n for n, fn in inspect.getmembers(queries, inspect.isfunction)
+             if fn.__module__ == queries.__name__ and not n.startswith("_")
+             and n not in ("game_log_quarantine", "report_csv_sink")]
+    assert len(names) > 40
+    for name in names:
+        text = plan(getattr(queries, name)(spark, folder))
+        for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
+                    "FlatMapGroupsInPandas", "MapInPandas"):
+            assert bad not in text, (name, bad)
