@@ -46,7 +46,8 @@ def main(argv: list[str]) -> int:
     options = JobOptions(start_date=decision["start_date"], output_path=decision["output_path"],
                          output_name=decision["output_name"], db_name=decision["db_name"],
                          tz=extra.get("tz", "UTC"), encoding=extra.get("encoding", "UTF-8"))
-    print(run_daily_job(log, options, spec, run_label=datetime.now().strftime("%Y%m%d_%H%M%S")))
+    run = run_daily_job(log, options, spec, run_label=datetime.now().strftime("%Y%m%d_%H%M%S"))
+    print(f"{run.path}\nfirst-day events: {run.day_events}\nplayers in the window: {run.active_players}")
     return 0
 
 

@@ -2,8 +2,9 @@
 
 The job reads the event log, keeps the three-day window of the start date, numbers its
 days, takes the first day, runs each player through the funnel, lays the results out as
-reach vectors and writes them as a CSV report, transposed or row by row.  Only the final
-write is an action; everything before it is one lazy plan.
+reach vectors and writes them as a CSV report, transposed or row by row.  It also reports
+the two figures daily runs are watched by, the first day's row count and the window's
+distinct players, both from one aggregate over the window.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.operators import funnel, report, timeline
+from playlens.operators import audience, funnel, report, timeline
 from playlens.plans.launch import launch_options
 
 log = logging.getLogger(__name__)
@@ -32,6 +33,13 @@ class JobOptions:
     transposed: bool = True
 
 
+@dataclass(frozen=True)
+class JobRun:
+    path: str
+    day_events: int
+    active_players: int
+
+
 def funnel_result(log_df: DataFrame, window: timeline.Window, spec: funnel.FunnelSpec,
                   chunk_ms: int | None = funnel.DEFAULT_CHUNK_MS) -> DataFrame:
     """Reach vector per player of the window's first day."""
@@ -39,21 +47,35 @@ def funnel_result(log_df: DataFrame, window: timeline.Window, spec: funnel.Funne
     return funnel.reach_vectors(day_one, spec, chunk_ms)
 
 
+def run_counts(log_df: DataFrame, window: timeline.Window) -> tuple[int, int]:
+    """(first-day rows, distinct players of the window with NULL as one), in one aggregate."""
+    row = timeline.windowed_log(log_df, window).agg(
+        F.count(F.when(F.col("day_id") == 1, True)).alias("day_events"),
+        F.coalesce(audience.players_with_null(), F.lit(0)).alias("players")).collect()[0]
+    return int(row["day_events"]), int(row["players"])
+
+
 def default_output_name(window: timeline.Window, run_label: str) -> str:
     return f"{run_label}_job_result_from_{window.start_ms}.csv"
 
 
 def run_daily_job(log_df: DataFrame, options: JobOptions, spec: funnel.FunnelSpec,
-                  run_label: str = "run") -> str:
-    """Compute the first-day funnel result and write it; returns the written path."""
+                  run_label: str = "run") -> JobRun:
+    """Compute the first-day funnel result, write it, and report the run's two counts."""
     window = timeline.Window.for_date(options.start_date, options.tz)
     result = funnel_result(log_df, window, spec)
     name = options.output_name or default_output_name(window, run_label)
     path = os.path.join(options.output_path, name)
     if options.transposed:
         lines = report.transpose_report(result, [F.col("player_uid").asc_nulls_first()])
-        return report.write_transposed_report(lines, path, options.encoding)
-    return report.write_csv_report(result, path, options.encoding)
+        report.write_transposed_report(lines, path, options.encoding)
+    else:
+        report.write_csv_report(result, path, options.encoding)
+    day_events, players = run_counts(log_df, window)
+    run = JobRun(path=path, day_events=day_events, active_players=players)
+    log.info("run %s: %d first-day events, %d players in the window, report at %s",
+             run_label, run.day_events, run.active_players, run.path)
+    return run
 
 
 def launch_runs(spark: SparkSession, requests: DataFrame, log_df: DataFrame, spec: funnel.FunnelSpec,
@@ -77,6 +99,6 @@ def launch_runs(spark: SparkSession, requests: DataFrame, log_df: DataFrame, spe
             continue
         options = JobOptions(start_date=d["start_date"], output_path=out, output_name=d["output_name"],
                              db_name=d["db_name"], tz=tz)
-        path = None if dry_run else run_daily_job(log_df, options, spec, run_label=str(d["run_id"]))
+        path = None if dry_run else run_daily_job(log_df, options, spec, run_label=str(d["run_id"])).path
         outcomes.append({"run_id": d["run_id"], "started": True, "reason": None, "path": path})
     return outcomes
