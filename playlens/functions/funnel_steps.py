@@ -66,13 +66,16 @@ def game_depth(state: Column, game: Column, n_steps: int) -> Column:
 
 
 def reach_vector(state: Column, n_steps: int, slots_per_game: int, game_slots: int) -> Column:
-    """Flags ``game * slots_per_game + step``: 1 where the step was reached in that game."""
-    size = slots_per_game * game_slots
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(size - 1)),
-        lambda i: F.when(F.pmod(i, F.lit(slots_per_game))
-                         < game_depth(state, F.floor(i / F.lit(slots_per_game)).cast("int"), n_steps),
-                         F.lit(1)).otherwise(F.lit(0)).cast("bigint"))
+    """Flags ``game * slots_per_game + step``: 1 where the step was reached in that game.
+
+    Each game's block is ``depth`` ones followed by zeros, built with ``array_repeat``.
+    """
+    blocks = []
+    for game in range(game_slots):
+        depth = game_depth(state, F.lit(game), n_steps)
+        blocks += [F.array_repeat(F.lit(1).cast("bigint"), depth),
+                   F.array_repeat(F.lit(0).cast("bigint"), F.lit(slots_per_game) - depth)]
+    return F.concat(*blocks)
 
 
 def array_text(values: Column) -> Column:
