@@ -20,7 +20,8 @@ Output is never overwritten.  Each write goes to a new attempt folder
 ``batch=<id>/attempt=<uuid>`` and counts once it has its ``_SUCCESS`` marker.  A batch that
 Spark replays after a failure is skipped when an earlier attempt completed (the replay
 reads the same input and the same earlier batches, so it would write the same rows), and
-readers take one completed attempt per batch.
+readers take one completed attempt per batch.  A running writer lists the completed
+attempts once and then records its own, so the driver does not list the output per batch.
 """
 
 from __future__ import annotations
@@ -73,12 +74,35 @@ def _new_attempt(out_path: str, batch_id: int) -> str:
     return os.path.join(out_path, f"{BATCH_PREFIX}{batch_id}", f"{ATTEMPT_PREFIX}{uuid.uuid4().hex}")
 
 
+class _Attempts:
+    """The completed attempts of one output folder, listed once per run and then kept up to
+    date by the writer itself, so a long-running stream does not list its output per batch."""
+
+    def __init__(self, out_path: str):
+        self.out_path = out_path
+        self.done: dict[int, str] | None = None
+
+    def completed(self, spark: SparkSession) -> dict[int, str]:
+        if self.done is None:
+            self.done = _completed_attempts(spark, self.out_path)
+        return self.done
+
+    def record(self, spark: SparkSession, batch_id: int, path: str) -> None:
+        if fs.exists(spark, os.path.join(path, "_SUCCESS")):
+            self.completed(spark)[batch_id] = path
+
+
 def _write_each_batch(path: str):
     """A foreachBatch writer that keeps every batch's complete result in its own attempt."""
+    attempts = _Attempts(path)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in _completed_attempts(batch.sparkSession, path):
+        spark = batch.sparkSession
+        if batch_id in attempts.completed(spark):
             return
-        batch.write.mode("errorifexists").parquet(_new_attempt(path, batch_id))
+        target = _new_attempt(path, batch_id)
+        batch.write.mode("errorifexists").parquet(target)
+        attempts.record(spark, batch_id, target)
     return write
 
 
@@ -130,12 +154,12 @@ def streaming_daily_counts(stream: DataFrame, window: timeline.Window, out_path:
     return daily_counts_result(stream.sparkSession, out_path)
 
 
-def _emitted(spark: SparkSession, out_path: str, batch_id: int, columns: list[str]) -> DataFrame | None:
+def _emitted(spark: SparkSession, done: dict[int, str], batch_id: int, columns: list[str]) -> DataFrame | None:
     """Rows written by earlier, completed batches, or None before the first batch."""
-    done = [path for b, path in sorted(_completed_attempts(spark, out_path).items()) if b < batch_id]
-    if not done:
+    paths = [path for b, path in sorted(done.items()) if b < batch_id]
+    if not paths:
         return None
-    return spark.read.parquet(*done).select(*columns)
+    return spark.read.parquet(*paths).select(*columns)
 
 
 def _emit_once(out_path: str, keys, reduce_batch, ranged: bool = False):
@@ -146,13 +170,15 @@ def _emit_once(out_path: str, keys, reduce_batch, ranged: bool = False):
     each batch is written sorted by key so that the range prunes row groups.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
+    attempts = _Attempts(out_path)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if batch_id in _completed_attempts(spark, out_path):
+        done = attempts.completed(spark)
+        if batch_id in done:
             return
         fresh = reduce_batch(batch)
-        seen = _emitted(spark, out_path, batch_id, keys)
+        seen = _emitted(spark, done, batch_id, keys)
         if seen is not None:
             if ranged:
                 # The reduction keeps the batch's set of keys, so the raw rows give the range.
@@ -162,7 +188,9 @@ def _emit_once(out_path: str, keys, reduce_batch, ranged: bool = False):
             fresh = fresh.join(seen, cond, "left_anti")
         if ranged:
             fresh = fresh.sortWithinPartitions(*keys)
-        fresh.write.mode("errorifexists").parquet(_new_attempt(out_path, batch_id))
+        target = _new_attempt(out_path, batch_id)
+        fresh.write.mode("errorifexists").parquet(target)
+        attempts.record(spark, batch_id, target)
     return write
 
 
