@@ -21,7 +21,9 @@ Output is never overwritten.  Each write goes to a new attempt folder
 Spark replays after a failure is skipped when an earlier attempt completed (the replay
 reads the same input and the same earlier batches, so it would write the same rows), and
 readers take one completed attempt per batch.  A running writer lists the completed
-attempts once and then records its own, so the driver does not list the output per batch.
+attempts once and then records its own, so the driver does not list the output per batch,
+and every ``COMPACT_EVERY`` batches it writes the keys emitted so far as one sorted table
+(``_keys/upto=<id>``), so that a batch's lookup reads that table and the batches after it.
 """
 
 from __future__ import annotations
@@ -40,6 +42,10 @@ from playlens.sources.tables import GAME_LOG_COLUMNS, bind_log
 
 BATCH_PREFIX = "batch="
 ATTEMPT_PREFIX = "attempt="
+KEYS_DIR = "_keys"
+KEYS_PREFIX = "upto="
+# Emitted keys are compacted into one sorted table every this many batches.
+COMPACT_EVERY = 50
 
 
 def read_log_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
@@ -55,36 +61,37 @@ def _run(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def _completed_attempts(spark: SparkSession, out_path: str) -> dict[int, str]:
+def _completed_attempts(spark: SparkSession, out_path: str, prefix: str = BATCH_PREFIX) -> dict[int, str]:
     """Batch id -> path of its first completed attempt."""
     done = {}
     for b in fs.child_dirs(spark, out_path):
-        if not b.startswith(BATCH_PREFIX):
+        if not b.startswith(prefix):
             continue
         batch_path = os.path.join(out_path, b)
         for a in fs.child_dirs(spark, batch_path):
             path = os.path.join(batch_path, a)
             if a.startswith(ATTEMPT_PREFIX) and fs.exists(spark, os.path.join(path, "_SUCCESS")):
-                done.setdefault(int(b[len(BATCH_PREFIX):]), path)
+                done.setdefault(int(b[len(prefix):]), path)
                 break
     return done
 
 
-def _new_attempt(out_path: str, batch_id: int) -> str:
-    return os.path.join(out_path, f"{BATCH_PREFIX}{batch_id}", f"{ATTEMPT_PREFIX}{uuid.uuid4().hex}")
+def _new_attempt(out_path: str, batch_id: int, prefix: str = BATCH_PREFIX) -> str:
+    return os.path.join(out_path, f"{prefix}{batch_id}", f"{ATTEMPT_PREFIX}{uuid.uuid4().hex}")
 
 
 class _Attempts:
     """The completed attempts of one output folder, listed once per run and then kept up to
     date by the writer itself, so a long-running stream does not list its output per batch."""
 
-    def __init__(self, out_path: str):
+    def __init__(self, out_path: str, prefix: str = BATCH_PREFIX):
         self.out_path = out_path
+        self.prefix = prefix
         self.done: dict[int, str] | None = None
 
     def completed(self, spark: SparkSession) -> dict[int, str]:
         if self.done is None:
-            self.done = _completed_attempts(spark, self.out_path)
+            self.done = _completed_attempts(spark, self.out_path, self.prefix)
         return self.done
 
     def record(self, spark: SparkSession, batch_id: int, path: str) -> None:
@@ -154,31 +161,39 @@ def streaming_daily_counts(stream: DataFrame, window: timeline.Window, out_path:
     return daily_counts_result(stream.sparkSession, out_path)
 
 
-def _emitted(spark: SparkSession, done: dict[int, str], batch_id: int, columns: list[str]) -> DataFrame | None:
-    """Rows written by earlier, completed batches, or None before the first batch."""
-    paths = [path for b, path in sorted(done.items()) if b < batch_id]
-    if not paths:
-        return None
-    return spark.read.parquet(*paths).select(*columns)
+def _key_sources(done: dict[int, str], compacted: dict[int, str], batch_id: int) -> list[str]:
+    """Paths holding every key emitted before ``batch_id``: the latest compaction below it and
+    the batches written after that compaction."""
+    upto = max((c for c in compacted if c < batch_id), default=None)
+    paths = [compacted[upto]] if upto is not None else []
+    return paths + [path for b, path in sorted(done.items()) if (upto is None or b > upto) and b < batch_id]
 
 
-def _emit_once(out_path: str, keys, reduce_batch, ranged: bool = False):
+def _emit_once(out_path: str, keys, reduce_batch, ranged: bool = False, compact_every: int = COMPACT_EVERY):
     """A foreachBatch writer that appends rows whose ``keys`` no earlier batch emitted.
 
     ``keys`` is one column name or a list of them; NULL keys match each other.  With
     ``ranged`` (one key) the emitted keys are read only within the batch's key range, and
-    each batch is written sorted by key so that the range prunes row groups.
+    each batch is written sorted by key so that the range prunes row groups.  Every
+    ``compact_every`` batches the keys emitted so far are written as one sorted table, so
+    that lookups read that table and the few batches after it.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     attempts = _Attempts(out_path)
+    key_tables = _Attempts(os.path.join(out_path, KEYS_DIR), KEYS_PREFIX)
+
+    def emitted_keys(spark, done, compacted, batch_id):
+        paths = _key_sources(done, compacted, batch_id)
+        return spark.read.parquet(*paths).select(*keys) if paths else None
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         done = attempts.completed(spark)
         if batch_id in done:
             return
+        compacted = key_tables.completed(spark)
         fresh = reduce_batch(batch)
-        seen = _emitted(spark, done, batch_id, keys)
+        seen = emitted_keys(spark, done, compacted, batch_id)
         if seen is not None:
             if ranged:
                 # The reduction keeps the batch's set of keys, so the raw rows give the range.
@@ -191,6 +206,12 @@ def _emit_once(out_path: str, keys, reduce_batch, ranged: bool = False):
         target = _new_attempt(out_path, batch_id)
         fresh.write.mode("errorifexists").parquet(target)
         attempts.record(spark, batch_id, target)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            everything = emitted_keys(spark, done, compacted, batch_id + 1)
+            table = _new_attempt(os.path.join(out_path, KEYS_DIR), batch_id, KEYS_PREFIX)
+            (everything.repartitionByRange(*keys).sortWithinPartitions(*keys)
+             .write.mode("errorifexists").parquet(table))
+            key_tables.record(spark, batch_id, table)
     return write
 
 

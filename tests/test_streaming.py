@@ -85,3 +85,19 @@ def test_replayed_batch_is_not_emitted_twice(spark, scratch):
     write(spark.createDataFrame(second, LOG), 1)
     got = log_stream.emitted_rows(spark, out, spark.createDataFrame([], LOG).schema)
     assert rows_of(got) == rows_of(quality.dedup_log(spark.createDataFrame(first + second, LOG)))
+
+
+def test_compacted_keys_give_the_same_rows(spark, scratch):
+    out = os.path.join(scratch, "out")
+    write = log_stream._emit_once(out, "log_id", lambda b: quality.dedup_log(b), ranged=True, compact_every=2)
+    parts = batches()
+    for i, rows in enumerate(parts + [parts[0], parts[1]]):
+        write(spark.createDataFrame(rows, LOG), i)
+    assert os.path.isdir(os.path.join(out, "_keys"))
+    got = log_stream.emitted_rows(spark, out, spark.createDataFrame([], LOG).schema)
+    everything = [r for b in parts for r in b]
+    assert rows_of(got) == rows_of(quality.dedup_log(spark.createDataFrame(everything, LOG)))
+    # A fresh writer (a restarted stream) reads the compaction and skips finished batches.
+    again = log_stream._emit_once(out, "log_id", lambda b: quality.dedup_log(b), ranged=True, compact_every=2)
+    again(spark.createDataFrame(parts[2], LOG), 5)
+    assert rows_of(log_stream.emitted_rows(spark, out, spark.createDataFrame([], LOG).schema)) == rows_of(got)
