@@ -23,3 +23,15 @@ def test_valid_run_writes_report(spark, scratch, capsys):
     text = "".join(open(os.path.join(out, f), encoding="utf-8").read() for f in sorted(os.listdir(out))
                    if f.startswith("part-"))
     assert text.splitlines()[0].startswith("player_uid,")
+
+
+def test_run_from_catalog_database(spark, scratch, capsys):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS cli_db LOCATION '{scratch}/cli_db.db'")
+    spark.sql("DROP TABLE IF EXISTS cli_db.game_log")
+    spark.catalog.createTable("cli_db.game_log", path=os.path.join(data_dir("sf0.001"), "game_log.parquet"),
+                              source="parquet")
+    out = os.path.join(scratch, "reports")
+    assert main(["startDate=20171118", f"outputPath={out}", "outputName=r.csv", "dbName=cli_db",
+                 "tz=Asia/Shanghai"]) == 0
+    printed = capsys.readouterr().out
+    assert "first-day events: " in printed and os.path.exists(os.path.join(out, "r.csv", "_SUCCESS"))
