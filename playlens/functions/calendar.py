@@ -1,7 +1,8 @@
 """Start dates, local midnights and local calendar dates.
 
 A start date is written ``yyyyMMdd`` and must be a real Gregorian date: eight ASCII digits,
-no rollover (``20171332`` and ``20170229`` are rejected), no trimming.  Window bounds are
+a year from 0001 to 9999, no rollover (``20171332`` and ``20170229`` are rejected), no
+trimming.  Window bounds are
 local midnights in a named time zone, so a window spanning a daylight-saving change is 71
 or 73 hours long.
 
@@ -60,7 +61,8 @@ def window_bounds(start_date: str | date, tz: str = "UTC", days: int = 3) -> tup
 def is_valid_start_date(text: Column) -> Column:
     """True when ``text`` is eight ASCII digits forming a real date, false otherwise."""
     parsed = F.try_to_date(text, DATE_PATTERN)
-    ok = text.rlike("^[0-9]{8}$") & parsed.isNotNull() & (F.date_format(parsed, DATE_PATTERN) == text)
+    ok = (text.rlike("^[0-9]{8}$") & ~text.startswith("0000") & parsed.isNotNull()
+          & (F.date_format(parsed, DATE_PATTERN) == text))
     return F.coalesce(ok, F.lit(False))
 
 

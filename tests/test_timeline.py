@@ -128,3 +128,18 @@ def test_timestamp_event_times_match_epoch_ms(spark, scratch, session_zone):
         assert "PushedFilters: [IsNotNull(ts), GreaterThanOrEqual(ts," in text
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def test_column_and_python_date_rules_agree(spark):
+    from playlens.functions.calendar import StartDateError, is_valid_start_date, parse_start_date
+    texts = ["00000101", "00010101", "09991231", "99991231", "19000229", "20000229", "20171131", "2017111８"]
+    got = {r.s: r.ok for r in spark.createDataFrame([(t,) for t in texts], "s string")
+           .select("s", is_valid_start_date(F.col("s")).alias("ok")).collect()}
+
+    def python_ok(t):
+        try:
+            parse_start_date(t)
+            return True
+        except StartDateError:
+            return False
+    assert got == {t: python_ok(t) for t in texts}
