@@ -13,6 +13,6 @@ o AS (
   FROM a)
 SELECT run_id, start_date, output_path, output_name, db_name,
        coalesce(len(args) > 0 AND list_bool_and(list_transform(p, lambda e: e.ok))
-                AND regexp_full_match(start_date, '[0-9]{8}')
+                AND regexp_full_match(start_date, '[0-9]{8}') AND NOT starts_with(start_date, '0000')
                 AND strftime(try_strptime(start_date, '%Y%m%d'), '%Y%m%d') = start_date, false) AS valid
 FROM o

@@ -7,7 +7,7 @@ WITH a AS (
   FROM launch_args),
 d AS (
   SELECT run_id, start_date,
-         coalesce(regexp_full_match(start_date, '[0-9]{8}')
+         coalesce(regexp_full_match(start_date, '[0-9]{8}') AND NOT starts_with(start_date, '0000')
                   AND strftime(try_strptime(start_date, '%Y%m%d'), '%Y%m%d') = start_date, false) AS ok
   FROM a WHERE start_date IS NOT NULL),
 b AS (SELECT *, CASE WHEN ok THEN CAST(strptime(start_date, '%Y%m%d') AS DATE) END AS day FROM d)
