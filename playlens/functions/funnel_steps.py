@@ -37,6 +37,20 @@ def lookup(pairs: dict, code: Column) -> Column:
     return F.try_element_at(code_map(pairs), code)
 
 
+def code_roles(step_of: dict, back_to: dict, up_to: dict, code: Column) -> Column:
+    """One lookup of ``code``: a struct of its ``step``, ``back_to`` and ``up_to``, or NULL when
+    the code plays no part in the funnel."""
+    items = []
+    for c in sorted(set(step_of) | set(back_to)):
+        role = F.struct(F.lit(step_of.get(c)).cast("int").alias("step"),
+                        F.lit(back_to.get(c)).cast("int").alias("back_to"),
+                        F.lit(up_to.get(c)).cast("int").alias("up_to"))
+        items += [F.lit(int(c)).cast("bigint"), role]
+    if not items:
+        return F.lit(None).cast("struct<step:int,back_to:int,up_to:int>")
+    return F.try_element_at(F.create_map(*items), code)
+
+
 def advance(state: Column, step: Column, back_to: Column, up_to: Column,
             n_steps: int, max_games: int) -> Column:
     """One transition of the state machine for an event's step and cancel attributes."""

@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlens.functions.calendar import epoch_ms
-from playlens.functions.funnel_steps import (advance, array_text, fold_events, game_depth, lookup,
-                                             reach_vector)
+from playlens.functions.funnel_steps import (advance, array_text, code_roles, fold_events, game_depth,
+                                             lookup, reach_vector)
 
 # Reach vector layout: 10 slots per game, room for 5 games (50 flags).
 SLOTS_PER_GAME = 10
@@ -138,21 +138,18 @@ def step_lookup(rows: DataFrame, spec: FunnelSpec, id_col: str = "log_id",
                 code_col: str = "logtype") -> DataFrame:
     """Each row's step, or for a cancel code the depths it rolls back; NULL when unrelated."""
     code = F.col(code_col)
+    role = code_roles(spec.step_of(), spec.back_to_of(), spec.up_to_of(), code)
     return rows.select(F.col(id_col).alias("event_id"), code.alias("event_code"),
-                       lookup(spec.step_of(), code).alias("step"),
-                       lookup(spec.back_to_of(), code).alias("back_to"),
-                       lookup(spec.up_to_of(), code).alias("up_to"))
+                       role["step"].alias("step"), role["back_to"].alias("back_to"),
+                       role["up_to"].alias("up_to"))
 
 
 def _funnel_event(spec: FunnelSpec, time_col: str, id_col: str, code_col: str):
-    """The sortable event struct, or NULL for codes the funnel ignores."""
-    code = F.col(code_col)
-    step = lookup(spec.step_of(), code)
-    back_to = lookup(spec.back_to_of(), code)
-    event = F.struct(F.col(time_col).alias("t"), F.col(id_col).alias("id"), code.alias("code"),
-                     step.alias("step"), back_to.alias("back_to"),
-                     lookup(spec.up_to_of(), code).alias("up_to"))
-    return F.when(step.isNotNull() | back_to.isNotNull(), event)
+    """The sortable event struct, or NULL for codes the funnel ignores (one map lookup)."""
+    role = code_roles(spec.step_of(), spec.back_to_of(), spec.up_to_of(), F.col(code_col))
+    event = F.struct(F.col(time_col).alias("t"), F.col(id_col).alias("id"), F.col(code_col).alias("code"),
+                     role["step"].alias("step"), role["back_to"].alias("back_to"), role["up_to"].alias("up_to"))
+    return F.when(role.isNotNull(), event)
 
 
 def _gather(spec: FunnelSpec):
