@@ -325,8 +325,8 @@ def depths_by_spec(rows: DataFrame, specs: dict, chunk_ms: int | None = DEFAULT_
                    code_col: str = "logtype") -> DataFrame:
     """Final single-game depth of every player under each funnel of ``specs``, in one pass.
 
-    The events of all funnels are gathered once per (player, chunk); each funnel's fold reads
-    its own steps from literal maps, and the per-funnel states are composed side by side.
+    The events of all funnels are gathered once per (player, chunk); each event's role under
+    each funnel is looked up once, and the per-funnel states are composed side by side.
     """
     if not specs:
         raise FunnelSpecError("no usable funnel")
@@ -338,27 +338,34 @@ def depths_by_spec(rows: DataFrame, specs: dict, chunk_ms: int | None = DEFAULT_
                                               code.alias("code")))
     gather = F.collect_set if min(s.n_steps for s in singles) >= 2 else F.collect_list
 
-    def fold(events, start, spec):
+    def roles(spec):
+        """Each event's role under ``spec``, looked up once per event."""
         step_of, back_to, up_to = spec.step_of(), spec.back_to_of(), spec.up_to_of()
-        return F.aggregate(events, start, lambda st, e: advance(
-            st, lookup(step_of, e["code"]), lookup(back_to, e["code"]), lookup(up_to, e["code"]),
-            spec.n_steps, 1))
+        return lambda e: code_roles(step_of, back_to, up_to, e["code"])
+
+    def fold(role_list, start, spec):
+        return F.aggregate(role_list, start, lambda st, r: advance(
+            st, r["step"], r["back_to"], r["up_to"], spec.n_steps, 1))
+
+    def with_roles(df):
+        return df.select("*", *[F.transform("events", roles(s)).alias(f"r{i}") for i, s in enumerate(singles)])
 
     if chunk_ms is None:
-        grouped = rows.groupBy(player_col).agg(F.sort_array(gather(event)).alias("events"))
-        states = [fold(F.col("events"), F.lit(0), s).alias(f"s{i}") for i, s in enumerate(singles)]
+        grouped = with_roles(rows.groupBy(player_col).agg(F.sort_array(gather(event)).alias("events")))
+        states = [fold(F.col(f"r{i}"), F.lit(0), s).alias(f"s{i}") for i, s in enumerate(singles)]
         folded = grouped.select(player_col, *states)
     else:
         chunk = F.floor(epoch_ms(rows, time_col) / F.lit(int(chunk_ms))).cast("bigint")
-        per_chunk = rows.groupBy(player_col, chunk.alias("_chunk")).agg(
-            F.sort_array(gather(event)).alias("events"))
-        def from_each_state(spec):
-            return lambda st: fold(F.col("events"), st, spec)
+        per_chunk = with_roles(rows.groupBy(player_col, chunk.alias("_chunk")).agg(
+            F.sort_array(gather(event)).alias("events")))
+
+        def from_each_state(i, spec):
+            return lambda st: fold(F.col(f"r{i}"), st, spec)
 
         def through(i):
             return lambda st, c: F.element_at(c[f"t{i}"], st + 1)
 
-        vectors = [F.transform(F.sequence(F.lit(0), F.lit(s.n_states - 1)), from_each_state(s)).alias(f"t{i}")
+        vectors = [F.transform(F.sequence(F.lit(0), F.lit(s.n_states - 1)), from_each_state(i, s)).alias(f"t{i}")
                    for i, s in enumerate(singles)]
         entry = F.when(F.size("events") > 0, F.struct(F.col("_chunk").alias("c"), *vectors))
         composed = (per_chunk.select(player_col, entry.alias("v")).groupBy(player_col)
