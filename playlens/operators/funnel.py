@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from playlens.functions.calendar import epoch_ms
 from playlens.functions.funnel_steps import (advance, array_text, code_roles, fold_events, game_depth,
-                                             lookup, reach_vector)
+                                             reach_vector)
 
 # Reach vector layout: 10 slots per game, room for 5 games (50 flags).
 SLOTS_PER_GAME = 10
