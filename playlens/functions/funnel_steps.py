@@ -22,21 +22,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def code_map(pairs: dict) -> Column:
-    """A literal map from event code to an integer, or an empty map."""
-    if not pairs:
-        return F.create_map().cast("map<bigint,int>")
-    items = []
-    for code, value in sorted(pairs.items()):
-        items += [F.lit(int(code)).cast("bigint"), F.lit(int(value))]
-    return F.create_map(*items)
-
-
-def lookup(pairs: dict, code: Column) -> Column:
-    """The integer for ``code`` in ``pairs``; NULL for unknown or NULL codes."""
-    return F.try_element_at(code_map(pairs), code)
-
-
 def code_roles(step_of: dict, back_to: dict, up_to: dict, code: Column) -> Column:
     """One lookup of ``code``: a struct of its ``step``, ``back_to`` and ``up_to``, or NULL when
     the code plays no part in the funnel."""
