@@ -7,11 +7,10 @@ folder of its own, so a cluster job never writes to machine-local disk.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed around: adaptive execution re-plans joins and coalesces
 # small shuffle partitions at run time, and splits skewed join partitions.
@@ -67,9 +66,15 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_work_path(spark: SparkSession, label: str) -> str:
-    """A path under the shared folder that no other run uses."""
-    base = shared_dir(spark)
-    path = os.path.join(base, f"{label}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    """A path under the shared folder that no other run uses; its writer creates it."""
+    return f"{shared_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as a table under the shared folder and read back.
+
+    Later steps start from the files, so a lost executor costs no recomputation.
+    """
+    path = new_work_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
