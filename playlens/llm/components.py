@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playlens.session import stored
@@ -28,8 +28,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = stored(links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
     merges = []
 
-    def ranked(node: str):
-        return F.struct(F.xxhash64(F.lit(len(merges)), node).alias("rank"), F.col(node).alias("id"))
+    def ranked(node: str) -> Column:
+        return F.struct(F.xxhash64(node).alias("rank"), F.col(node).alias("id"))
 
     while not edges.isEmpty():
         both = edges.union(edges.select("b", "a"))
