@@ -56,14 +56,15 @@ def split_quarantine(log: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_quarantine(log: DataFrame, out_path: str) -> tuple[str, str]:
-    """Write clean and quarantined rows as two Parquet tables in one pass over the log.
+    """Write clean rows (the log's columns) and quarantined rows (and their reason) as two tables.
 
-    Returns the paths of the clean table and of the quarantine table.
+    Both tables exist even if one has no rows.  Returns the paths of the clean table and of the
+    quarantine table.
     """
-    tagged = with_quarantine_reason(log).withColumn(
-        "table", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine")))
-    tagged.write.mode("errorifexists").partitionBy("table").parquet(out_path)
-    return os.path.join(out_path, "table=clean"), os.path.join(out_path, "table=quarantine")
+    paths = os.path.join(out_path, "clean"), os.path.join(out_path, "quarantine")
+    for rows, path in zip(split_quarantine(log), paths):
+        rows.write.mode("errorifexists").parquet(path)
+    return paths
 
 
 def read_quarantine_tables(spark, clean_path: str, quarantine_path: str, columns: list[str]):

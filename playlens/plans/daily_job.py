@@ -11,13 +11,16 @@ from __future__ import annotations
 
 import logging
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.operators import audience, funnel, report, timeline
 from playlens.plans.launch import launch_options
+from playlens.sources.database import MissingSourceError
 
 log = logging.getLogger(__name__)
 
@@ -78,27 +81,35 @@ def run_daily_job(log_df: DataFrame, options: JobOptions, spec: funnel.FunnelSpe
     return run
 
 
-def launch_runs(spark: SparkSession, requests: DataFrame, log_df: DataFrame, spec: funnel.FunnelSpec,
-                tz: str = "UTC", output_root: str | None = None, dry_run: bool = False) -> list[dict]:
-    """Start the daily job for every valid request and report why the others do not start.
+def launch_runs(spark: SparkSession, requests: DataFrame, read_log: Callable[[str | None], DataFrame],
+                spec: funnel.FunnelSpec, tz: str = "UTC", output_root: str | None = None, dry_run: bool = False,
+                encoding: str = "UTF-8") -> list[dict]:
+    """Start the daily job for every valid request and report how each request ended.
 
-    The request table is small by nature (one row per submitted run), so its decisions are
-    brought to the driver, which starts one Spark job per valid run.  With ``output_root``
-    each run writes below that folder instead of its own ``outputPath``.
+    ``read_log`` gives the event log of the database that a request names.  The request table is
+    small by nature (one row per submitted run), so its decisions are brought to the driver,
+    which starts one Spark job per valid run.  A run that fails is reported with its error and
+    the others still start.  With ``output_root`` each run writes below that folder instead of
+    its own ``outputPath``.
     """
-    decisions = launch_options(requests, with_reason=True).orderBy("run_id").collect()
     outcomes = []
-    for d in decisions:
-        if not d["valid"]:
-            log.warning("run %s not started: %s", d["run_id"], d["reason"])
-            outcomes.append({"run_id": d["run_id"], "started": False, "reason": d["reason"], "path": None})
-            continue
+    for d in launch_options(requests, with_reason=True).orderBy("run_id").collect():
         out = d["output_path"] if output_root is None else os.path.join(output_root, str(d["run_id"]))
-        if out is None:
-            outcomes.append({"run_id": d["run_id"], "started": False, "reason": "no outputPath", "path": None})
+        outcome = {"run_id": d["run_id"], "started": False, "reason": d["reason"], "path": None}
+        outcomes.append(outcome)
+        if d["valid"] and out is None:
+            outcome["reason"] = "no outputPath"
+        if outcome["reason"]:
+            log.warning("run %s not started: %s", d["run_id"], outcome["reason"])
             continue
+        outcome["started"] = True
         options = JobOptions(start_date=d["start_date"], output_path=out, output_name=d["output_name"],
-                             db_name=d["db_name"], tz=tz)
-        path = None if dry_run else run_daily_job(log_df, options, spec, run_label=str(d["run_id"])).path
-        outcomes.append({"run_id": d["run_id"], "started": True, "reason": None, "path": path})
+                             db_name=d["db_name"], tz=tz, encoding=encoding)
+        if dry_run:
+            continue
+        try:
+            outcome["path"] = run_daily_job(read_log(d["db_name"]), options, spec, run_label=str(d["run_id"])).path
+        except (PySparkException, MissingSourceError) as error:
+            log.exception("run %s failed", d["run_id"])
+            outcome["reason"] = f"failed: {str(error).splitlines()[0]}"
     return outcomes

@@ -212,7 +212,7 @@ def dedup_game_log(spark, data_dir) -> DataFrame:
 def game_log_quarantine(spark, data_dir, out_path: str | None = None) -> DataFrame:
     """Rows the analysis cannot use, with the reason; written with the clean rows as two tables.
 
-    Both tables are written in one pass below ``out_path`` (a new folder under the shared
+    Both tables are written below ``out_path`` (a new folder under the shared
     checkpoint folder by default) and the quarantine is read back from its table.
     """
     log = _log(spark, data_dir)

@@ -2,10 +2,10 @@
 
 Events arrive out of order, so Parquet statistics on ``time_ms`` prune little in a log
 written in arrival order.  ``write_log_by_date`` lays the log out in folders by the local
-date of ``time_ms`` (``event_date=YYYY-MM-DD``; rows without a time go to Spark's default
+date of ``time_ms`` (``playlens_log_date=YYYY-MM-DD``; rows without a time go to Spark's default
 partition) and sorts each file by time, so that:
 
-* a window filter adds a predicate on ``event_date`` and Spark skips every other folder;
+* a window filter adds a predicate on ``playlens_log_date`` and Spark skips every other folder;
 * inside a folder, row-group statistics on ``time_ms`` are tight, so the time range prunes
   row groups too.
 
@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from playlens.functions.calendar import DAY_MS, local_date
 
-DATE_COL = "event_date"
+#: Reserved for this layout, so that a log's own date columns are never taken for it.
+DATE_COL = "playlens_log_date"
 _EPOCH = date(1970, 1, 1)
 
 

@@ -113,9 +113,10 @@ def _write_each_batch(path: str):
     return write
 
 
-def _latest_result(spark: SparkSession, path: str) -> DataFrame:
+def _latest_result(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The result of the last batch; no rows if no data has arrived yet."""
     done = _completed_attempts(spark, path)
-    return spark.read.parquet(done[max(done)])
+    return spark.read.parquet(done[max(done)]) if done else spark.createDataFrame([], schema)
 
 
 def _day_rows(stream: DataFrame, window: timeline.Window) -> DataFrame:
@@ -145,7 +146,7 @@ def start_daily_counts(stream: DataFrame, window: timeline.Window, out_path: str
 
 def daily_counts_result(spark: SparkSession, out_path: str) -> DataFrame:
     """The latest events per day, and the number of distinct (day, player) pairs per day."""
-    events = _latest_result(spark, os.path.join(out_path, "events"))
+    events = _latest_result(spark, os.path.join(out_path, "events"), "day_id BIGINT, n_events BIGINT")
     pairs = emitted_rows(spark, os.path.join(out_path, "players"), "day_id BIGINT, null_player BOOLEAN, player_key BIGINT")
     players = pairs.groupBy("day_id").agg(F.count(F.lit(1)).alias("n_players"))
     return (events.join(players, "day_id", "full")

@@ -29,7 +29,7 @@ def test_transposed_report_written(spark, scratch):
 def test_launcher_runs_only_valid_requests(spark, scratch):
     folder = data_dir("sf0.001")
     spec = funnel.FunnelSpec.default()
-    outcomes = launch_runs(spark, read_table(spark, folder, "launch_args"), read_game_log(spark, folder), spec,
+    outcomes = launch_runs(spark, read_table(spark, folder, "launch_args"), lambda database: read_game_log(spark, folder), spec,
                            tz="Asia/Shanghai", output_root=scratch)
     started = {o["run_id"] for o in outcomes if o["started"]}
     assert 1000262 not in started and 1000356 not in started and 1000371 not in started

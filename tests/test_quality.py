@@ -37,7 +37,16 @@ def test_quarantine_reasons_in_order(spark, scratch):
     assert {r.log_id: r.reason for r in quarantined.collect()} == \
         {1: "null_time", 2: "null_player", 3: "null_code", 4: "after_arrival"}
     assert sorted(r.log_id for r in clean.collect()) == [5, 5, 6]
-    assert clean.columns == log.columns
+    assert clean.columns == log.columns == spark.read.parquet(clean_path).columns
+
+
+def test_quarantine_tables_exist_without_rows(spark, scratch):
+    good, bad = (5, 1, 5, 1, 1, None, 5, None, None), (None, 1, 1, 1, 1, None, 5, None, None)
+    for name, rows in (("clean", [good]), ("broken", [bad]), ("empty", [])):
+        log = spark.createDataFrame(rows, LOG)
+        paths = quality.write_quarantine(log, f"{scratch}/{name}")
+        clean, quarantined = quality.read_quarantine_tables(spark, *paths, log.columns)
+        assert (clean.count(), quarantined.count()) == (rows.count(good), rows.count(bad))
 
 
 def _brute_quantile(values, q):

@@ -55,7 +55,7 @@ def test_day_slice_reads_only_its_dates(spark, by_date):
     finally:
         spark.conf.set("spark.sql.maxMetadataStringLength", old)
     # Day 1 of 2017-11-18 (UTC+8) with a day of margin on each side: three of the folders.
-    assert "PartitionFilters: [isnotnull(event_date" in text
-    assert "event_date#" in text and ">= 2017-11-16" in text and "<= 2017-11-19" in text
-    assert "event_date" not in df.columns
-    assert len([d for d in os.listdir(os.path.join(by_date, "game_log.parquet")) if d.startswith("event_date=")]) > 10
+    assert "PartitionFilters: [isnotnull(playlens_log_date" in text
+    assert "playlens_log_date#" in text and ">= 2017-11-16" in text and "<= 2017-11-19" in text
+    assert "playlens_log_date" not in df.columns
+    assert len([d for d in os.listdir(os.path.join(by_date, "game_log.parquet")) if d.startswith("playlens_log_date=")]) > 10

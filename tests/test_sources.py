@@ -61,3 +61,11 @@ def test_columns_bound_from_other_names(spark):
     assert bound.columns == ["time_ms", "player_uid", "log_id", "logtype", "extra"]
     with pytest.raises(tables.SchemaError):
         tables.bind_log(df, {"nope": "time_ms"})
+
+
+def test_a_log_keeps_its_own_date_column(spark):
+    """An arrival date called event_date neither filters rows nor is dropped."""
+    window = timeline.Window.for_date("20171118", "Asia/Shanghai")
+    late = spark.createDataFrame([(window.start_ms + 5, 1, 1, 1, "2017-12-24")], "time_ms bigint, player_uid bigint, log_id bigint, logtype bigint, event_date string")
+    for rows in (timeline.windowed_log(late, window), timeline.day_slice(late, window, day=1)):
+        assert [r.event_date for r in rows.collect()] == ["2017-12-24"]
