@@ -12,17 +12,19 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from hashlib import sha256
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 #: Contractions, words, numbers and symbols with at most one leading space, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Distinct matches and token pairs remembered by a Python worker.
-MEMORY = 400_000
+MEMORY = 800_000
 #: Documents turned into one Arrow batch; bounds a worker's memory.
 BATCH = 256
 
@@ -106,14 +108,24 @@ class _Memo(dict):
         self.encoder = encoder
 
     def __missing__(self, match: str) -> bytes:
-        if len(self) >= MEMORY:
-            self.clear()
         ids = np.array(self.encoder.encode(match.encode()), dtype="<i4").tobytes()
-        if len(match) <= 64:
+        # Frequent matches come early, so those found once the memory is full are not kept.
+        if len(match) <= 64 and len(self) < MEMORY:
             self[match] = ids
         return ids
 
 
+#: The memory of this Python worker, which lasts from task to task, under its ranks' digest.
+_known: dict[str, _Memo] = {}
+
+
+def _memo(digest: str, ranks: Broadcast) -> _Memo:
+    if digest not in _known:
+        _known.clear()
+        _known[digest] = _Memo(BytePairEncoder(ranks.value))
+    return _known[digest]
+
+
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, BATCH):
@@ -128,10 +140,12 @@ def encode(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text_col: s
     and ties need no rule, and an empty table gives an empty result.  Only the two named columns
     are looked at.  The rank table (under a megabyte) is sent to the executors.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    table = read_ranks(ranks_path)
+    digest = sha256(repr(table).encode()).hexdigest()
+    ranks = docs.sparkSession.sparkContext.broadcast(table)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo, split = _Memo(BytePairEncoder(ranks.value)), regex.compile(pattern).findall
+        memo, split = _memo(digest, ranks), regex.compile(pattern).findall
         for rows in _slices(batches):
             ids = [b"".join(map(memo.__getitem__, split(text))) if text else b"" for text in rows.column(1).to_pylist()]
             ends = np.cumsum([0, *map(len, ids)]) // 4

@@ -11,10 +11,11 @@ not full.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -23,7 +24,7 @@ QUADRATIC_FROM = 6 * 2048
 #: Tokens packed together; bounds a worker's memory.
 WINDOW = 1 << 22
 #: Distinct words whose ids a Python worker remembers.
-MEMORY = 400_000
+MEMORY = 800_000
 _BATCH = 1024
 
 
@@ -39,14 +40,26 @@ class _WordIds(dict):
         self.tokenizer = tokenizer
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= MEMORY:
-            self.clear()
         ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if len(word) <= 64:
+        # Frequent words come early, so those found once the memory is full are not kept.
+        if len(word) <= 64 and len(self) < MEMORY:
             self[word] = ids
         return ids
 
 
+#: The memory of this Python worker, which lasts from task to task, under its model's digest.
+_known: dict[str, _WordIds] = {}
+
+
+def _word_ids(digest: str, model: Broadcast) -> _WordIds:
+    if digest not in _known:
+        tokenizer = Tokenizer.from_str(model.value)
+        tokenizer.encode_special_tokens = True
+        _known.clear()
+        _known[digest] = _WordIds(tokenizer)
+    return _known[digest]
+
+
 def cost(tokens: np.ndarray | int) -> np.ndarray | float:
     """Estimated cost of a document of so many tokens within its sequence."""
     return tokens * (1 + tokens / QUADRATIC_FROM)
@@ -106,14 +119,13 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, e
     gives an empty result.  Only the two named columns are looked at.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
-        model = docs.sparkSession.sparkContext.broadcast(file.read())
+        source = file.read()
+    digest, model = sha256(source.encode()).hexdigest(), docs.sparkSession.sparkContext.broadcast(source)
     end = np.array([end_id], dtype="<u4").tobytes()
     kind = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(model.value)
-        tokenizer.encode_special_tokens = True
-        words = _WordIds(tokenizer)
+        words = _word_ids(digest, model)
         sequence = TaskContext.get().partitionId() << 32
         window, tokens = [], 0
         for batch in batches:
