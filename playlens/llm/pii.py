@@ -172,11 +172,13 @@ class SpanClassifier:
             return []
         scores = self.trees.probability(np.array([features(text, span) for span in found]))
         chosen = []
-        taken = sorted((start, end) for _, start, end in base)
-        for score, span in sorted(zip(scores.tolist(), found), key=lambda x: (-x[0], x[1])):
-            if score >= self.thresholds[span[0]] and all(span[2] <= start or end <= span[1] for start, end in taken):
-                chosen.append(span)
-                taken.append(span[1:])
+        taken = bytearray(len(text))
+        for _, start, end in base:
+            taken[start:end] = b"\1" * (end - start)
+        for score, (kind, start, end) in sorted(zip(scores.tolist(), found), key=lambda x: (-x[0], x[1])):
+            if score >= self.thresholds[kind] and 1 not in taken[start:end]:
+                chosen.append((kind, start, end))
+                taken[start:end] = b"\1" * (end - start)
         return chosen
 
 
