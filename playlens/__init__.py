@@ -1,4 +1,4 @@
-"""playlens: event-log and funnel analytics for game telemetry on Apache Spark.
+"""playlens: event-log and path analytics for game telemetry on Apache Spark.
 
 Every operator is a ``DataFrame -> DataFrame`` transformation built from Spark's own
 functions, so Catalyst prunes columns, pushes the time range into the scan and plans the

@@ -1,10 +1,10 @@
-"""Run the daily funnel job from ``key=value`` arguments, for ``spark-submit`` or ``python -m``.
+"""Run the daily path job from ``key=value`` arguments, for ``spark-submit`` or ``python -m``.
 
     python -m playlens startDate=20171118 outputPath=/reports dataDir=/tables tz=Asia/Shanghai
 
 ``startDate`` and ``outputPath`` are required.  The log is read from ``dataDir`` (a folder of
 Parquet tables) or, without it, from the ``game_log`` table of the catalog database
-``dbName``.  ``outputName``, ``tz`` (default UTC), ``funnel`` (default ``default``, read
+``dbName``.  ``outputName``, ``tz`` (default UTC), ``path`` (default ``default``, read
 from the folder's ``funnel_specs`` when given) and ``encoding`` (default UTF-8) are
 optional.  A run whose arguments are malformed is refused with the reason, as the launcher
 does for requested runs.
@@ -15,14 +15,14 @@ from __future__ import annotations
 import sys
 from datetime import datetime
 
-from playlens.operators import funnel
+from playlens.operators import game_path
 from playlens.plans.daily_job import JobOptions, run_daily_job
 from playlens.plans.launch import launch_options
 from playlens.session import build_session
 from playlens.sources.database import read_catalog_log
 from playlens.sources.tables import read_game_log, read_table
 
-EXTRA_KEYS = ("dataDir", "tz", "funnel", "encoding")
+EXTRA_KEYS = ("dataDir", "tz", "path", "encoding")
 
 
 def main(argv: list[str]) -> int:
@@ -38,11 +38,11 @@ def main(argv: list[str]) -> int:
     extra = dict(a.split("=", 1) for a in argv if a.split("=", 1)[0] in EXTRA_KEYS)
     if "dataDir" in extra:
         log = read_game_log(spark, extra["dataDir"])
-        spec = funnel.load_funnel_spec(read_table(spark, extra["dataDir"], "funnel_specs"),
-                                       extra.get("funnel", "default"))
+        spec = game_path.load_path_spec(read_table(spark, extra["dataDir"], "funnel_specs"),
+                                       extra.get("path", "default"))
     else:
         log = read_catalog_log(spark, decision["db_name"] or "default")
-        spec = funnel.FunnelSpec.default()
+        spec = game_path.PathSpec.default()
     options = JobOptions(start_date=decision["start_date"], output_path=decision["output_path"],
                          output_name=decision["output_name"], db_name=decision["db_name"],
                          tz=extra.get("tz", "UTC"), encoding=extra.get("encoding", "UTF-8"))

@@ -1 +1 @@
-"""Column expressions shared by the operators: calendar arithmetic and funnel steps."""
+"""Column expressions shared by the operators: calendar arithmetic and path steps."""

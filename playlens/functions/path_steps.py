@@ -1,7 +1,7 @@
-"""Column expressions for the funnel state machine.
+"""Column expressions for the path state machine.
 
-A funnel has ``n`` ordered steps, each reached by one or more event codes, and optional
-cancel codes that roll an unfinished funnel back.  With several games allowed, finishing
+A path has ``n`` ordered steps, each reached by one or more event codes, and optional
+cancel codes that roll an unfinished path back.  With several games allowed, finishing
 the last step closes the game and the next one starts from depth 0.
 
 The whole state is one integer ``state = game * n + depth``: ``game`` counts finished games
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 def code_roles(step_of: dict, back_to: dict, up_to: dict, code: Column) -> Column:
     """One lookup of ``code``: a struct of its ``step``, ``back_to`` and ``up_to``, or NULL when
-    the code plays no part in the funnel."""
+    the code plays no part in the path."""
     items = []
     for c in sorted(set(step_of) | set(back_to)):
         role = F.struct(F.lit(step_of.get(c)).cast("int").alias("step"),

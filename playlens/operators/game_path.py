@@ -1,14 +1,14 @@
-"""Ordered funnels with alternative codes, cancel codes and repeated games.
+"""Ordered paths with alternative codes, cancel codes and repeated games.
 
 For each player the events are taken in time order (then row id, then code) and folded
-through the state machine of ``playlens.functions.funnel_steps``.  The result is the
+through the state machine of ``playlens.functions.path_steps``.  The result is the
 *final* depth, not the greatest one reached.  A player whose events are all unrelated to
-the funnel keeps a row at depth 0; NULL codes are ignored; a NULL player is a group of its
+the path keeps a row at depth 0; NULL codes are ignored; a NULL player is a group of its
 own.
 
 Two evaluation strategies give identical results:
 
-* ``chunk_ms=None``: one aggregate per player that sorts the player's funnel events and
+* ``chunk_ms=None``: one aggregate per player that sorts the player's path events and
   folds them.  One exchange, but a player's whole period is one array.
 * ``chunk_ms=N`` (default ten seconds): the events of each (player, time chunk) are folded
   from every possible start state, giving a transition vector of ``n * games + 1``
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlens.functions.calendar import epoch_ms
-from playlens.functions.funnel_steps import (advance, array_text, code_roles, fold_events, game_depth,
+from playlens.functions.path_steps import (advance, array_text, code_roles, fold_events, game_depth,
                                              reach_vector)
 
 # Reach vector layout: 10 slots per game, room for 5 games (50 flags).
@@ -34,16 +34,16 @@ GAME_SLOTS = 5
 # A player writing tens of thousands of events a second still has a chunk of modest size,
 # and a day has at most 8,640 chunks per player to compose.
 DEFAULT_CHUNK_MS = 10_000
-# Upper bound on the rows of one funnel definition brought to the driver.
+# Upper bound on the rows of one path definition brought to the driver.
 MAX_SPEC_ROWS = 1_000
 
 
-class FunnelSpecError(ValueError):
-    """A funnel definition that cannot be evaluated."""
+class PathSpecError(ValueError):
+    """A path definition that cannot be evaluated."""
 
 
 @dataclass(frozen=True)
-class FunnelSpec:
+class PathSpec:
     """Step codes in step order, and cancel codes with the depths they roll back.
 
     ``cancels`` maps a code to ``(back_to, up_to)``: at a depth ``d`` with
@@ -69,20 +69,20 @@ class FunnelSpec:
 
     def validate(self) -> None:
         if not self.steps or any(len(codes) == 0 for codes in self.steps):
-            raise FunnelSpecError("a funnel needs at least one step and a code for every step")
+            raise PathSpecError("a path needs at least one step and a code for every step")
         seen = [c for codes in self.steps for c in codes] + list(self.cancels)
         if len(seen) != len(set(seen)):
-            raise FunnelSpecError("an event code is used twice")
+            raise PathSpecError("an event code is used twice")
         for code, (back_to, up_to) in self.cancels.items():
             if not 0 <= back_to < up_to:
-                raise FunnelSpecError(f"cancel code {code} must roll back below the depth it undoes")
+                raise PathSpecError(f"cancel code {code} must roll back below the depth it undoes")
         if self.n_steps > self.slots_per_game:
-            raise FunnelSpecError("more steps than slots per game")
+            raise PathSpecError("more steps than slots per game")
         if not 1 <= self.max_games <= self.game_slots:
-            raise FunnelSpecError("max_games must be between 1 and the number of game slots")
+            raise PathSpecError("max_games must be between 1 and the number of game slots")
 
-    def with_games(self, max_games: int) -> "FunnelSpec":
-        return FunnelSpec(self.steps, dict(self.cancels), max_games, self.slots_per_game, self.game_slots)
+    def with_games(self, max_games: int) -> "PathSpec":
+        return PathSpec(self.steps, dict(self.cancels), max_games, self.slots_per_game, self.game_slots)
 
     def step_of(self) -> dict:
         return {code: s for s, codes in enumerate(self.steps) for code in codes}
@@ -94,13 +94,13 @@ class FunnelSpec:
         return {code: u for code, (_, u) in self.cancels.items()}
 
     @classmethod
-    def default(cls, max_games: int = 1) -> "FunnelSpec":
+    def default(cls, max_games: int = 1) -> "PathSpec":
         """Lobby 1, then queue 2 or 3, then landing 4 or 5, then 8, then 9; quit 6 rolls
         depths 2 to 4 back to 1."""
         return cls(steps=((1,), (2, 3), (4, 5), (8,), (9,)), cancels={6: (1, 4)}, max_games=max_games)
 
     @classmethod
-    def from_rows(cls, rows, max_games: int = 1) -> "FunnelSpec":
+    def from_rows(cls, rows, max_games: int = 1) -> "PathSpec":
         """Build from ``(logtype, step, cancel_to)`` rows; a row with ``cancel_to`` is a cancel
         code whose ``step`` is the highest depth it undoes."""
         step_codes: dict[int, list[int]] = {}
@@ -108,33 +108,33 @@ class FunnelSpec:
         codes = []
         for code, step, cancel_to in rows:
             if code is None or step is None:
-                raise FunnelSpecError("a funnel row needs a code and a step")
+                raise PathSpecError("a path row needs a code and a step")
             codes.append(int(code))
             if cancel_to is None:
                 step_codes.setdefault(int(step), []).append(int(code))
             else:
                 cancels[int(code)] = (int(cancel_to), int(step))
         if len(codes) != len(set(codes)):
-            raise FunnelSpecError("an event code is used twice")
+            raise PathSpecError("an event code is used twice")
         n = len(step_codes)
         if sorted(step_codes) != list(range(n)):
-            raise FunnelSpecError("steps must be numbered 0, 1, ... without gaps")
+            raise PathSpecError("steps must be numbered 0, 1, ... without gaps")
         return cls(steps=tuple(tuple(sorted(step_codes[s])) for s in range(n)), cancels=cancels,
                    max_games=max_games)
 
 
-def load_funnel_spec(specs: DataFrame, funnel_id: str, max_games: int = 1) -> FunnelSpec:
-    """Read one funnel's definition from a ``funnel_specs`` table and validate it."""
+def load_path_spec(specs: DataFrame, funnel_id: str, max_games: int = 1) -> PathSpec:
+    """Read one path's definition from a ``funnel_specs`` table and validate it."""
     rows = (specs.where(F.col("funnel_id") == F.lit(funnel_id))
             .select("logtype", "step", "cancel_to").limit(MAX_SPEC_ROWS + 1).collect())
     if not rows:
-        raise FunnelSpecError(f"no funnel named {funnel_id!r}")
+        raise PathSpecError(f"no path named {funnel_id!r}")
     if len(rows) > MAX_SPEC_ROWS:
-        raise FunnelSpecError(f"funnel {funnel_id!r} has more than {MAX_SPEC_ROWS} codes")
-    return FunnelSpec.from_rows([tuple(r) for r in rows], max_games=max_games)
+        raise PathSpecError(f"path {funnel_id!r} has more than {MAX_SPEC_ROWS} codes")
+    return PathSpec.from_rows([tuple(r) for r in rows], max_games=max_games)
 
 
-def step_lookup(rows: DataFrame, spec: FunnelSpec, id_col: str = "log_id",
+def step_lookup(rows: DataFrame, spec: PathSpec, id_col: str = "log_id",
                 code_col: str = "logtype") -> DataFrame:
     """Each row's step, or for a cancel code the depths it rolls back; NULL when unrelated."""
     code = F.col(code_col)
@@ -144,31 +144,31 @@ def step_lookup(rows: DataFrame, spec: FunnelSpec, id_col: str = "log_id",
                        role["up_to"].alias("up_to"))
 
 
-def _funnel_event(spec: FunnelSpec, time_col: str, id_col: str, code_col: str):
-    """The sortable event struct, or NULL for codes the funnel ignores (one map lookup)."""
+def _path_event(spec: PathSpec, time_col: str, id_col: str, code_col: str):
+    """The sortable event struct, or NULL for codes the path ignores (one map lookup)."""
     role = code_roles(spec.step_of(), spec.back_to_of(), spec.up_to_of(), F.col(code_col))
     event = F.struct(F.col(time_col).alias("t"), F.col(id_col).alias("id"), F.col(code_col).alias("code"),
                      role["step"].alias("step"), role["back_to"].alias("back_to"), role["up_to"].alias("up_to"))
     return F.when(role.isNotNull(), event)
 
 
-def _gather(spec: FunnelSpec):
+def _gather(spec: PathSpec):
     """How a group's events are gathered.
 
     With two or more steps an exact copy of an event (same time, id and code) never changes
     the state, because the copy meets the state the original left behind.  A set then drops
     copies on the map side, so a much-repeated event cannot swell one group.  A one-step
-    funnel counts a repeated event as another game, so it keeps every row.
+    path counts a repeated event as another game, so it keeps every row.
     """
     return F.collect_set if spec.n_steps >= 2 else F.collect_list
 
 
-def final_states(rows: DataFrame, spec: FunnelSpec, chunk_ms: int | None = DEFAULT_CHUNK_MS,
+def final_states(rows: DataFrame, spec: PathSpec, chunk_ms: int | None = DEFAULT_CHUNK_MS,
                  keys=("player_uid",), time_col: str = "time_ms", id_col: str = "log_id",
                  code_col: str = "logtype") -> DataFrame:
     """One row per key group of ``rows``: ``keys`` and the final ``state`` of the fold."""
     keys = list(keys)
-    event = _funnel_event(spec, time_col, id_col, code_col)
+    event = _path_event(spec, time_col, id_col, code_col)
     n, games = spec.n_steps, spec.max_games
     gather = _gather(spec)
     if chunk_ms is None:
@@ -178,7 +178,7 @@ def final_states(rows: DataFrame, spec: FunnelSpec, chunk_ms: int | None = DEFAU
     per_chunk = rows.groupBy(*keys, chunk.alias("_chunk")).agg(F.sort_array(gather(event)).alias("events"))
     starts = F.sequence(F.lit(0), F.lit(spec.n_states - 1))
     transition = F.transform(starts, lambda s: fold_events(F.col("events"), s, n, games))
-    # Chunks without funnel events are the identity; NULL drops them from the list while
+    # Chunks without path events are the identity; NULL drops them from the list while
     # the group itself (and so the player) remains.
     step_chunk = F.when(F.size("events") > 0, F.struct(F.col("_chunk").alias("c"), transition.alias("t")))
     vectors = per_chunk.select(*keys, step_chunk.alias("v"))
@@ -187,7 +187,7 @@ def final_states(rows: DataFrame, spec: FunnelSpec, chunk_ms: int | None = DEFAU
     return composed.select(*keys, state.alias("state"))
 
 
-def funnel_depths(rows: DataFrame, spec: FunnelSpec, chunk_ms: int | None = DEFAULT_CHUNK_MS,
+def path_depths(rows: DataFrame, spec: PathSpec, chunk_ms: int | None = DEFAULT_CHUNK_MS,
                   player_col: str = "player_uid", **cols) -> DataFrame:
     """Final depth of each player's single game (``max_games`` is taken as 1)."""
     single = spec if spec.max_games == 1 else spec.with_games(1)
@@ -195,7 +195,7 @@ def funnel_depths(rows: DataFrame, spec: FunnelSpec, chunk_ms: int | None = DEFA
     return states.select(player_col, F.col("state").cast("bigint").alias("depth"))
 
 
-def game_depths(rows: DataFrame, spec: FunnelSpec, chunk_ms: int | None = DEFAULT_CHUNK_MS,
+def game_depths(rows: DataFrame, spec: PathSpec, chunk_ms: int | None = DEFAULT_CHUNK_MS,
                 player_col: str = "player_uid", **cols) -> DataFrame:
     """One row per player and game (1-based): finished games at full depth, then the open
     game if it has started; a player who never entered has game 1 at depth 0."""
@@ -211,7 +211,7 @@ def game_depths(rows: DataFrame, spec: FunnelSpec, chunk_ms: int | None = DEFAUL
                         game_depth(F.col("state"), F.col("g"), n).cast("bigint").alias("depth"))
 
 
-def reach_vectors(rows: DataFrame, spec: FunnelSpec, chunk_ms: int | None = DEFAULT_CHUNK_MS,
+def reach_vectors(rows: DataFrame, spec: PathSpec, chunk_ms: int | None = DEFAULT_CHUNK_MS,
                   keys=("player_uid",), **cols) -> DataFrame:
     """Per key group, the 0/1 reach flags at slot ``game * slots_per_game + step``."""
     states = final_states(rows, spec, chunk_ms, keys=keys, **cols)
@@ -226,12 +226,12 @@ def merge_reach_vectors(vectors: DataFrame, key: str = "player_uid", size: int |
     return vectors.groupBy(key).agg(F.array(*sums).alias("reach"))
 
 
-def step_totals(depths: DataFrame, spec: FunnelSpec) -> DataFrame:
+def step_totals(depths: DataFrame, spec: PathSpec) -> DataFrame:
     """Players reaching each step: the number with a final depth above it."""
     return step_totals_by(depths, spec, [])
 
 
-def step_totals_by(depths: DataFrame, spec: FunnelSpec, by: list[str]) -> DataFrame:
+def step_totals_by(depths: DataFrame, spec: PathSpec, by: list[str]) -> DataFrame:
     """Players reaching each step within each group of ``by``; one aggregate, then unpivot."""
     counts = [F.coalesce(F.sum((F.col("depth") > s).cast("bigint")), F.lit(0)).alias(f"s{s}")
               for s in range(spec.n_steps)]
@@ -262,7 +262,7 @@ def conversion(totals: DataFrame) -> DataFrame:
         F.when(entry > 0, F.col("n_players") / entry).cast("double").alias("rate_from_entry"))
 
 
-def games_finished(states: DataFrame, spec: FunnelSpec) -> DataFrame:
+def games_finished(states: DataFrame, spec: PathSpec) -> DataFrame:
     """Players per number of finished games."""
     done = F.least(F.floor(F.col("state") / F.lit(spec.n_steps)), F.lit(spec.max_games)).cast("int")
     return states.groupBy(done.alias("games_finished")).agg(F.count(F.lit(1)).alias("n_players"))
@@ -273,16 +273,16 @@ def reach_text(df: DataFrame, col: str = "reach") -> DataFrame:
     return df.withColumn(col, array_text(F.col(col)))
 
 
-__all__ = ["FunnelSpec", "FunnelSpecError", "load_funnel_spec", "step_lookup", "final_states",
-           "funnel_depths", "game_depths", "reach_vectors", "merge_reach_vectors", "step_totals",
+__all__ = ["PathSpec", "PathSpecError", "load_path_spec", "step_lookup", "final_states",
+           "path_depths", "game_depths", "reach_vectors", "merge_reach_vectors", "step_totals",
            "reach_text", "advance", "spec_checks", "load_valid_specs", "depths_by_spec", "step_totals_by",
            "depth_distribution", "conversion", "games_finished"]
 
 
 def spec_checks(specs: DataFrame) -> DataFrame:
-    """One row per funnel of a ``funnel_specs`` table: its size, whether it is usable, and why not.
+    """One row per path of a ``funnel_specs`` table: its size, whether it is usable, and why not.
 
-    The checks are those of ``FunnelSpec``, in the same order: a code used twice, a cancel
+    The checks are those of ``PathSpec``, in the same order: a code used twice, a cancel
     that does not roll back below the depth it undoes, no step codes, steps not numbered
     0, 1, ... without gaps, more steps than slots per game.
     """
@@ -304,18 +304,18 @@ def spec_checks(specs: DataFrame) -> DataFrame:
 
 
 def load_valid_specs(specs: DataFrame, max_games: int = 1) -> dict:
-    """Every usable funnel of a ``funnel_specs`` table, by name; unusable ones are skipped."""
+    """Every usable path of a ``funnel_specs`` table, by name; unusable ones are skipped."""
     rows = specs.select("funnel_id", "logtype", "step", "cancel_to").limit(MAX_SPEC_ROWS + 1).collect()
     if len(rows) > MAX_SPEC_ROWS:
-        raise FunnelSpecError(f"more than {MAX_SPEC_ROWS} funnel rows")
+        raise PathSpecError(f"more than {MAX_SPEC_ROWS} path rows")
     grouped: dict[str, list] = {}
     for r in rows:
         grouped.setdefault(r["funnel_id"], []).append((r["logtype"], r["step"], r["cancel_to"]))
     found = {}
     for name, spec_rows in sorted(grouped.items()):
         try:
-            found[name] = FunnelSpec.from_rows(spec_rows, max_games=max_games)
-        except FunnelSpecError:
+            found[name] = PathSpec.from_rows(spec_rows, max_games=max_games)
+        except PathSpecError:
             continue
     return found
 
@@ -323,13 +323,13 @@ def load_valid_specs(specs: DataFrame, max_games: int = 1) -> dict:
 def depths_by_spec(rows: DataFrame, specs: dict, chunk_ms: int | None = DEFAULT_CHUNK_MS,
                    player_col: str = "player_uid", time_col: str = "time_ms", id_col: str = "log_id",
                    code_col: str = "logtype") -> DataFrame:
-    """Final single-game depth of every player under each funnel of ``specs``, in one pass.
+    """Final single-game depth of every player under each path of ``specs``, in one pass.
 
-    The events of all funnels are gathered once per (player, chunk); each event's role under
-    each funnel is looked up once, and the per-funnel states are composed side by side.
+    The events of all paths are gathered once per (player, chunk); each event's role under
+    each path is looked up once, and the per-path states are composed side by side.
     """
     if not specs:
-        raise FunnelSpecError("no usable funnel")
+        raise PathSpecError("no usable path")
     names = sorted(specs)
     singles = [specs[n] if specs[n].max_games == 1 else specs[n].with_games(1) for n in names]
     codes = sorted({c for s in singles for c in list(s.step_of()) + list(s.cancels)})

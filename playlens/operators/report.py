@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from playlens.functions.funnel_steps import array_text
+from playlens.functions.path_steps import array_text
 from playlens.operators.ordering import with_position
 from playlens.session import shared_dir
 

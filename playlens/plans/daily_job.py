@@ -1,7 +1,7 @@
-"""The daily funnel job as one call, and the launcher that decides which requested runs start.
+"""The daily path job as one call, and the launcher that decides which requested runs start.
 
 The job reads the event log, keeps the three-day window of the start date, numbers its
-days, takes the first day, runs each player through the funnel, lays the results out as
+days, takes the first day, runs each player through the path, lays the results out as
 reach vectors and writes them as a CSV report, transposed or row by row.  It also reports
 the two figures daily runs are watched by, the first day's row count and the window's
 distinct players, both from one aggregate over the window.
@@ -18,7 +18,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.operators import audience, funnel, report, timeline
+from playlens.operators import audience, game_path, report, timeline
 from playlens.plans.launch import launch_options
 from playlens.sources.database import MissingSourceError
 
@@ -43,11 +43,11 @@ class JobRun:
     active_players: int
 
 
-def funnel_result(log_df: DataFrame, window: timeline.Window, spec: funnel.FunnelSpec,
-                  chunk_ms: int | None = funnel.DEFAULT_CHUNK_MS) -> DataFrame:
+def path_result(log_df: DataFrame, window: timeline.Window, spec: game_path.PathSpec,
+                  chunk_ms: int | None = game_path.DEFAULT_CHUNK_MS) -> DataFrame:
     """Reach vector per player of the window's first day."""
     day_one = timeline.day_slice(log_df, window, day=1)
-    return funnel.reach_vectors(day_one, spec, chunk_ms)
+    return game_path.reach_vectors(day_one, spec, chunk_ms)
 
 
 def run_counts(log_df: DataFrame, window: timeline.Window) -> tuple[int, int]:
@@ -62,11 +62,11 @@ def default_output_name(window: timeline.Window, run_label: str) -> str:
     return f"{run_label}_job_result_from_{window.start_ms}.csv"
 
 
-def run_daily_job(log_df: DataFrame, options: JobOptions, spec: funnel.FunnelSpec,
+def run_daily_job(log_df: DataFrame, options: JobOptions, spec: game_path.PathSpec,
                   run_label: str = "run") -> JobRun:
-    """Compute the first-day funnel result, write it, and report the run's two counts."""
+    """Compute the first-day path result, write it, and report the run's two counts."""
     window = timeline.Window.for_date(options.start_date, options.tz)
-    result = funnel_result(log_df, window, spec)
+    result = path_result(log_df, window, spec)
     name = options.output_name or default_output_name(window, run_label)
     path = os.path.join(options.output_path, name)
     if options.transposed:
@@ -82,7 +82,7 @@ def run_daily_job(log_df: DataFrame, options: JobOptions, spec: funnel.FunnelSpe
 
 
 def launch_runs(spark: SparkSession, requests: DataFrame, read_log: Callable[[str | None], DataFrame],
-                spec: funnel.FunnelSpec, tz: str = "UTC", output_root: str | None = None, dry_run: bool = False,
+                spec: game_path.PathSpec, tz: str = "UTC", output_root: str | None = None, dry_run: bool = False,
                 encoding: str = "UTF-8") -> list[dict]:
     """Start the daily job for every valid request and report how each request ended.
 

@@ -3,7 +3,7 @@
 Each function takes a session and the folder holding ``game_log.parquet`` and its companion
 tables, and returns a lazy DataFrame.  The daily window defaults to the three days from
 local midnight of 2017-11-18 in Asia/Shanghai, the game's time zone; every function also
-accepts its own start date, zone and funnel.
+accepts its own start date, zone and path.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.functions.calendar import local_midnight_ms, parse_start_date
-from playlens.operators import approx, audience, funnel, quality, report, sequences, timeline
+from playlens.operators import approx, audience, game_path, quality, report, sequences, timeline
 from playlens.operators.ordering import with_position
 from playlens.plans.launch import launch_options, start_date_windows
 from playlens.session import new_work_path
@@ -28,7 +28,7 @@ TZ = "Asia/Shanghai"
 # The log's span in local dates: the first day and the day after the last.
 LOG_FIRST_DATE = "20171116"
 LOG_END_DATE = "20171201"
-DEFAULT_FUNNEL = "default"
+DEFAULT_PATH = "default"
 MAX_GAMES = 5
 
 
@@ -262,149 +262,149 @@ def start_date_window(spark, data_dir, tz=TZ) -> DataFrame:
     return start_date_windows(read_table(spark, data_dir, "launch_args"), tz)
 
 
-# Funnel -----------------------------------------------------------------------------------
+# Path -----------------------------------------------------------------------------------
 
-def _spec(spark, data_dir, funnel_id=DEFAULT_FUNNEL, max_games=1) -> funnel.FunnelSpec:
-    return funnel.load_funnel_spec(read_table(spark, data_dir, "funnel_specs"), funnel_id, max_games)
+def _spec(spark, data_dir, funnel_id=DEFAULT_PATH, max_games=1) -> game_path.PathSpec:
+    return game_path.load_path_spec(read_table(spark, data_dir, "funnel_specs"), funnel_id, max_games)
 
 
-def step_lookup(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_FUNNEL) -> DataFrame:
-    """Each first-day row's funnel step, or the depths its cancel code rolls back."""
-    return funnel.step_lookup(_day_one(spark, data_dir, start_date, tz), _spec(spark, data_dir, funnel_id))
+def step_lookup(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_PATH) -> DataFrame:
+    """Each first-day row's path step, or the depths its cancel code rolls back."""
+    return game_path.step_lookup(_day_one(spark, data_dir, start_date, tz), _spec(spark, data_dir, funnel_id))
 
 
-def ordered_funnel(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_FUNNEL) -> DataFrame:
-    """Final funnel depth per first-day player with cancel codes ignored."""
+def ordered_path(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_PATH) -> DataFrame:
+    """Final path depth per first-day player with cancel codes ignored."""
     spec = _spec(spark, data_dir, funnel_id)
-    plain = funnel.FunnelSpec(spec.steps, {}, 1)
-    return funnel.funnel_depths(_day_one(spark, data_dir, start_date, tz), plain)
+    plain = game_path.PathSpec(spec.steps, {}, 1)
+    return game_path.path_depths(_day_one(spark, data_dir, start_date, tz), plain)
 
 
-def funnel_with_cancel(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_FUNNEL) -> DataFrame:
-    """Final funnel depth per first-day player, cancel codes rolling unfinished funnels back."""
-    return funnel.funnel_depths(_day_one(spark, data_dir, start_date, tz), _spec(spark, data_dir, funnel_id))
+def path_with_cancel(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_PATH) -> DataFrame:
+    """Final path depth per first-day player, cancel codes rolling unfinished paths back."""
+    return game_path.path_depths(_day_one(spark, data_dir, start_date, tz), _spec(spark, data_dir, funnel_id))
 
 
-def multi_game_funnel(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_FUNNEL,
+def multi_game_path(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_PATH,
                       max_games=MAX_GAMES) -> DataFrame:
     """Depth per first-day player and game, up to five games."""
     spec = _spec(spark, data_dir, funnel_id, max_games)
-    return funnel.game_depths(_day_one(spark, data_dir, start_date, tz), spec)
+    return game_path.game_depths(_day_one(spark, data_dir, start_date, tz), spec)
 
 
-def reach_vector(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_FUNNEL) -> DataFrame:
+def reach_vector(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_PATH) -> DataFrame:
     """Per first-day player, the 50 reach flags as text."""
-    vectors = funnel.reach_vectors(_day_one(spark, data_dir, start_date, tz), _spec(spark, data_dir, funnel_id))
-    return funnel.reach_text(vectors)
+    vectors = game_path.reach_vectors(_day_one(spark, data_dir, start_date, tz), _spec(spark, data_dir, funnel_id))
+    return game_path.reach_text(vectors)
 
 
-def reach_vector_merge(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_FUNNEL) -> DataFrame:
+def reach_vector_merge(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_PATH) -> DataFrame:
     """Per player, the slot-wise sum of its reach vectors of each window day."""
     spec = _spec(spark, data_dir, funnel_id)
     rows = _windowed(spark, data_dir, start_date, tz).where(F.col("day_id") <= 3)
-    daily = funnel.reach_vectors(rows, spec, keys=("player_uid", "day_id"))
-    return funnel.reach_text(funnel.merge_reach_vectors(daily))
+    daily = game_path.reach_vectors(rows, spec, keys=("player_uid", "day_id"))
+    return game_path.reach_text(game_path.merge_reach_vectors(daily))
 
 
-def funnel_step_totals(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_FUNNEL) -> DataFrame:
-    """Number of first-day players reaching each funnel step."""
+def path_step_totals(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_PATH) -> DataFrame:
+    """Number of first-day players reaching each path step."""
     spec = _spec(spark, data_dir, funnel_id)
-    return funnel.step_totals(funnel.funnel_depths(_day_one(spark, data_dir, start_date, tz), spec), spec)
+    return game_path.step_totals(game_path.path_depths(_day_one(spark, data_dir, start_date, tz), spec), spec)
 
 
-def daily_funnel_step_totals(spark, data_dir, start_date=START_DATE, tz=TZ,
-                             funnel_id=DEFAULT_FUNNEL) -> DataFrame:
-    """Players reaching each funnel step on each of the window's three days, each day's
+def daily_path_step_totals(spark, data_dir, start_date=START_DATE, tz=TZ,
+                             funnel_id=DEFAULT_PATH) -> DataFrame:
+    """Players reaching each path step on each of the window's three days, each day's
     events folded on their own."""
     spec = _spec(spark, data_dir, funnel_id)
     rows = _windowed(spark, data_dir, start_date, tz).where(F.col("day_id") <= 3)
-    states = funnel.final_states(rows, spec, keys=("player_uid", "day_id"))
-    return funnel.step_totals_by(states.select("day_id", F.col("state").alias("depth")), spec, ["day_id"])
+    states = game_path.final_states(rows, spec, keys=("player_uid", "day_id"))
+    return game_path.step_totals_by(states.select("day_id", F.col("state").alias("depth")), spec, ["day_id"])
 
 
-def new_user_funnel(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_FUNNEL) -> DataFrame:
-    """First-day funnel step totals for the start date's new users and for everyone else."""
+def new_user_path(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_PATH) -> DataFrame:
+    """First-day path step totals for the start date's new users and for everyone else."""
     rows = _day_one(spark, data_dir, start_date, tz)
-    depths = funnel.funnel_depths(rows, _spec(spark, data_dir, funnel_id))
+    depths = game_path.path_depths(rows, _spec(spark, data_dir, funnel_id))
     new = audience.new_users(rows).withColumn("_new", F.lit(True))
     cohort = F.when(F.col("_new"), F.lit("new")).otherwise(F.lit("existing"))
     joined = depths.join(new, depths["player_uid"].eqNullSafe(new["player_uid"]), "left") \
         .select(cohort.alias("cohort"), depths["depth"])
-    return funnel.step_totals_by(joined, _spec(spark, data_dir, funnel_id), ["cohort"])
+    return game_path.step_totals_by(joined, _spec(spark, data_dir, funnel_id), ["cohort"])
 
 
-def funnel_by_channel(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_FUNNEL) -> DataFrame:
-    """First-day funnel step totals per normalised install channel of the player registry.
+def path_by_channel(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_PATH) -> DataFrame:
+    """First-day path step totals per normalised install channel of the player registry.
 
     Players missing from the registry (and the NULL player) form the group 'unregistered'.
     The depths are already partitioned by player, so the join shuffles only the registry.
     """
     spec = _spec(spark, data_dir, funnel_id)
-    depths = funnel.funnel_depths(_day_one(spark, data_dir, start_date, tz), spec)
+    depths = game_path.path_depths(_day_one(spark, data_dir, start_date, tz), spec)
     registry = read_table(spark, data_dir, "players").select(
         "player_uid", audience.normalised_channel(F.col("channel")).alias("channel"))
     joined = depths.join(registry, "player_uid", "left").select(
         F.coalesce(F.col("channel"), F.lit("unregistered")).alias("channel"), "depth")
-    return funnel.step_totals_by(joined, spec, ["channel"])
+    return game_path.step_totals_by(joined, spec, ["channel"])
 
 
-def funnel_depth_distribution(spark, data_dir, start_date=START_DATE, tz=TZ,
-                              funnel_id=DEFAULT_FUNNEL) -> DataFrame:
-    """Number of first-day players at each final funnel depth."""
+def path_depth_distribution(spark, data_dir, start_date=START_DATE, tz=TZ,
+                              funnel_id=DEFAULT_PATH) -> DataFrame:
+    """Number of first-day players at each final path depth."""
     spec = _spec(spark, data_dir, funnel_id)
-    return funnel.depth_distribution(funnel.funnel_depths(_day_one(spark, data_dir, start_date, tz), spec))
+    return game_path.depth_distribution(game_path.path_depths(_day_one(spark, data_dir, start_date, tz), spec))
 
 
-def funnel_conversion(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_FUNNEL) -> DataFrame:
+def path_conversion(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_PATH) -> DataFrame:
     """First-day step totals with the share kept from the previous step and from the entry."""
-    return funnel.conversion(funnel_step_totals(spark, data_dir, start_date, tz, funnel_id))
+    return game_path.conversion(path_step_totals(spark, data_dir, start_date, tz, funnel_id))
 
 
-def cancel_effect(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_FUNNEL) -> DataFrame:
+def cancel_effect(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_PATH) -> DataFrame:
     """How many first-day players end lower because of cancel codes (they never end higher).
 
     Both folds are hash-partitioned by player, so the join adds no exchange.
     """
     spec = _spec(spark, data_dir, funnel_id)
     rows = _day_one(spark, data_dir, start_date, tz)
-    with_cancel = funnel.funnel_depths(rows, spec)
-    plain = funnel.funnel_depths(rows, funnel.FunnelSpec(spec.steps, {}, 1)).withColumnRenamed("depth", "plain")
+    with_cancel = game_path.path_depths(rows, spec)
+    plain = game_path.path_depths(rows, game_path.PathSpec(spec.steps, {}, 1)).withColumnRenamed("depth", "plain")
     joined = with_cancel.join(plain, with_cancel["player_uid"].eqNullSafe(plain["player_uid"]))
     return joined.agg(F.count(F.lit(1)).alias("n_players"),
                       F.count(F.when(F.col("depth") != F.col("plain"), True)).alias("n_changed"))
 
 
-def games_finished_distribution(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_FUNNEL,
+def games_finished_distribution(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_PATH,
                                 max_games=MAX_GAMES) -> DataFrame:
     """Number of first-day players per count of finished games, up to five games."""
     spec = _spec(spark, data_dir, funnel_id, max_games)
-    return funnel.games_finished(funnel.final_states(_day_one(spark, data_dir, start_date, tz), spec), spec)
+    return game_path.games_finished(game_path.final_states(_day_one(spark, data_dir, start_date, tz), spec), spec)
 
 
-def funnel_spec_check(spark, data_dir) -> DataFrame:
-    """Each funnel definition of the spec table: its size, whether it is usable, and why not."""
-    return funnel.spec_checks(read_table(spark, data_dir, "funnel_specs"))
+def path_spec_check(spark, data_dir) -> DataFrame:
+    """Each path definition of the spec table: its size, whether it is usable, and why not."""
+    return game_path.spec_checks(read_table(spark, data_dir, "funnel_specs"))
 
 
-def funnel_by_spec(spark, data_dir, start_date=START_DATE, tz=TZ) -> DataFrame:
-    """Final first-day depth of every player under every usable funnel of the spec table."""
-    specs = funnel.load_valid_specs(read_table(spark, data_dir, "funnel_specs"))
-    return funnel.depths_by_spec(_day_one(spark, data_dir, start_date, tz), specs)
+def path_by_spec(spark, data_dir, start_date=START_DATE, tz=TZ) -> DataFrame:
+    """Final first-day depth of every player under every usable path of the spec table."""
+    specs = game_path.load_valid_specs(read_table(spark, data_dir, "funnel_specs"))
+    return game_path.depths_by_spec(_day_one(spark, data_dir, start_date, tz), specs)
 
 
 # Reports ----------------------------------------------------------------------------------
 
-def report_transpose(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_FUNNEL) -> DataFrame:
-    """The first-day funnel result laid out as report lines, players in id order."""
-    vectors = funnel.reach_vectors(_day_one(spark, data_dir, start_date, tz), _spec(spark, data_dir, funnel_id))
+def report_transpose(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_PATH) -> DataFrame:
+    """The first-day path result laid out as report lines, players in id order."""
+    vectors = game_path.reach_vectors(_day_one(spark, data_dir, start_date, tz), _spec(spark, data_dir, funnel_id))
     return report.transpose_report(vectors, [F.col("player_uid").asc_nulls_first()])
 
 
-def report_csv_sink(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_FUNNEL,
+def report_csv_sink(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_PATH,
                     encoding: str = "GB2312", out_path: str | None = None) -> DataFrame:
-    """Write the first-day funnel result as a CSV report in ``encoding`` and read it back."""
-    vectors = funnel.reach_vectors(_day_one(spark, data_dir, start_date, tz), _spec(spark, data_dir, funnel_id))
-    path = os.path.join(out_path or new_work_path(spark, "report"), "funnel.csv")
+    """Write the first-day path result as a CSV report in ``encoding`` and read it back."""
+    vectors = game_path.reach_vectors(_day_one(spark, data_dir, start_date, tz), _spec(spark, data_dir, funnel_id))
+    path = os.path.join(out_path or new_work_path(spark, "report"), "path.csv")
     report.write_csv_report(vectors, path, encoding)
     return report.read_csv_report(spark, path, "player_uid BIGINT, reach STRING", encoding)
 

@@ -1,4 +1,4 @@
--- First-day players of the default funnel, and how many end at another depth because of cancels.
+-- First-day players of the default path, and how many end at another depth because of cancels.
 WITH d1 AS (SELECT * FROM game_log WHERE time_ms >= 1510934400000 AND time_ms < 1511020800000), ev AS (
   SELECT g.player_uid, g.time_ms, g.log_id, g.logtype,
          CASE WHEN s.cancel_to IS NULL THEN s.step END AS st,

@@ -1,4 +1,4 @@
--- Players reaching each step of the default funnel on each of days 1 to 3, each day folded alone.
+-- Players reaching each step of the default path on each of days 1 to 3, each day folded alone.
 WITH w AS (SELECT *, (time_ms - 1510934400000) // 86400000 + 1 AS day_id FROM game_log
            WHERE time_ms BETWEEN 1510934400000 AND 1511193600000 AND (time_ms - 1510934400000) // 86400000 + 1 <= 3),
 ev AS (

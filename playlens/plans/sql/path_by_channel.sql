@@ -1,4 +1,4 @@
--- First-day step totals of the default funnel per normalised install channel.
+-- First-day step totals of the default path per normalised install channel.
 WITH d1 AS (SELECT * FROM game_log WHERE time_ms >= 1510934400000 AND time_ms < 1511020800000),
 ev AS (
   SELECT g.*, CASE WHEN s.cancel_to IS NULL THEN s.step END AS st,

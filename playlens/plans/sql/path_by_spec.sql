@@ -1,4 +1,4 @@
--- First-day depth of every player under every usable funnel, one game each.
+-- First-day depth of every player under every usable path, one game each.
 WITH per AS (
   SELECT funnel_id, count(*) AS n_codes, count(DISTINCT logtype) AS n_distinct,
          count(DISTINCT CASE WHEN cancel_to IS NULL THEN step END) AS n_steps,

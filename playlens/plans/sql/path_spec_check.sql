@@ -1,4 +1,4 @@
--- Each funnel definition: size, usability and the first reason it is unusable.
+-- Each path definition: size, usability and the first reason it is unusable.
 WITH per AS (
   SELECT funnel_id, count(*) AS n_codes, count(DISTINCT logtype) AS n_distinct,
          count(DISTINCT CASE WHEN cancel_to IS NULL THEN step END) AS n_steps,

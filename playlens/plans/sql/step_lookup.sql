@@ -1,4 +1,4 @@
--- Funnel step, or cancel roll-back depths, of each first-day row under the default funnel.
+-- Path step, or cancel roll-back depths, of each first-day row under the default path.
 WITH d1 AS (SELECT * FROM game_log WHERE time_ms >= 1510934400000 AND time_ms < 1511020800000), ev AS (
   SELECT g.player_uid, g.time_ms, g.log_id, g.logtype,
          CASE WHEN s.cancel_to IS NULL THEN s.step END AS st,

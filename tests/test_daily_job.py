@@ -1,8 +1,8 @@
-"""The whole daily job: window, first day, funnel, report."""
+"""The whole daily job: window, first day, path, report."""
 
 import os
 
-from playlens.operators import funnel
+from playlens.operators import game_path
 from playlens.plans.daily_job import JobOptions, launch_runs, run_daily_job
 from playlens.sources.tables import read_game_log, read_table
 from conftest import data_dir
@@ -10,7 +10,7 @@ from conftest import data_dir
 
 def test_transposed_report_written(spark, scratch):
     folder = data_dir("sf0.01")
-    spec = funnel.load_funnel_spec(read_table(spark, folder, "funnel_specs"), "default")
+    spec = game_path.load_path_spec(read_table(spark, folder, "funnel_specs"), "default")
     opts = JobOptions(start_date="20171118", output_path=scratch, output_name="r.csv", tz="Asia/Shanghai",
                       encoding="GB2312")
     run = run_daily_job(read_game_log(spark, folder), opts, spec)
@@ -28,7 +28,7 @@ def test_transposed_report_written(spark, scratch):
 
 def test_launcher_runs_only_valid_requests(spark, scratch):
     folder = data_dir("sf0.001")
-    spec = funnel.FunnelSpec.default()
+    spec = game_path.PathSpec.default()
     outcomes = launch_runs(spark, read_table(spark, folder, "launch_args"), lambda database: read_game_log(spark, folder), spec,
                            tz="Asia/Shanghai", output_root=scratch)
     started = {o["run_id"] for o in outcomes if o["started"]}

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from playlens.operators import audience, funnel, quality, report, sequences, timeline
+from playlens.operators import audience, game_path, quality, report, sequences, timeline
 from playlens.operators.ordering import with_position
 from playlens.operators.quantiles import exact_quantile
 
@@ -25,8 +25,8 @@ def test_empty_inputs(spark):
     retention = audience.new_user_retention(rows).collect()
     assert [(r.day_id, r.cohort_size, r.n_retained, r.retention) for r in retention] == \
         [(1, 0, 0, None), (2, 0, 0, None), (3, 0, 0, None)]
-    assert report.transpose_report(funnel.reach_vectors(rows, funnel.FunnelSpec.default()),
+    assert report.transpose_report(game_path.reach_vectors(rows, game_path.PathSpec.default()),
                                    [F.col("player_uid")]).count() == 0
-    spec = funnel.FunnelSpec.default(max_games=5)
-    assert funnel.game_depths(rows, spec).count() == 0
-    assert funnel.merge_reach_vectors(funnel.reach_vectors(rows, spec)).count() == 0
+    spec = game_path.PathSpec.default(max_games=5)
+    assert game_path.game_depths(rows, spec).count() == 0
+    assert game_path.merge_reach_vectors(game_path.reach_vectors(rows, spec)).count() == 0

@@ -4,7 +4,7 @@ import pytest
 
 from playlens.plans import launch
 from playlens.plans.daily_job import launch_runs
-from playlens.operators import funnel
+from playlens.operators import game_path
 from playlens.sources.database import MissingSourceError
 
 SCHEMA = "run_id bigint, args array<string>"
@@ -56,7 +56,7 @@ def test_start_date_windows(requests):
 
 def test_only_valid_runs_start(spark, requests):
     log = spark.createDataFrame([], "time_ms bigint, player_uid bigint, log_id bigint, logtype bigint")
-    outcomes = {o["run_id"]: o for o in launch_runs(spark, requests, lambda database: log, funnel.FunnelSpec.default(),
+    outcomes = {o["run_id"]: o for o in launch_runs(spark, requests, lambda database: log, game_path.PathSpec.default(),
                                                     tz="Asia/Shanghai", dry_run=True)}
     assert {k for k, o in outcomes.items() if o["started"]} == {1}
     assert outcomes[9]["reason"] == "no outputPath"
@@ -76,7 +76,7 @@ def test_runs_read_their_own_database_and_fail_alone(spark, scratch):
 
     runs = [(i, ["startDate=20171118", f"outputPath={scratch}", f"outputName={name}", f"dbName={database}"])
             for i, (name, database) in enumerate([("a.csv", "one"), ("a.csv", "two"), ("b.csv", "none"), ("c.csv", "two")])]
-    outcomes = launch_runs(spark, spark.createDataFrame(runs, SCHEMA), read_log, funnel.FunnelSpec.default(), tz="Asia/Shanghai")
+    outcomes = launch_runs(spark, spark.createDataFrame(runs, SCHEMA), read_log, game_path.PathSpec.default(), tz="Asia/Shanghai")
     assert [bool(o["path"]) for o in outcomes] == [True, False, False, True]
     assert [o["reason"] is None for o in outcomes] == [True, False, False, True]
     assert "3" in spark.read.text(outcomes[3]["path"]).first()[0] and all(o["started"] for o in outcomes)

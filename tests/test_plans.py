@@ -30,13 +30,13 @@ def test_projection_prunes_columns(spark):
     assert "ReadSchema: struct<time_ms:bigint,player_uid:bigint,logtype:bigint>" in text
 
 
-def test_funnel_shuffles_on_player_only(spark):
-    from playlens.operators import funnel, timeline
+def test_path_shuffles_on_player_only(spark):
+    from playlens.operators import game_path, timeline
     from playlens.sources.tables import read_game_log
     rows = timeline.day_slice(read_game_log(spark, data_dir("sf0.01")), timeline.Window.for_date("20171118", "Asia/Shanghai"))
-    plain = plan(funnel.funnel_depths(rows, funnel.FunnelSpec.default(), chunk_ms=None))
+    plain = plan(game_path.path_depths(rows, game_path.PathSpec.default(), chunk_ms=None))
     assert plain.count("Exchange hashpartitioning") == 1
-    chunked = plan(funnel.funnel_depths(rows, funnel.FunnelSpec.default()))
+    chunked = plan(game_path.path_depths(rows, game_path.PathSpec.default()))
     assert chunked.count("Exchange hashpartitioning") == 2
     for text in (plain, chunked):
         assert "Python" not in text and "ReadSchema: struct<time_ms:bigint,player_uid:bigint,log_id:bigint,logtype:bigint>" in text

@@ -92,11 +92,11 @@ def test_calendar_days_differ_from_buckets_across_clock_change(spark):
 
 @pytest.mark.parametrize("session_zone", ["UTC", "America/Los_Angeles"])
 def test_timestamp_event_times_match_epoch_ms(spark, scratch, session_zone):
-    from playlens.operators import funnel
+    from playlens.operators import path
     old = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", session_zone)
     try:
-        # Made-up events around the window's edges and its days, with funnel codes.
+        # Made-up events around the window's edges and its days, with path codes.
         offsets = [-1, 0, 1, 3_600_000, 86_399_999, 86_400_000, 200_000_000, 259_200_000, 259_200_001]
         rows = [(SHANGHAI_START + o, i % 3, i, [1, 2, 4, 8, 9, 6, 1, 2, 3][i]) for i, o in enumerate(offsets)]
         base = spark.createDataFrame(rows, "time_ms bigint, player_uid bigint, log_id bigint, logtype bigint")
@@ -115,7 +115,7 @@ def test_timestamp_event_times_match_epoch_ms(spark, scratch, session_zone):
 
         def states(df, col):
             day = timeline.day_slice(df, window, 1, col)
-            return {r.player_uid: r.state for r in funnel.final_states(day, funnel.FunnelSpec.default(),
+            return {r.player_uid: r.state for r in game_path.final_states(day, game_path.PathSpec.default(),
                                                                         1000, time_col=col).collect()}
 
         for df in (as_ts, as_ntz):
