@@ -160,6 +160,23 @@ def orphan_log_players(log: DataFrame, players: DataFrame, player_col: str = PLA
     return per_player.join(registry, on=player_col, how="left_anti")
 
 
+def registration_audit(log: DataFrame, players: DataFrame, start_ms: int, end_ms: int) -> DataFrame:
+    """Players whose first new-account marker and registration disagree, with the issue.
+
+    A registration without a marker counts only in ``[start_ms, end_ms)``, the span of the log.
+    Both sides have one row per player when they are joined.
+    """
+    markers = first_markers(log).select("player_uid", F.col("first_ms").alias("first_marker_ms")).where("first_marker_ms IS NOT NULL")
+    registry = players.select("player_uid", "register_ms", F.lit(True).alias("registered"))
+    register, marker = F.col("register_ms"), F.col("first_marker_ms")
+    issue = (F.when(marker.isNull(), F.when((register >= start_ms) & (register < end_ms), "no_marker"))
+             .when(F.col("registered").isNull(), "not_in_registry")
+             .when(register.isNull(), "no_register_time")
+             .when(register != marker, "time_differs"))
+    return (registry.join(markers, "player_uid", "full")
+            .select("player_uid", issue.alias("issue"), "register_ms", "first_marker_ms").where("issue IS NOT NULL"))
+
+
 def normalised_channel(channel):
     """Install channel without surrounding white space, lower-cased; 'unknown' when empty."""
     cleaned = F.lower(F.regexp_replace(channel, r"^\s+|\s+$", ""))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.functions.calendar import local_midnight_ms, parse_start_date
-from playlens.operators import approx, audience, game_path, quality, report, sequences, timeline
+from playlens.operators import approx, audience, game_path, quality, report, sequences, sessions, timeline
 from playlens.operators.ordering import with_position
 from playlens.plans.launch import launch_options, start_date_windows
 from playlens.session import new_work_path
@@ -190,6 +190,16 @@ def players_by_channel(spark, data_dir, tz=TZ) -> DataFrame:
     return audience.players_by_channel(read_table(spark, data_dir, "players"), tz, start, end)
 
 
+def registration_audit(spark, data_dir, tz=TZ) -> DataFrame:
+    """Players whose new-account marker and registration disagree, with the first issue that applies."""
+    return audience.registration_audit(_log(spark, data_dir), read_table(spark, data_dir, "players"), *_log_span(tz))
+
+
+def player_sessions(spark, data_dir) -> DataFrame:
+    """Every player's sessions; a pause of more than 30 minutes starts a new one."""
+    return sessions.player_sessions(_log(spark, data_dir))
+
+
 # Sequences --------------------------------------------------------------------------------
 
 def player_sequences(spark, data_dir, start_date=START_DATE, tz=TZ) -> DataFrame:
