@@ -66,10 +66,10 @@ def word_hashes(texts: pa.Array, fold_case: bool) -> tuple[np.ndarray, np.ndarra
     return mix((sums[ends] - sums[begins]) * back[begins]), np.searchsorted(begins, offsets)
 
 
-def chunks(batch: pa.RecordBatch, text_at: int = 1) -> Iterator[pa.RecordBatch]:
-    """``batch`` in slices of about ``CHUNK`` bytes of text, or one row."""
+def chunks(batch: pa.RecordBatch, text_at: int = 1, size: int = CHUNK) -> Iterator[pa.RecordBatch]:
+    """``batch`` in slices of about ``size`` bytes of text, or one row."""
     sizes = np.nan_to_num(np.array(pa.compute.binary_length(batch.column(text_at)).to_numpy(zero_copy_only=False), dtype=float))
-    part = (np.cumsum(sizes) // CHUNK).astype(np.int64)
+    part = (np.cumsum(sizes) // size).astype(np.int64)
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
     for start, end in zip(cuts, cuts[1:]):
         if end > start:

@@ -10,13 +10,24 @@ from tokenizers import Tokenizer
 from playlens.llm import byte_bpe, packing
 
 
+def _merged(ranks, data):
+    """The merges applied one by one, lowest rank first."""
+    parts = [data[i:i + 1] for i in range(len(data))]
+    while len(parts) > 1:
+        rank, i = min((ranks.get(a + b, len(ranks)), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+        if rank == len(ranks):
+            break
+        parts[i:i + 2] = [parts[i] + parts[i + 1]]
+    return [ranks[part] for part in parts]
+
+
 def test_single_matches_encode_as_by_merging(tokenizers):
     ranks = byte_bpe.read_ranks(os.path.join(tokenizers, "byte_bpe_50k.tiktoken"))
     encoder, draw = byte_bpe.BytePairEncoder(ranks), random.Random(1)
-    for _ in range(2000):
-        letters = draw.choice(["ab", "theandig", "éèüß", "\U0001f600👍日本", "0123"])
+    for _ in range(6000):
+        letters = draw.choice(["ab", "a", "=-", "theandig", "theresionating ", "éèüß", "\U0001f600👍日本", "0123"])
         data = "".join(draw.choice(letters) for _ in range(draw.randint(1, 40))).encode()
-        assert encoder.encode(data) == encoder.merged(data) or data in ranks
+        assert encoder.encode(data) == _merged(ranks, data) or data in ranks
 
 
 def test_documents_round_trip(spark, odd_texts, no_texts, tokenizers):
