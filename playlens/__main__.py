@@ -5,7 +5,8 @@
 ``startDate`` and ``outputPath`` are required.  The log is read from ``dataDir`` (a folder of
 Parquet tables) or, without it, from the ``game_log`` table of the catalog database
 ``dbName``.  ``outputName``, ``tz`` (default UTC), ``path`` (default ``default``, read
-from the folder's ``funnel_specs`` when given) and ``encoding`` (default UTF-8) are
+from the folder's ``funnel_specs`` when given), ``layout`` (``transposed`` for one line per
+field instead of one row per player) and ``encoding`` (default UTF-8) are
 optional.  A run whose arguments are malformed is refused with the reason, as the launcher
 does for requested runs.
 """
@@ -22,7 +23,7 @@ from playlens.session import build_session
 from playlens.sources.database import read_catalog_log
 from playlens.sources.tables import read_game_log, read_table
 
-EXTRA_KEYS = ("dataDir", "tz", "path", "encoding")
+EXTRA_KEYS = ("dataDir", "tz", "path", "encoding", "layout")
 
 
 def main(argv: list[str]) -> int:
@@ -45,7 +46,8 @@ def main(argv: list[str]) -> int:
         spec = game_path.PathSpec.default()
     options = JobOptions(start_date=decision["start_date"], output_path=decision["output_path"],
                          output_name=decision["output_name"], db_name=decision["db_name"],
-                         tz=extra.get("tz", "UTC"), encoding=extra.get("encoding", "UTF-8"))
+                         tz=extra.get("tz", "UTC"), encoding=extra.get("encoding", "UTF-8"),
+                         transposed=extra.get("layout") == "transposed")
     run = run_daily_job(log, options, spec, run_label=datetime.now().strftime("%Y%m%d_%H%M%S"))
     print(f"{run.path}\nfirst-day events: {run.day_events}\nplayers in the window: {run.active_players}")
     return 0

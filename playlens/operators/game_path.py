@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from playlens.functions.calendar import epoch_ms
 from playlens.functions.path_steps import (advance, array_text, code_roles, fold_events, game_depth,
                                              reach_vector)
+from playlens.operators.quantiles import exact_quantile
 
 # Reach vector layout: 10 slots per game, room for 5 games (50 flags).
 SLOTS_PER_GAME = 10
@@ -276,7 +277,7 @@ def reach_text(df: DataFrame, col: str = "reach") -> DataFrame:
 __all__ = ["PathSpec", "PathSpecError", "load_path_spec", "step_lookup", "final_states",
            "path_depths", "game_depths", "reach_vectors", "merge_reach_vectors", "step_totals",
            "reach_text", "advance", "spec_checks", "load_valid_specs", "depths_by_spec", "step_totals_by",
-           "depth_distribution", "conversion", "games_finished"]
+           "depth_distribution", "conversion", "games_finished", "step_times", "step_waits"]
 
 
 def spec_checks(specs: DataFrame) -> DataFrame:
@@ -377,3 +378,47 @@ def depths_by_spec(rows: DataFrame, specs: dict, chunk_ms: int | None = DEFAULT_
     return (folded.select(player_col, pairs.alias("p"))
             .select(F.col("p.funnel_id").alias("funnel_id"), player_col,
                     F.col("p.depth").cast("bigint").alias("depth")))
+
+
+def step_times(rows: DataFrame, spec: PathSpec, chunk_ms: int = DEFAULT_CHUNK_MS, player_col: str = "player_uid",
+               time_col: str = "time_ms", id_col: str = "log_id", code_col: str = "logtype") -> DataFrame:
+    """Each player's final single-game ``depth`` and when each step was last reached (``times``).
+
+    Like the chunked fold of ``final_states``, with the times that a chunk sets for each state
+    it may start from.  Entries of ``times`` from ``depth`` on mean nothing.
+    """
+    rows = rows.withColumn(time_col, epoch_ms(rows, time_col))
+    unset = F.array_repeat(F.lit(None).cast("bigint"), spec.n_steps)
+
+    def at(depth, times):
+        return F.struct(depth.cast("int").alias("depth"), times.alias("times"))
+
+    def after(state, e):
+        depth = advance(state["depth"], e["step"], e["back_to"], e["up_to"], spec.n_steps, 1)
+        raised = F.transform(state["times"], lambda t, i: F.when(i == state["depth"], e["t"]).otherwise(t))
+        return at(depth, F.when(depth > state["depth"], raised).otherwise(state["times"]))
+
+    chunk = F.floor(F.col(time_col) / F.lit(chunk_ms))
+    chunks = rows.groupBy(player_col, chunk.alias("_chunk")).agg(
+        F.sort_array(_gather(spec)(_path_event(spec, time_col, id_col, code_col))).alias("events"))
+    ends = F.transform(F.sequence(F.lit(0), F.lit(spec.n_steps)), lambda s: F.aggregate("events", at(s, unset), after))
+    entry = F.when(F.size("events") > 0, F.struct(F.col("_chunk").alias("c"), ends.alias("ends")))
+    players = chunks.select(player_col, entry.alias("v")).groupBy(player_col).agg(F.sort_array(F.collect_list("v")).alias("chunks"))
+
+    def through(state, c):
+        end = F.element_at(c["ends"], state["depth"] + 1)
+        return at(end["depth"], F.zip_with(end["times"], state["times"], lambda new, old: F.coalesce(new, old)))
+
+    return players.select(player_col, F.aggregate("chunks", at(F.lit(0), unset), through).alias("s")).select(player_col, "s.*")
+
+
+def step_waits(times: DataFrame, spec: PathSpec) -> DataFrame:
+    """Per step after the first: players holding it, and the median and 90th percentile of their wait for it."""
+    waits = times.where("depth >= 2").select(F.explode(F.sequence(F.lit(1), F.col("depth") - 1)).alias("step"), "times").select(
+        "step", (F.get("times", F.col("step")) - F.get("times", F.col("step") - 1)).alias("wait"))
+    steps = times.sparkSession.range(1, spec.n_steps).select(F.col("id").cast("int").alias("step"))
+    counts = waits.groupBy("step").agg(F.count(F.lit(1)).alias("n_players"))
+    return (steps.join(counts, "step", "left")
+            .join(exact_quantile(waits, ["step"], "wait", 0.5, "median_ms"), "step", "left")
+            .join(exact_quantile(waits, ["step"], "wait", 0.9, "p90_ms"), "step", "left")
+            .select("step", F.coalesce("n_players", F.lit(0)).alias("n_players"), "median_ms", "p90_ms"))

@@ -17,6 +17,8 @@ from playlens.session import shared_dir
 
 _SIGN = -(1 << 63)  # flips the sign bit so that unsigned order equals signed order
 LEVELS = 4
+# Groups up to which the chosen digits are sent to every executor instead of moving the values.
+BROADCAST_GROUPS = 100_000
 
 
 def _digits(value, level: int):
@@ -63,7 +65,9 @@ def exact_quantile(df: DataFrame, group_cols: list[str], value_col: str, q: floa
     target = _pick(hist, group_cols, lambda lists: F.ceil(
         fraction * F.aggregate(F.col("_h"), F.lit(0).cast("bigint"), lambda a, x: a + x["_c"])).cast("bigint"))
     for level in range(1, LEVELS):
-        rows = (narrow.join(target, on=group_cols)
+        target = target.checkpoint(eager=True)
+        few = target.limit(BROADCAST_GROUPS + 1).count() <= BROADCAST_GROUPS
+        rows = (narrow.join(F.broadcast(target) if few else target, on=group_cols)
                 .where(_digits(F.col("_v"), level - 1) == F.col("_prefix")))
         hist = (rows.groupBy(*group_cols, _digits(F.col("_v"), level).alias("_d"))
                 .agg(F.count(F.lit(1)).alias("_c"), F.first("_k").alias("_k")))

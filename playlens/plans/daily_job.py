@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from playlens.operators import audience, game_path, report, timeline
 from playlens.plans.launch import launch_options
+from playlens.session import stored
 from playlens.sources.database import MissingSourceError
 
 log = logging.getLogger(__name__)
@@ -33,7 +34,7 @@ class JobOptions:
     db_name: str | None = None
     tz: str = "UTC"
     encoding: str = "UTF-8"
-    transposed: bool = True
+    transposed: bool = False
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,8 @@ class JobRun:
     path: str
     day_events: int
     active_players: int
+    day_players: int
+    step_totals: list[int]
 
 
 def path_result(log_df: DataFrame, window: timeline.Window, spec: game_path.PathSpec,
@@ -50,6 +53,13 @@ def path_result(log_df: DataFrame, window: timeline.Window, spec: game_path.Path
     return game_path.reach_vectors(day_one, spec, chunk_ms)
 
 
+def step_totals(result: DataFrame, spec: game_path.PathSpec) -> tuple[int, list[int]]:
+    """(players in a path result, players whose first game reached each step), in one aggregate."""
+    reached = [F.coalesce(F.sum(F.get("reach", F.lit(step))), F.lit(0)) for step in range(spec.n_steps)]
+    row = result.agg(F.count(F.lit(1)).alias("players"), F.array(*reached).alias("reached")).first()
+    return int(row["players"]), [int(n) for n in row["reached"]]
+
+
 def run_counts(log_df: DataFrame, window: timeline.Window) -> tuple[int, int]:
     """(first-day rows, distinct players of the window with NULL as one), in one aggregate."""
     row = timeline.windowed_log(log_df, window).agg(
@@ -66,7 +76,7 @@ def run_daily_job(log_df: DataFrame, options: JobOptions, spec: game_path.PathSp
                   run_label: str = "run") -> JobRun:
     """Compute the first-day path result, write it, and report the run's two counts."""
     window = timeline.Window.for_date(options.start_date, options.tz)
-    result = path_result(log_df, window, spec)
+    result = stored(path_result(log_df, window, spec), "path-result")
     name = options.output_name or default_output_name(window, run_label)
     path = os.path.join(options.output_path, name)
     if options.transposed:
@@ -75,7 +85,8 @@ def run_daily_job(log_df: DataFrame, options: JobOptions, spec: game_path.PathSp
     else:
         report.write_csv_report(result, path, options.encoding)
     day_events, players = run_counts(log_df, window)
-    run = JobRun(path=path, day_events=day_events, active_players=players)
+    day_players, reached = step_totals(result, spec)
+    run = JobRun(path=path, day_events=day_events, active_players=players, day_players=day_players, step_totals=reached)
     log.info("run %s: %d first-day events, %d players in the window, report at %s",
              run_label, run.day_events, run.active_players, run.path)
     return run
@@ -83,19 +94,20 @@ def run_daily_job(log_df: DataFrame, options: JobOptions, spec: game_path.PathSp
 
 def launch_runs(spark: SparkSession, requests: DataFrame, read_log: Callable[[str | None], DataFrame],
                 spec: game_path.PathSpec, tz: str = "UTC", output_root: str | None = None, dry_run: bool = False,
-                encoding: str = "UTF-8") -> list[dict]:
+                encoding: str = "UTF-8", transposed: bool = False) -> list[dict]:
     """Start the daily job for every valid request and report how each request ended.
 
     ``read_log`` gives the event log of the database that a request names.  The request table is
     small by nature (one row per submitted run), so its decisions are brought to the driver,
     which starts one Spark job per valid run.  A run that fails is reported with its error and
     the others still start.  With ``output_root`` each run writes below that folder instead of
-    its own ``outputPath``.
+    its own ``outputPath``.  A report has one row per player, or with ``transposed`` one line per
+    field, which only suits results that fit in a line.
     """
     outcomes = []
     for d in launch_options(requests, with_reason=True).orderBy("run_id").collect():
         out = d["output_path"] if output_root is None else os.path.join(output_root, str(d["run_id"]))
-        outcome = {"run_id": d["run_id"], "started": False, "reason": d["reason"], "path": None}
+        outcome = {"run_id": d["run_id"], "started": False, "reason": d["reason"], "path": None, "run": None}
         outcomes.append(outcome)
         if d["valid"] and out is None:
             outcome["reason"] = "no outputPath"
@@ -104,11 +116,12 @@ def launch_runs(spark: SparkSession, requests: DataFrame, read_log: Callable[[st
             continue
         outcome["started"] = True
         options = JobOptions(start_date=d["start_date"], output_path=out, output_name=d["output_name"],
-                             db_name=d["db_name"], tz=tz, encoding=encoding)
+                             db_name=d["db_name"], tz=tz, encoding=encoding, transposed=transposed)
         if dry_run:
             continue
         try:
-            outcome["path"] = run_daily_job(read_log(d["db_name"]), options, spec, run_label=str(d["run_id"])).path
+            outcome["run"] = run_daily_job(read_log(d["db_name"]), options, spec, run_label=str(d["run_id"]))
+            outcome["path"] = outcome["run"].path
         except (PySparkException, MissingSourceError) as error:
             log.exception("run %s failed", d["run_id"])
             outcome["reason"] = f"failed: {str(error).splitlines()[0]}"

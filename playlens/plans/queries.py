@@ -1,7 +1,7 @@
 """Named reports over a folder of Parquet tables.
 
 Each function takes a session and the folder holding ``game_log.parquet`` and its companion
-tables, and returns a lazy DataFrame.  The daily window defaults to the three days from
+tables, and returns a DataFrame; those that sort, rank or write run jobs when called.  The daily window defaults to the three days from
 local midnight of 2017-11-18 in Asia/Shanghai, the game's time zone; every function also
 accepts its own start date, zone and path.
 """
@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlens.functions.calendar import local_midnight_ms, parse_start_date
-from playlens.operators import approx, audience, game_path, quality, report, sequences, sessions, timeline
+from playlens.operators import approx, audience, game_path, matches, quality, report, sequences, sessions, timeline
 from playlens.operators.ordering import with_position
+from playlens.plans.daily_job import launch_runs
 from playlens.plans.launch import launch_options, start_date_windows
-from playlens.session import new_work_path
+from playlens.session import new_work_path, stored
 from playlens.sources.layout import without_layout
-from playlens.sources.tables import read_game_log, read_table
+from playlens.sources.database import MissingSourceError
+from playlens.sources.tables import bind_log, read_game_log, read_table
 from playlens.sources.views import publish_window_views, view_row_counts
 
 START_DATE = "20171118"
@@ -200,6 +202,16 @@ def player_sessions(spark, data_dir) -> DataFrame:
     return sessions.player_sessions(_log(spark, data_dir))
 
 
+def peak_online_players(spark, data_dir, tz=TZ) -> DataFrame:
+    """Each local date's largest number of players online at once, and when it was first reached."""
+    return sessions.peak_online(player_sessions(spark, data_dir), tz, *_log_span(tz))
+
+
+def map_results(spark, data_dir, tz=TZ) -> DataFrame:
+    """Results, players, wins and mean kills per local date and map."""
+    return matches.map_results(_log(spark, data_dir), tz, *_log_span(tz))
+
+
 # Sequences --------------------------------------------------------------------------------
 
 def player_sequences(spark, data_dir, start_date=START_DATE, tz=TZ) -> DataFrame:
@@ -267,6 +279,28 @@ def launch_args_parse(spark, data_dir) -> DataFrame:
     return launch_options(read_table(spark, data_dir, "launch_args"))
 
 
+def launched_runs(spark, data_dir, tz=TZ, encoding: str = "GB2312", output_root: str | None = None) -> DataFrame:
+    """Carry out every requested run on the database it names, and how each ended.
+
+    Each run's report is written to a folder of its own below ``output_root`` (a new folder
+    under the shared checkpoint folder by default).
+    """
+    tables = {None: "game_log", "game_db": "game_log", "other_db": "other_log"}
+
+    def read_log(database: str | None) -> DataFrame:
+        if database not in tables:
+            raise MissingSourceError(f"no database {database!r}")
+        return bind_log(read_table(spark, data_dir, tables[database]))
+
+    outcomes = launch_runs(spark, read_table(spark, data_dir, "launch_args"), read_log, _spec(spark, data_dir), tz,
+                           output_root or new_work_path(spark, "runs"), encoding=encoding)
+    rows = []
+    for o in outcomes:
+        status, run = "done" if o["run"] else "failed" if o["started"] else "rejected", o["run"]
+        rows.append((o["run_id"], status, *((run.day_events, run.day_players, run.step_totals) if run else (None,) * 3)))
+    return spark.createDataFrame(rows, "run_id bigint, status string, n_events bigint, n_players bigint, step_totals array<bigint>")
+
+
 def start_date_window(spark, data_dir, tz=TZ) -> DataFrame:
     """Validity and window bounds of each requested start date."""
     return start_date_windows(read_table(spark, data_dir, "launch_args"), tz)
@@ -370,11 +404,15 @@ def path_conversion(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEF
     return game_path.conversion(path_step_totals(spark, data_dir, start_date, tz, funnel_id))
 
 
-def cancel_effect(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_PATH) -> DataFrame:
-    """How many first-day players end lower because of cancel codes (they never end higher).
+def step_durations(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_PATH) -> DataFrame:
+    """How long first-day players take from each path step to the next: median and 90th percentile."""
+    spec = _spec(spark, data_dir, funnel_id)
+    times = game_path.step_times(_day_one(spark, data_dir, start_date, tz), spec)
+    return game_path.step_waits(stored(times, "step-times"), spec)
 
-    Both folds are hash-partitioned by player, so the join adds no exchange.
-    """
+
+def cancel_effect(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_PATH) -> DataFrame:
+    """How many first-day players end lower because of cancel codes (they never end higher)."""
     spec = _spec(spark, data_dir, funnel_id)
     rows = _day_one(spark, data_dir, start_date, tz)
     with_cancel = game_path.path_depths(rows, spec)

@@ -48,6 +48,11 @@ KEYS_PREFIX = "upto="
 COMPACT_EVERY = 50
 
 
+#: Trigger of a stream that stops once it has read what is there; ``{"processingTime": "1 minute"}``
+#: keeps it running.
+UNTIL_DONE = {"availableNow": True}
+
+
 def read_log_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
     """Stream the Parquet files under ``path`` (a folder or glob) oldest first."""
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
@@ -129,18 +134,18 @@ PAIR_KEYS = ["day_id", "null_player", "player_key"]
 
 
 def start_daily_counts(stream: DataFrame, window: timeline.Window, out_path: str,
-                       checkpoint_path: str) -> list[StreamingQuery]:
-    """Start the two queries of the running per-day counts; they stop when input runs out."""
+                       checkpoint_path: str, trigger: dict = UNTIL_DONE) -> list[StreamingQuery]:
+    """Start the two queries of the running per-day counts."""
     rows = _day_rows(stream, window)
     events = rows.groupBy("day_id").agg(F.count(F.lit(1)).alias("n_events"))
     started = [events.writeStream.outputMode("complete")
                .option("checkpointLocation", os.path.join(checkpoint_path, "events"))
                .foreachBatch(_write_each_batch(os.path.join(out_path, "events")))
-               .trigger(availableNow=True).start()]
+               .trigger(**trigger).start()]
     started.append(rows.writeStream.option("checkpointLocation", os.path.join(checkpoint_path, "players"))
                    .foreachBatch(_emit_once(os.path.join(out_path, "players"), PAIR_KEYS,
                                             lambda batch: batch.select(*PAIR_KEYS).distinct()))
-                   .trigger(availableNow=True).start())
+                   .trigger(**trigger).start())
     return started
 
 
@@ -225,7 +230,7 @@ def emitted_rows(spark: SparkSession, out_path: str, schema) -> DataFrame:
 
 
 def start_new_users(stream: DataFrame, window: timeline.Window, out_path: str, checkpoint_path: str,
-                    code: int = timeline.NEW_ACCOUNT_CODE) -> StreamingQuery:
+                    code: int = timeline.NEW_ACCOUNT_CODE, trigger: dict = UNTIL_DONE) -> StreamingQuery:
     """Emit each player with a new-account marker on day 1 once, with its first arrival time."""
     markers = timeline.event_code_filter(stream, window, codes=(code,)).select("player_uid", "ingest_ms")
 
@@ -234,7 +239,7 @@ def start_new_users(stream: DataFrame, window: timeline.Window, out_path: str, c
 
     return (markers.writeStream.option("checkpointLocation", checkpoint_path)
             .foreachBatch(_emit_once(out_path, "player_uid", first_arrival))
-            .trigger(availableNow=True).start())
+            .trigger(**trigger).start())
 
 
 NEW_USER_SCHEMA = "player_uid BIGINT, first_seen_ingest_ms BIGINT"
@@ -246,12 +251,12 @@ def streaming_new_users(stream: DataFrame, window: timeline.Window, out_path: st
     return emitted_rows(stream.sparkSession, out_path, NEW_USER_SCHEMA)
 
 
-def start_dedup(stream: DataFrame, out_path: str, checkpoint_path: str) -> StreamingQuery:
+def start_dedup(stream: DataFrame, out_path: str, checkpoint_path: str, trigger: dict = UNTIL_DONE) -> StreamingQuery:
     """Pass each ``log_id`` on once, as its first arrival."""
     return (stream.writeStream.option("checkpointLocation", checkpoint_path)
             .foreachBatch(_emit_once(out_path, "log_id", lambda batch: dedup_log(batch, "log_id", DEDUP_ORDER),
                                      ranged=True))
-            .trigger(availableNow=True).start())
+            .trigger(**trigger).start())
 
 
 def streaming_dedup(stream: DataFrame, out_path: str, checkpoint_path: str) -> DataFrame:

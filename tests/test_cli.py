@@ -22,7 +22,11 @@ def test_valid_run_writes_report(spark, scratch, capsys):
     assert os.path.exists(os.path.join(out, "_SUCCESS"))
     text = "".join(open(os.path.join(out, f), encoding="utf-8").read() for f in sorted(os.listdir(out))
                    if f.startswith("part-"))
-    assert text.splitlines()[0].startswith("player_uid,")
+    assert text.splitlines()[0] == "player_uid,reach" and len(text.splitlines()) > 2
+    assert main([*args[:2], "outputName=lines.csv", *args[3:], "layout=transposed"]) == 0
+    out = os.path.join(scratch, "lines.csv")
+    text = "".join(open(os.path.join(out, f), encoding="utf-8").read() for f in sorted(os.listdir(out)) if f.startswith("part-"))
+    assert [line.split(",")[0] for line in text.splitlines()] == ["player_uid", "reach"]
 
 
 def test_run_from_catalog_database(spark, scratch, capsys):

@@ -12,11 +12,13 @@ def test_transposed_report_written(spark, scratch):
     folder = data_dir("sf0.01")
     spec = game_path.load_path_spec(read_table(spark, folder, "funnel_specs"), "default")
     opts = JobOptions(start_date="20171118", output_path=scratch, output_name="r.csv", tz="Asia/Shanghai",
-                      encoding="GB2312")
+                      encoding="GB2312", transposed=True)
     run = run_daily_job(read_game_log(spark, folder), opts, spec)
     path = run.path
     from playlens.plans import queries
     assert run.day_events == queries.day_event_count(spark, folder).collect()[0].n_events
+    assert run.day_players == 134
+    assert run.step_totals == [r.n_players for r in queries.path_step_totals(spark, folder).orderBy("step").collect()]
     assert run.active_players == queries.active_player_count(spark, folder).collect()[0].n_players
     lines = b"".join(open(os.path.join(path, f), "rb").read() for f in sorted(os.listdir(path))
                      if f.startswith("part-")).decode("gb2312").splitlines()
