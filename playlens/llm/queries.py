@@ -90,9 +90,10 @@ def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def good_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids of labelled documents and whether they are of good quality and not toxic."""
+    """Ids of labelled documents, whether they are of good quality and not toxic, and their kind."""
     return _table(spark, data_dir, "labels").select(
-        F.col("doc_id").alias("id"), ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
+        F.col("doc_id").alias("id"), ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"),
+        F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "bad").otherwise("good").alias("kind"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

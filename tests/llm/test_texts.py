@@ -88,6 +88,23 @@ def test_resampling_keeps_target_like_documents(spark, odd_texts, no_texts):
     assert quality_classifier.select(no_texts, labels)[1].count() == 0
 
 
+def test_resampling_drops_prose_with_a_few_insults(spark):
+    # Made-up texts: all share their vocabulary, and every fifth has three insults among 200 words.
+    draw = random.Random(10)
+    rows = []
+    for i in range(1500):
+        words = [f"w{int(draw.paretovariate(0.7)) % 5000}" for _ in range(draw.choice([8, 200, 200, 200]) if i % 5 else 200)]
+        for _ in range(0 if i % 5 else 3):
+            words[draw.randrange(len(words))] = draw.choice(["scoundrel", "knave", "Rascal"])
+        rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, i % 5 != 0) for i in range(0, 1500, 2)], "id bigint, good boolean")
+    selection, result = quality_classifier.select(docs, labels)
+    kept = {r.doc_id for r in result.where("kept").collect()}
+    assert sum(i % 5 == 0 for i in kept) <= 6 and sum(i % 5 != 0 for i in kept) > 1100
+    assert selection.held_out_kept["good"] > 0.9 and selection.held_out_kept["rejected"] < 0.05
+
+
 def test_kth_largest(spark):
     draw = random.Random(9)
     values = [draw.gauss(0, 100) for _ in range(5000)]
