@@ -70,9 +70,10 @@ def base_spans(text: str) -> list[Span]:
     return found
 
 
-#: High-recall formats of further spans; candidates may overlap each other.
+#: High-recall formats of further spans; candidates may overlap each other.  That of e-mail
+#: addresses begins after the name, which is then read backwards.
 GENERATORS = {
-    "email": re.compile(r"[\w.+-]{1,64}(?: at |[ ]?[(\[]at[)\]][ ]?)[\w-]{1,63}(?:(?: dot |[ ]?[(\[]dot[)\]][ ]?|\.)[\w-]{2,63}){1,4}"),
+    "email": re.compile(r"(?: at |[ ]?[(\[]at[)\]][ ]?)[\w-]{1,63}(?:(?: dot |[ ]?[(\[]dot[)\]][ ]?|\.)[\w-]{2,63}){1,4}"),
     "card": re.compile(r"(?<![\w-])[0-9](?:[ -]?[0-9]){12,18}(?![\w-])"),
     "phone": re.compile(r"(?<![\w.-])\(?[0-9]{2,5}\)?(?:[ ./-][0-9]{2,5}){1,4}(?![\w-])"),
     "iban": re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"),
@@ -85,13 +86,29 @@ CLUES = {
     "iban": ("iban", "account", "bank"), "secret": ("token", "secret", "key", "password"), "ssn": ("ssn", "social", "security"),
 }
 _CONTEXT = 24
+_DIGIT = re.compile("[0-9]")
+
+
+def _written_emails(text: str) -> Iterator[Span]:
+    """Addresses with a written ``at``."""
+    if not (" at " in text or "at)" in text or "at]" in text):
+        return
+    done, found = 0, GENERATORS["email"].search(text)
+    while found:
+        start = found.start()
+        while start > max(done, found.start() - 64) and (text[start - 1].isalnum() or text[start - 1] in "_.+-"):
+            start -= 1
+        if start < found.start():
+            yield "email", start, found.end()
+            done = found.end()
+        found = GENERATORS["email"].search(text, max(done, found.start() + 1))
 
 
 def candidates(text: str) -> list[Span]:
-    found = []
-    for kind, pattern in GENERATORS.items():
-        if kind != "email" or " dot " in text or "(at)" in text or "[at]" in text:
-            found += [(kind, m.start(), m.end()) for m in pattern.finditer(text) if kind == "email" or re.search("[0-9]", m[0])]
+    found = list(_written_emails(text))
+    if _DIGIT.search(text):
+        found += [(kind, m.start(), m.end()) for kind, pattern in GENERATORS.items() if kind != "email"
+                  for m in pattern.finditer(text) if _DIGIT.search(m[0])]
     return found
 
 
@@ -106,7 +123,7 @@ def features(text: str, span: Span) -> list[float]:
         min(map(len, groups)), max(map(len, groups)), len(set(value)), float(luhn(digits)) if digits else 0.0,
         sum(a.isdigit() != b.isdigit() for a, b in zip(value, value[1:])) / len(value),
         float(any(clue in before for clue in CLUES[kind])), float(any(c in before for clues in CLUES.values() for c in clues)),
-        float(before.rstrip(" \"'").endswith(("=", ":"))), float("." in value), float("/" in value),
+        float(before.rstrip(" \"'").endswith(("=", ":"))), float("." in value), float("/" in value), float("(" in value or "[" in value),
     ]
 
 
@@ -124,7 +141,7 @@ def example_texts(n: int, seed: int) -> Iterator[tuple[str, Span | None]]:
         return "".join(draw.choice("0123456789abcdef") for _ in range(n))
 
     personal: dict[str, Callable[[], str]] = {
-        "email": lambda: f"{word()}{draw.choice([' at ', ' (at) ', '[at]'])}{word()}{draw.choice([' dot ', ' (dot) ', '[dot]'])}com",
+        "email": lambda: f"{word()}{draw.choice([' at ', ' (at) ', '[at]'])}{word()}{draw.choice([' dot ', ' (dot) ', '[dot]', '.'])}com",
         "card": lambda: " ".join(digits(4) for _ in range(4)) if draw.random() < 0.5 else digits(15),
         "phone": lambda: draw.choice([f"({digits(3)}) {digits(3)}-{digits(4)}", f"{digits(3)}-{digits(3)}-{digits(4)}", f"0{digits(2)} {digits(4)} {digits(4)}"]),
         "iban": lambda: f"{draw.choice(['DE', 'FR', 'ES'])}{digits(2)} " + " ".join(digits(4) for _ in range(4)) + f" {digits(2)}",
@@ -135,7 +152,7 @@ def example_texts(n: int, seed: int) -> Iterator[tuple[str, Span | None]]:
         lambda: f"{draw.randint(1900, 2030)}-{draw.randint(10, 12)}-{draw.randint(10, 28)}", lambda: f"{digits(2)}.{digits(2)}.{digits(4)}",
         lambda: f"{draw.randint(1900, 1990)}-{draw.randint(1991, 2030)}", lambda: f"{digits(2)} {digits(3)} {digits(3)}", lambda: digits(draw.randint(13, 19)),
         lambda: f"{word()}-{word()}-{word()}-{word()}-{digits(2)}", lambda: f"{word()}/{word()}/{word()}/{word()}{digits(1)}",
-        lambda: f"{word()} at {word()} dot {word()}", lambda: f"978-{digits(1)}-{digits(4)}-{digits(4)}-{digits(1)}",
+        lambda: f"{word()} at {word()} dot {word()}", lambda: f"{word()} at {word()}.{draw.choice(['com', word().title()])}", lambda: f"978-{digits(1)}-{digits(4)}-{digits(4)}-{digits(1)}",
         lambda: f"{digits(3)}-{digits(2)}-{digits(4)}", lambda: f"{digits(3)} {digits(3)} {digits(4)}",
     )
     for _ in range(n):
@@ -203,8 +220,7 @@ def all_spans(text: str | None, model: SpanClassifier) -> list[tuple[str, int, i
     if not text:
         return []
     base = base_spans(text)
-    added = model.added(text, base) if _HAS_ANY.search(text) or " dot " in text or "dot)" in text or "dot]" in text else []
-    spans = [(*s, True) for s in base] + [(*s, False) for s in added]
+    spans = [(*s, True) for s in base] + [(*s, False) for s in model.added(text, base)]
     return sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1], s[2]))
 
 

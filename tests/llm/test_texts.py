@@ -42,6 +42,22 @@ def test_classifier_is_precise_on_unseen_examples(model):
     assert truth[accepted].mean() > 0.97 and accepted[truth == 1].mean() > 0.8
 
 
+def test_written_addresses_are_found_whatever_else_the_text_holds(model):
+    # Made-up addresses.
+    for address in ("ann at example (dot) com", "ann at example[dot]com", "ann at example dot com", "ann (at) example.com", "ann[at]example.com"):
+        assert pii.redact(f"Please mail: {address} today", model) == "Please mail: [EMAIL] today"
+    for clean in ("We met at noon.Then we left", "They looked at it. The end"):
+        assert pii.redact(clean, model) == clean
+
+
+def test_personal_data_of_unseen_examples_is_found(model):
+    found = {kind: [] for kind in pii.GENERATORS}
+    for text, true in pii.example_texts(3000, 98):
+        if true:
+            found[true[0]].append(true in [s[:3] for s in pii.all_spans(text, model)])
+    assert np.mean(found["email"]) > 0.9 and np.mean(sum(found.values(), [])) > 0.8
+
+
 def test_redaction_leaves_clean_text_alone(spark, model, odd_texts, no_texts):
     # Made-up values.
     text = 'Write to ann@example.com or +1 (275) 555-0199, token = "7702344ead31d5951ffa625c69a7546f3a470a7f".'
