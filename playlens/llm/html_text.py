@@ -11,7 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from dataclasses import dataclass, field
 from hashlib import blake2b
 
@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 
 from playlens.session import stored
 
-#: An element is template if so many pages of its host have it, and this share of them.
+#: An element is template if so many pages of its host have it.
 MIN_PAGES = 10
-MIN_SHARE = 0.02
 #: Template hashes that are still sent to every executor (8 bytes each).
 BROADCAST_HASHES = 1_000_000
 
@@ -73,18 +72,20 @@ class Page:
     """Elements, and pieces of text with their places; a piece is a space where a block ends."""
 
     source: str
+    host: str = ""
     elements: list[Element] = field(default_factory=list)
     pieces: list[tuple[int, str]] = field(default_factory=list)
 
     def hash_of(self, element: Element) -> int:
-        text = self.source[element.start:element.end].encode("utf-8", "surrogatepass")
+        """Hash of the host and of the element with all that it holds."""
+        text = f"{self.host}\n{self.source[element.start:element.end]}".encode("utf-8", "surrogatepass")
         return int.from_bytes(blake2b(text, digest_size=8).digest(), "little", signed=True)
 
     def repeatable(self) -> list[Element]:
         """Elements that are deleted if they recur on the host's pages."""
         return [e for e in self.elements if not (e.in_article and e.tag in PROSE) and not e.is_article and e.tag not in ("html", "body")]
 
-    def text(self, template: frozenset[int]) -> str:
+    def text(self, template: Set[int]) -> str:
         gone = [e for e in self.elements if e.is_aside]
         if template:
             gone += [e for e in self.repeatable() if self.hash_of(e) in template]
@@ -102,9 +103,9 @@ class Page:
         return " ".join("".join(kept).split())
 
 
-def parse(source: str) -> Page:
+def parse(source: str, host: str = "") -> Page:
     """Read ``source`` as browsers do where tags are left open, crossed or cut off."""
-    page, stack, is_open, at, articles = Page(source), [], Counter(), 0, 0
+    page, stack, is_open, at, articles = Page(source, host), [], Counter(), 0, 0
 
     def close(until: str, inner_end: int, end: int) -> None:
         nonlocal articles
@@ -152,27 +153,41 @@ def host_of(url: Column) -> Column:
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """Per host (column ``host``) the hashes of elements that recur on its pages.
+    """The hashes (column ``hash``) of elements that recur on pages of one host.
 
-    ``pages`` has ``host`` and ``html``.  Hashes are counted once per page.  As each must be on a
-    share of the host's pages, a host has at most 1 / ``MIN_SHARE`` times the elements of a page.
+    ``pages`` has ``host`` and ``html``.  Hashes are counted once per page.
     """
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = Counter()
             for host, source in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                page = parse(source or "")
-                found[host, None] += 1
-                found.update({(host, page.hash_of(e)) for e in page.repeatable()})
-            yield pa.RecordBatch.from_arrays([pa.array([h for h, _ in found], pa.string()), pa.array([x for _, x in found], pa.int64()),
-                                              pa.array(found.values(), pa.int64())], ["host", "hash", "pages"])
+                page = parse(source or "", host)
+                found.update({page.hash_of(e) for e in page.repeatable()})
+            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.int64())], ["hash", "pages"])
 
-    counts = (pages.select("host", "html").mapInArrow(hashes, "host string, hash bigint, pages bigint")
-              .groupBy("host", "hash").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= MIN_PAGES))
-    counts = stored(counts, "subtree-counts")
-    totals = counts.where("hash IS NULL").select("host", F.col("pages").alias("total"))
-    return (counts.where("hash IS NOT NULL").join(totals, "host").where(F.col("pages") >= MIN_SHARE * F.col("total"))
-            .groupBy("host").agg(F.collect_set("hash").alias("template")))
+    return (pages.select("host", "html").mapInArrow(hashes, "hash bigint, pages bigint")
+            .groupBy("hash").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= MIN_PAGES).select("hash"))
+
+
+def _with_own_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:
+    """``pages`` with the template hashes that each page itself has (``template``).
+
+    Elements meet the templates in a shuffled join, which splits hashes that many pages have.
+    Pages with the same host and source share their list.
+    """
+    keyed = pages.withColumns({"key": F.xxhash64("host", "html"), "key2": F.xxhash64(F.lit(1), "host", "html")})
+
+    def elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, key2, host, source in zip(*(column.to_pylist() for column in batch.columns)):
+                page = parse(source or "", host)
+                found = list({page.hash_of(e) for e in page.repeatable()})
+                yield pa.RecordBatch.from_arrays([pa.array([x] * len(found), pa.int64()) for x in (key, key2)] + [pa.array(found, pa.int64())],
+                                                 ["key", "key2", "hash"])
+
+    own = (keyed.select("key", "key2", "host", "html").mapInArrow(elements, "key bigint, key2 bigint, hash bigint")
+           .join(templates, "hash").groupBy("key", "key2").agg(F.collect_set("hash").alias("template")))
+    return keyed.join(own, ["key", "key2"], "left")
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
@@ -186,21 +201,20 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     named = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),
                          host_of(F.col(url_col)).alias("host"))
     templates = stored(site_templates(named), "site-templates")
-    size = templates.agg(F.sum(F.size("template") + 16)).first()[0] or 0
-    side = F.broadcast(templates) if size <= BROADCAST_HASHES else templates
+    few = [r[0] for r in templates.limit(BROADCAST_HASHES + 1).collect()]
+    if len(few) <= BROADCAST_HASHES:
+        known = pages.sparkSession.sparkContext.broadcast(frozenset(few))
+        named = named.withColumn("template", F.lit(None).cast("array<bigint>"))
+    else:
+        known, named = None, _with_own_templates(named, templates)
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            known: dict[str, frozenset[int]] = {}
-            out = []
-            for host, source, template in zip(*(batch.column(i) for i in (2, 3, 4))):
-                host = host.as_py()
-                if host not in known:
-                    known[host] = frozenset(template.as_py() or ())
-                out.append(parse(source.as_py() or "").text(known[host]))
+            out = [parse(source.as_py() or "", host.as_py()).text(known.value if known else frozenset(template.as_py() or ()))
+                   for host, source, template in zip(*(batch.column(i) for i in (2, 3, 4)))]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(out, pa.string())], ["id", "url", "text"])
 
     kind = pages.schema[id_col].dataType.simpleString()
-    return (named.join(side, "host", "left").select("id", "url", "host", "html", "template")
+    return (named.select("id", "url", "host", "html", "template")
             .mapInArrow(texts, f"id {kind}, url string, text string")
             .withColumnsRenamed({"id": id_col, "url": url_col}))

@@ -90,6 +90,15 @@ def test_recurring_elements_are_deleted_but_copied_articles_stay(spark):
     assert html_text.extract_text(table.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("broadcast", [1000, 0])
+def test_a_notice_on_few_pages_of_a_large_host_is_deleted(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(html_text, "BROADCAST_HASHES", broadcast)
+    pages = [(i, "https://a.example/", f"<body>{'<div>Closed on Monday</div>' if i < 12 else ''}<div>story {i}</div></body>") for i in range(1000)]
+    pages += [(1000 + i, "https://b.example/", f"<body><div>Closed on Monday</div><div>story {1000 + i}</div></body>") for i in range(3)]
+    got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
+    assert got == {**{i: f"story {i}" for i in range(1000)}, **{1000 + i: f"Closed on Monday story {1000 + i}" for i in range(3)}}
+
+
 def test_resampling_keeps_target_like_documents(spark, odd_texts, no_texts):
     draw = random.Random(8)
     good, bad = [f"g{i}" for i in range(200)], [f"b{i}!!" for i in range(200)]
