@@ -1,7 +1,7 @@
 """Main text of web pages, without what a site repeats on its pages.
 
-Every element of a page is hashed with all that it holds, and Spark counts the pages of each
-host on which a hash occurs.  Elements that recur on many pages of their host are the site's
+Every element of a page is hashed with all that it holds, and Spark counts the different articles
+of each host with which a hash occurs.  Elements that recur with many of them are the site's
 template and are deleted, as are elements that by their tag, class or role are not part of an
 article.  What remains of the article, or of the body where no article is marked, is the text.
 """
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from playlens.session import stored
 
-#: An element is template if so many pages of its host have it.
-MIN_PAGES = 10
+#: An element is template if so many different articles of its host have it.
+MIN_ARTICLES = 10
 #: Template hashes that are still sent to every executor (8 bytes each).
 BROADCAST_HASHES = 1_000_000
 
@@ -44,17 +44,23 @@ ASIDE = frozenset("aside button dialog footer form head menu nav select title".s
 ASIDE_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo "
                         "cookie cookies disqus footer form menu modal nav navbar navigation newsletter notice popup promo promoted "
                         "related search share sharing sidebar social sponsor sponsored subscribe widget".split())
-# Elements that hold an article's own words; inside an article they stay even if they recur,
-# since articles quote and are copied.
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Elements that hold an article's own words.  Inside an article, what one of them holds goes only
+# with the whole: an item, cell or word that recurs is still part of its list, table or sentence.
 PROSE = frozenset("blockquote br dd dl dt figcaption h1 h2 h3 h4 h5 h6 li ol p pre table tbody td th thead tr ul".split()) | INLINE
 
 
+def digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "surrogatepass"), digest_size=8).digest(), "little", signed=True)
+
+
 @dataclass
 class Element:
     tag: str
     names: frozenset[str]
     start: int
     in_article: bool
+    in_prose: bool
     end: int = -1
 
     @property
@@ -78,12 +84,21 @@ class Page:
 
     def hash_of(self, element: Element) -> int:
         """Hash of the host and of the element with all that it holds."""
-        text = f"{self.host}\n{self.source[element.start:element.end]}".encode("utf-8", "surrogatepass")
-        return int.from_bytes(blake2b(text, digest_size=8).digest(), "little", signed=True)
+        return digest(f"{self.host}\n{self.source[element.start:element.end]}")
+
+    def in_sentence(self, element: Element) -> bool:
+        """Whether an inline element has words or punctuation right before or after it."""
+        before, after = element.start - 1, element.end
+        while before >= 0 and self.source[before].isspace():
+            before -= 1
+        while after < len(self.source) and self.source[after].isspace():
+            after += 1
+        return any(c.isalnum() or c in ",.;:!?()'\"" for c in self.source[max(0, before):before + 1] + self.source[after:after + 1])
 
     def repeatable(self) -> list[Element]:
-        """Elements that are deleted if they recur on the host's pages."""
-        return [e for e in self.elements if not (e.in_article and e.tag in PROSE) and not e.is_article and e.tag not in ("html", "body")]
+        """Elements that are deleted if they recur with the host's articles."""
+        return [e for e in self.elements if not (e.in_article and (e.in_prose or e.tag in HEADINGS)) and not e.is_article
+                and e.tag not in ("html", "body") and not (e.tag in INLINE and self.in_sentence(e))]
 
     def text(self, template: Set[int]) -> str:
         gone = [e for e in self.elements if e.is_aside]
@@ -133,7 +148,7 @@ def parse(source: str, host: str = "") -> Page:
             if tag in ("p", "li") and is_open[tag] and stack[-1].tag in INLINE | {tag}:
                 close(tag, token.start(), token.start())
             names = frozenset(re.split(r"[^a-z0-9]+", " ".join(filter(None, (x for m in _NAMES.findall(token[4]) for x in m))).lower())) if token[4] else frozenset()
-            element = Element(tag, names, token.start(), articles > 0)
+            element = Element(tag, names, token.start(), articles > 0, bool(stack) and stack[-1].tag in PROSE)
             page.elements.append(element)
             if not token[4].endswith("/"):
                 stack.append(element)
@@ -153,20 +168,22 @@ def host_of(url: Column) -> Column:
 
 
 def site_templates(pages: DataFrame) -> DataFrame:
-    """The hashes (column ``hash``) of elements that recur on pages of one host.
+    """The hashes (column ``hash``) of elements that recur with different articles of one host.
 
-    ``pages`` has ``host`` and ``html``.  Hashes are counted once per page.
+    ``pages`` has ``host`` and ``html``.  Pages whose text is the same count as one, so that copies
+    of an article do not make its paragraphs template.
     """
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = Counter()
+            found = set()
             for host, source in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 page = parse(source or "", host)
-                found.update({page.hash_of(e) for e in page.repeatable()})
-            yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.int64())], ["hash", "pages"])
+                article = digest(page.text(frozenset()))
+                found.update((page.hash_of(e), article) for e in page.repeatable())
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["hash", "article"])
 
-    return (pages.select("host", "html").mapInArrow(hashes, "hash bigint, pages bigint")
-            .groupBy("hash").agg(F.sum("pages").alias("pages")).where(F.col("pages") >= MIN_PAGES).select("hash"))
+    return (pages.select("host", "html").mapInArrow(hashes, "hash bigint, article bigint").distinct()
+            .groupBy("hash").count().where(F.col("count") >= MIN_ARTICLES).select("hash"))
 
 
 def _with_own_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:
@@ -194,8 +211,7 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     """Id, URL and main text of every page (``text``, empty if there is none).
 
     White space inside a block becomes one space, and blocks are joined by one.  A null page is
-    empty; pages without a URL count as one host; repeated rows are extracted one by one, though
-    each counts towards its host's template; an empty table gives an empty result.  Only the
+    empty; pages without a URL count as one host; repeated rows are extracted one by one; an empty table gives an empty result.  Only the
     three named columns are looked at.
     """
     named = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(html_col).alias("html"),

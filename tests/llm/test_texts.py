@@ -99,6 +99,16 @@ def test_a_notice_on_few_pages_of_a_large_host_is_deleted(spark, monkeypatch, br
     assert got == {**{i: f"story {i}" for i in range(1000)}, **{1000 + i: f"Closed on Monday story {1000 + i}" for i in range(3)}}
 
 
+def test_recurring_prose_inside_articles_is_deleted(spark):
+    def page(i, story):
+        return i, "https://a.example/", f"<article><h2>News</h2><p>{story} in <b>London</b> today</p><p>Subscribe to our letter</p><a href=/s>Share</a></article>"
+
+    # Every story stands on one page, except the last, which has 20 copies.
+    pages = [page(i, f"story {min(i, 20)}") for i in range(40)]
+    got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
+    assert got == {i: f"News story {min(i, 20)} in London today" for i in range(40)}
+
+
 def test_resampling_keeps_target_like_documents(spark, odd_texts, no_texts):
     draw = random.Random(8)
     good, bad = [f"g{i}" for i in range(200)], [f"b{i}!!" for i in range(200)]
