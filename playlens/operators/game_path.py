@@ -305,10 +305,10 @@ def spec_checks(specs: DataFrame) -> DataFrame:
 
 
 def load_valid_specs(specs: DataFrame, max_games: int = 1) -> dict:
-    """Every usable path of a ``funnel_specs`` table, by name; unusable ones are skipped."""
-    rows = specs.select("funnel_id", "logtype", "step", "cancel_to").limit(MAX_SPEC_ROWS + 1).collect()
-    if len(rows) > MAX_SPEC_ROWS:
-        raise PathSpecError(f"more than {MAX_SPEC_ROWS} path rows")
+    """Every usable path of a ``funnel_specs`` table, by name; unusable ones are skipped, as are
+    those of more than ``MAX_SPEC_ROWS`` codes."""
+    short = specs.groupBy("funnel_id").count().where(F.col("count") <= MAX_SPEC_ROWS)
+    rows = specs.join(short, "funnel_id", "left_semi").select("funnel_id", "logtype", "step", "cancel_to").collect()
     grouped: dict[str, list] = {}
     for r in rows:
         grouped.setdefault(r["funnel_id"], []).append((r["logtype"], r["step"], r["cancel_to"]))

@@ -66,3 +66,10 @@ def test_depths_by_spec_equal_single_folds(spark):
         for name, spec in specs.items():
             alone = {(name, r.player_uid): r.depth for r in game_path.path_depths(rows, spec).collect()}
             assert {k: v for k, v in together.items() if k[0] == name} == alone
+
+
+def test_many_short_paths_are_all_loaded(spark):
+    rows = [(f"path{i}", str(k), k, None) for i in range(400) for k in range(3)]
+    rows += [("long", str(k), k, None) for k in range(1001)]
+    specs = spark.createDataFrame(rows, "funnel_id string, logtype string, step int, cancel_to int")
+    assert set(game_path.load_valid_specs(specs)) == {f"path{i}" for i in range(400)}
