@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from playlens.llm import (
     byte_bpe, embedding_links, html_text, license_scan, near_duplicates, packing, pii, quality_classifier,
-    quality_rules, sharding,
+    quality_rules, sharding, top_k_search, whitening,
 )
+from playlens.llm.whole_vectors import whole_vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -111,3 +112,15 @@ def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of five-word shingles are 75 percent alike or more."""
     return near_duplicates.group_near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth embedding with all others."""
+    vectors = whole_vectors(_table(spark, data_dir, "embeddings"), "vec_id", "embedding", 256)
+    return top_k_search.top_k(vectors, F.col("id") % 50 == 0, 5)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings on the 32 directions of their greatest variance, each scaled to unit variance."""
+    vectors = whole_vectors(_table(spark, data_dir, "embeddings"), "vec_id", "embedding", 64, 1_000_000)
+    return whitening.whiten(vectors, 32).withColumnRenamed("id", "vec_id")
