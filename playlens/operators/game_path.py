@@ -35,8 +35,8 @@ GAME_SLOTS = 5
 # A player writing tens of thousands of events a second still has a chunk of modest size,
 # and a day has at most 8,640 chunks per player to compose.
 DEFAULT_CHUNK_MS = 10_000
-# Upper bound on the rows of one path definition brought to the driver.
-MAX_SPEC_ROWS = 1_000
+# Most codes that a path may have: its codes become a part of the query.
+MAX_CODES = 1_000
 
 
 class PathSpecError(ValueError):
@@ -69,6 +69,8 @@ class PathSpec:
         return self.n_steps * self.max_games + 1
 
     def validate(self) -> None:
+        if sum(map(len, self.steps)) + len(self.cancels) > MAX_CODES:
+            raise PathSpecError(f"more than {MAX_CODES} codes")
         if not self.steps or any(len(codes) == 0 for codes in self.steps):
             raise PathSpecError("a path needs at least one step and a code for every step")
         seen = [c for codes in self.steps for c in codes] + list(self.cancels)
@@ -124,14 +126,14 @@ class PathSpec:
                    max_games=max_games)
 
 
-def load_path_spec(specs: DataFrame, funnel_id: str, max_games: int = 1) -> PathSpec:
+def load_path_spec(specs: DataFrame, name: str, max_games: int = 1) -> PathSpec:
     """Read one path's definition from a ``funnel_specs`` table and validate it."""
-    rows = (specs.where(F.col("funnel_id") == F.lit(funnel_id))
-            .select("logtype", "step", "cancel_to").limit(MAX_SPEC_ROWS + 1).collect())
+    rows = (specs.where(F.col("funnel_id") == F.lit(name))
+            .select("logtype", "step", "cancel_to").limit(MAX_CODES + 1).collect())
     if not rows:
-        raise PathSpecError(f"no path named {funnel_id!r}")
-    if len(rows) > MAX_SPEC_ROWS:
-        raise PathSpecError(f"path {funnel_id!r} has more than {MAX_SPEC_ROWS} codes")
+        raise PathSpecError(f"no path named {name!r}")
+    if len(rows) > MAX_CODES:
+        raise PathSpecError(f"path {name!r} has more than {MAX_CODES} codes")
     return PathSpec.from_rows([tuple(r) for r in rows], max_games=max_games)
 
 
@@ -145,15 +147,7 @@ def step_lookup(rows: DataFrame, spec: PathSpec, id_col: str = "log_id",
                        role["up_to"].alias("up_to"))
 
 
-def _path_event(spec: PathSpec, time_col: str, id_col: str, code_col: str):
-    """The sortable event struct, or NULL for codes the path ignores (one map lookup)."""
-    role = code_roles(spec.step_of(), spec.back_to_of(), spec.up_to_of(), F.col(code_col))
-    event = F.struct(F.col(time_col).alias("t"), F.col(id_col).alias("id"), F.col(code_col).alias("code"),
-                     role["step"].alias("step"), role["back_to"].alias("back_to"), role["up_to"].alias("up_to"))
-    return F.when(role.isNotNull(), event)
-
-
-def _gather(spec: PathSpec):
+def _gather(paths):
     """How a group's events are gathered.
 
     With two or more steps an exact copy of an event (same time, id and code) never changes
@@ -161,31 +155,59 @@ def _gather(spec: PathSpec):
     copies on the map side, so a much-repeated event cannot swell one group.  A one-step
     path counts a repeated event as another game, so it keeps every row.
     """
-    return F.collect_set if spec.n_steps >= 2 else F.collect_list
+    return F.collect_set if min(p.n_steps for p in paths) >= 2 else F.collect_list
 
 
-def final_states(rows: DataFrame, spec: PathSpec, chunk_ms: int | None = DEFAULT_CHUNK_MS,
-                 keys=("player_uid",), time_col: str = "time_ms", id_col: str = "log_id",
-                 code_col: str = "logtype") -> DataFrame:
-    """One row per key group of ``rows``: ``keys`` and the final ``state`` of the fold."""
-    keys = list(keys)
-    event = _path_event(spec, time_col, id_col, code_col)
-    n, games = spec.n_steps, spec.max_games
-    gather = _gather(spec)
+def _gathered_events(paths, time_col: str, id_col: str, code_col: str):
+    """A group's events that matter to any of ``paths``, in time order."""
+    codes = sorted({c for p in paths for c in [*p.step_of(), *p.cancels]})
+    event = F.struct(F.col(time_col).alias("t"), F.col(id_col).alias("id"), F.col(code_col).alias("code"))
+    return F.sort_array(_gather(paths)(F.when(F.col(code_col).isin(codes), event)))
+
+
+def _roles(events, path: PathSpec):
+    """The part that each event plays in ``path``, looked up once per event."""
+    return F.transform(events, lambda e: code_roles(path.step_of(), path.back_to_of(), path.up_to_of(), e["code"]))
+
+
+def fold_paths(rows: DataFrame, paths: dict, chunk_ms: int | None = DEFAULT_CHUNK_MS, keys=("player_uid",),
+               marks: dict | None = None, time_col: str = "time_ms", id_col: str = "log_id",
+               code_col: str = "logtype") -> DataFrame:
+    """The final state of every key group of ``rows`` under each of ``paths``, in one pass.
+
+    ``paths`` maps the name of a result column to its path.  ``marks`` maps further names to
+    conditions; such a column says whether any row of the group meets its condition.
+    """
+    keys, specs = list(keys), list(paths.values())
+    marked = [F.coalesce(F.bool_or(condition), F.lit(False)).alias(name) for name, condition in (marks or {}).items()]
+    gathered = _gathered_events(specs, time_col, id_col, code_col).alias("_events")
     if chunk_ms is None:
-        folded = rows.groupBy(*keys).agg(F.sort_array(gather(event)).alias("events"))
-        return folded.select(*keys, fold_events(F.col("events"), F.lit(0), n, games).alias("state"))
+        folded = rows.groupBy(*keys).agg(gathered, *marked)
+        states = [fold_events(_roles("_events", p), F.lit(0), p.n_steps, p.max_games).alias(name) for name, p in paths.items()]
+        return folded.select(*keys, *states, *(marks or ()))
     chunk = F.floor(epoch_ms(rows, time_col) / F.lit(int(chunk_ms))).cast("bigint")
-    per_chunk = rows.groupBy(*keys, chunk.alias("_chunk")).agg(F.sort_array(gather(event)).alias("events"))
-    starts = F.sequence(F.lit(0), F.lit(spec.n_states - 1))
-    transition = F.transform(starts, lambda s: fold_events(F.col("events"), s, n, games))
+    per_chunk = rows.groupBy(*keys, chunk.alias("_chunk")).agg(gathered, *marked)
+    per_chunk = per_chunk.withColumns({f"_roles{i}": _roles("_events", p) for i, p in enumerate(specs)})
+
+    def transitions(i: int, path: PathSpec):
+        """The state that the chunk leads to from every state."""
+        return F.transform(F.sequence(F.lit(0), F.lit(path.n_states - 1)),
+                           lambda start: fold_events(F.col(f"_roles{i}"), start, path.n_steps, path.max_games)).alias(f"t{i}")
+
+    def composed(i: int):
+        return F.aggregate(F.col("_chunks"), F.lit(0), lambda state, c: F.element_at(c[f"t{i}"], state + 1))
+
     # Chunks without path events are the identity; NULL drops them from the list while
     # the group itself (and so the player) remains.
-    step_chunk = F.when(F.size("events") > 0, F.struct(F.col("_chunk").alias("c"), transition.alias("t")))
-    vectors = per_chunk.select(*keys, step_chunk.alias("v"))
-    composed = vectors.groupBy(*keys).agg(F.sort_array(F.collect_list("v")).alias("chunks"))
-    state = F.aggregate(F.col("chunks"), F.lit(0), lambda st, c: F.element_at(c["t"], st + 1))
-    return composed.select(*keys, state.alias("state"))
+    entry = F.when(F.size("_events") > 0, F.struct(F.col("_chunk").alias("c"), *[transitions(i, p) for i, p in enumerate(specs)]))
+    players = per_chunk.select(*keys, entry.alias("_v"), *(marks or ())).groupBy(*keys).agg(
+        F.sort_array(F.collect_list("_v")).alias("_chunks"), *[F.bool_or(name).alias(name) for name in marks or ()])
+    return players.select(*keys, *[composed(i).alias(name) for i, name in enumerate(paths)], *(marks or ()))
+
+
+def final_states(rows: DataFrame, spec: PathSpec, chunk_ms: int | None = DEFAULT_CHUNK_MS, keys=("player_uid",), **cols) -> DataFrame:
+    """One row per key group of ``rows``: ``keys`` and the final ``state`` of the fold."""
+    return fold_paths(rows, {"state": spec}, chunk_ms, keys, **cols)
 
 
 def path_depths(rows: DataFrame, spec: PathSpec, chunk_ms: int | None = DEFAULT_CHUNK_MS,
@@ -193,23 +215,17 @@ def path_depths(rows: DataFrame, spec: PathSpec, chunk_ms: int | None = DEFAULT_
     """Final depth of each player's single game (``max_games`` is taken as 1)."""
     single = spec if spec.max_games == 1 else spec.with_games(1)
     states = final_states(rows, single, chunk_ms, keys=(player_col,), **cols)
-    return states.select(player_col, F.col("state").cast("bigint").alias("depth"))
+    return states.select(player_col, F.col("state").cast("int").alias("depth"))
 
 
 def game_depths(rows: DataFrame, spec: PathSpec, chunk_ms: int | None = DEFAULT_CHUNK_MS,
                 player_col: str = "player_uid", **cols) -> DataFrame:
-    """One row per player and game (1-based): finished games at full depth, then the open
-    game if it has started; a player who never entered has game 1 at depth 0."""
-    n = spec.n_steps
+    """One row per player and game that the player started, games numbered from 0: finished
+    games at full depth, then the open one."""
     states = final_states(rows, spec, chunk_ms, keys=(player_col,), **cols)
-    done = F.floor(F.col("state") / F.lit(n)).cast("int")
-    open_depth = F.pmod(F.col("state"), F.lit(n))
-    shown = (F.when(done >= F.lit(spec.max_games), done)
-             .when((open_depth > 0) | (done == 0), done + 1)
-             .otherwise(done))
-    games = states.select(player_col, "state", F.explode(F.sequence(F.lit(0), shown - 1)).alias("g"))
-    return games.select(player_col, (F.col("g") + 1).cast("int").alias("game"),
-                        game_depth(F.col("state"), F.col("g"), n).cast("bigint").alias("depth"))
+    started = F.ceil(F.col("state") / F.lit(spec.n_steps)).cast("int")
+    games = states.where("state > 0").select(player_col, "state", F.explode(F.sequence(F.lit(0), started - 1)).alias("game"))
+    return games.select(player_col, "game", game_depth(F.col("state"), F.col("game"), spec.n_steps).cast("int").alias("depth"))
 
 
 def reach_vectors(rows: DataFrame, spec: PathSpec, chunk_ms: int | None = DEFAULT_CHUNK_MS,
@@ -274,7 +290,7 @@ def reach_text(df: DataFrame, col: str = "reach") -> DataFrame:
     return df.withColumn(col, array_text(F.col(col)))
 
 
-__all__ = ["PathSpec", "PathSpecError", "load_path_spec", "step_lookup", "final_states",
+__all__ = ["PathSpec", "PathSpecError", "load_path_spec", "step_lookup", "fold_paths", "final_states",
            "path_depths", "game_depths", "reach_vectors", "merge_reach_vectors", "step_totals",
            "reach_text", "advance", "spec_checks", "load_valid_specs", "depths_by_spec", "step_totals_by",
            "depth_distribution", "conversion", "games_finished", "step_times", "step_waits"]
@@ -285,7 +301,7 @@ def spec_checks(specs: DataFrame) -> DataFrame:
 
     The checks are those of ``PathSpec``, in the same order: a code used twice, a cancel
     that does not roll back below the depth it undoes, no step codes, steps not numbered
-    0, 1, ... without gaps, more steps than slots per game.
+    0, 1, ... without gaps, more steps than slots per game, more than 1000 codes.
     """
     step = F.when(F.col("cancel_to").isNull(), F.col("step"))
     bad_cancel = F.col("cancel_to").isNotNull() & ~((F.col("cancel_to") >= 0) & (F.col("cancel_to") < F.col("step")))
@@ -299,85 +315,31 @@ def spec_checks(specs: DataFrame) -> DataFrame:
               .when(F.col("bad_cancel") == 1, F.lit("a cancel code does not roll back below the depth it undoes"))
               .when(F.col("n_steps") == 0, F.lit("no step codes"))
               .when((F.col("lo") != 0) | (F.col("hi") != F.col("n_steps") - 1), F.lit("steps are not numbered 0, 1, ... without gaps"))
-              .when(F.col("n_steps") > SLOTS_PER_GAME, F.lit("more steps than slots per game")))
+              .when(F.col("n_steps") > SLOTS_PER_GAME, F.lit("more steps than slots per game"))
+              .when(F.col("n_codes") > MAX_CODES, F.lit(f"more than {MAX_CODES} codes")))
     return per.select("funnel_id", F.col("n_codes").cast("bigint"), F.col("n_steps").cast("bigint"),
                       reason.isNull().alias("valid"), reason.alias("reason"))
 
 
 def load_valid_specs(specs: DataFrame, max_games: int = 1) -> dict:
-    """Every usable path of a ``funnel_specs`` table, by name; unusable ones are skipped, as are
-    those of more than ``MAX_SPEC_ROWS`` codes."""
-    short = specs.groupBy("funnel_id").count().where(F.col("count") <= MAX_SPEC_ROWS)
-    rows = specs.join(short, "funnel_id", "left_semi").select("funnel_id", "logtype", "step", "cancel_to").collect()
+    """Every path of a ``funnel_specs`` table that ``spec_checks`` finds usable, by name."""
+    usable = spec_checks(specs).where("valid").select("funnel_id")
     grouped: dict[str, list] = {}
-    for r in rows:
-        grouped.setdefault(r["funnel_id"], []).append((r["logtype"], r["step"], r["cancel_to"]))
-    found = {}
-    for name, spec_rows in sorted(grouped.items()):
-        try:
-            found[name] = PathSpec.from_rows(spec_rows, max_games=max_games)
-        except PathSpecError:
-            continue
-    return found
+    for name, *row in specs.join(usable, "funnel_id", "left_semi").select("funnel_id", "logtype", "step", "cancel_to").collect():
+        grouped.setdefault(name, []).append(row)
+    return {name: PathSpec.from_rows(rows, max_games) for name, rows in sorted(grouped.items())}
 
 
 def depths_by_spec(rows: DataFrame, specs: dict, chunk_ms: int | None = DEFAULT_CHUNK_MS,
-                   player_col: str = "player_uid", time_col: str = "time_ms", id_col: str = "log_id",
-                   code_col: str = "logtype") -> DataFrame:
-    """Final single-game depth of every player under each path of ``specs``, in one pass.
-
-    The events of all paths are gathered once per (player, chunk); each event's role under
-    each path is looked up once, and the per-path states are composed side by side.
-    """
+                   player_col: str = "player_uid", **cols) -> DataFrame:
+    """Final single-game depth of every player under each path of ``specs``, in one pass."""
     if not specs:
         raise PathSpecError("no usable path")
-    names = sorted(specs)
-    singles = [specs[n] if specs[n].max_games == 1 else specs[n].with_games(1) for n in names]
-    codes = sorted({c for s in singles for c in list(s.step_of()) + list(s.cancels)})
-    code = F.col(code_col)
-    event = F.when(code.isin(codes), F.struct(F.col(time_col).alias("t"), F.col(id_col).alias("id"),
-                                              code.alias("code")))
-    gather = F.collect_set if min(s.n_steps for s in singles) >= 2 else F.collect_list
-
-    def roles(spec):
-        """Each event's role under ``spec``, looked up once per event."""
-        step_of, back_to, up_to = spec.step_of(), spec.back_to_of(), spec.up_to_of()
-        return lambda e: code_roles(step_of, back_to, up_to, e["code"])
-
-    def fold(role_list, start, spec):
-        return F.aggregate(role_list, start, lambda st, r: advance(
-            st, r["step"], r["back_to"], r["up_to"], spec.n_steps, 1))
-
-    def with_roles(df):
-        return df.select("*", *[F.transform("events", roles(s)).alias(f"r{i}") for i, s in enumerate(singles)])
-
-    if chunk_ms is None:
-        grouped = with_roles(rows.groupBy(player_col).agg(F.sort_array(gather(event)).alias("events")))
-        states = [fold(F.col(f"r{i}"), F.lit(0), s).alias(f"s{i}") for i, s in enumerate(singles)]
-        folded = grouped.select(player_col, *states)
-    else:
-        chunk = F.floor(epoch_ms(rows, time_col) / F.lit(int(chunk_ms))).cast("bigint")
-        per_chunk = with_roles(rows.groupBy(player_col, chunk.alias("_chunk")).agg(
-            F.sort_array(gather(event)).alias("events")))
-
-        def from_each_state(i, spec):
-            return lambda st: fold(F.col(f"r{i}"), st, spec)
-
-        def through(i):
-            return lambda st, c: F.element_at(c[f"t{i}"], st + 1)
-
-        vectors = [F.transform(F.sequence(F.lit(0), F.lit(s.n_states - 1)), from_each_state(i, s)).alias(f"t{i}")
-                   for i, s in enumerate(singles)]
-        entry = F.when(F.size("events") > 0, F.struct(F.col("_chunk").alias("c"), *vectors))
-        composed = (per_chunk.select(player_col, entry.alias("v")).groupBy(player_col)
-                    .agg(F.sort_array(F.collect_list("v")).alias("chunks")))
-        states = [F.aggregate(F.col("chunks"), F.lit(0), through(i)).alias(f"s{i}") for i in range(len(singles))]
-        folded = composed.select(player_col, *states)
-    pairs = F.explode(F.array(*[F.struct(F.lit(n).alias("funnel_id"), F.col(f"s{i}").alias("depth"))
-                                for i, n in enumerate(names)]))
-    return (folded.select(player_col, pairs.alias("p"))
-            .select(F.col("p.funnel_id").alias("funnel_id"), player_col,
-                    F.col("p.depth").cast("bigint").alias("depth")))
+    columns = {f"s{i}": specs[name].with_games(1) for i, name in enumerate(specs)}
+    depths = fold_paths(rows, columns, chunk_ms, (player_col,), **cols)
+    pairs = F.explode(F.array(*[F.struct(F.lit(name).alias("funnel_id"), F.col(c).cast("int").alias("depth"))
+                                for name, c in zip(specs, columns)]))
+    return depths.select(player_col, pairs.alias("p")).select("p.funnel_id", player_col, "p.depth")
 
 
 def step_times(rows: DataFrame, spec: PathSpec, chunk_ms: int = DEFAULT_CHUNK_MS, player_col: str = "player_uid",
@@ -399,9 +361,9 @@ def step_times(rows: DataFrame, spec: PathSpec, chunk_ms: int = DEFAULT_CHUNK_MS
         return at(depth, F.when(depth > state["depth"], raised).otherwise(state["times"]))
 
     chunk = F.floor(F.col(time_col) / F.lit(chunk_ms))
-    chunks = rows.groupBy(player_col, chunk.alias("_chunk")).agg(
-        F.sort_array(_gather(spec)(_path_event(spec, time_col, id_col, code_col))).alias("events"))
-    ends = F.transform(F.sequence(F.lit(0), F.lit(spec.n_steps)), lambda s: F.aggregate("events", at(s, unset), after))
+    chunks = rows.groupBy(player_col, chunk.alias("_chunk")).agg(_gathered_events([spec], time_col, id_col, code_col).alias("events"))
+    chunks = chunks.withColumn("parts", F.zip_with("events", _roles("events", spec), lambda e, r: F.struct(e["t"].alias("t"), r["step"].alias("step"), r["back_to"].alias("back_to"), r["up_to"].alias("up_to"))))
+    ends = F.transform(F.sequence(F.lit(0), F.lit(spec.n_steps)), lambda s: F.aggregate("parts", at(s, unset), after))
     entry = F.when(F.size("events") > 0, F.struct(F.col("_chunk").alias("c"), ends.alias("ends")))
     players = chunks.select(player_col, entry.alias("v")).groupBy(player_col).agg(F.sort_array(F.collect_list("v")).alias("chunks"))
 

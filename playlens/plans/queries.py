@@ -30,7 +30,7 @@ TZ = "Asia/Shanghai"
 # The log's span in local dates: the first day and the day after the last.
 LOG_FIRST_DATE = "20171116"
 LOG_END_DATE = "20171201"
-DEFAULT_PATH = "default"
+DEFAULT_PATH = game_path.PathSpec.default()
 MAX_GAMES = 5
 
 
@@ -292,7 +292,7 @@ def launched_runs(spark, data_dir, tz=TZ, encoding: str = "GB2312", output_root:
             raise MissingSourceError(f"no database {database!r}")
         return bind_log(read_table(spark, data_dir, tables[database]))
 
-    outcomes = launch_runs(spark, read_table(spark, data_dir, "launch_args"), read_log, _spec(spark, data_dir), tz,
+    outcomes = launch_runs(spark, read_table(spark, data_dir, "launch_args"), read_log, DEFAULT_PATH, tz,
                            output_root or new_work_path(spark, "runs"), encoding=encoding)
     rows = []
     for o in outcomes:
@@ -308,125 +308,107 @@ def start_date_window(spark, data_dir, tz=TZ) -> DataFrame:
 
 # Path -----------------------------------------------------------------------------------
 
-def _spec(spark, data_dir, funnel_id=DEFAULT_PATH, max_games=1) -> game_path.PathSpec:
-    return game_path.load_path_spec(read_table(spark, data_dir, "funnel_specs"), funnel_id, max_games)
-
-
-def step_lookup(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_PATH) -> DataFrame:
+def step_lookup(spark, data_dir, start_date=START_DATE, tz=TZ, path=DEFAULT_PATH) -> DataFrame:
     """Each first-day row's path step, or the depths its cancel code rolls back."""
-    return game_path.step_lookup(_day_one(spark, data_dir, start_date, tz), _spec(spark, data_dir, funnel_id))
+    return game_path.step_lookup(_day_one(spark, data_dir, start_date, tz), path)
 
 
-def ordered_path(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_PATH) -> DataFrame:
+def ordered_path(spark, data_dir, start_date=START_DATE, tz=TZ, path=DEFAULT_PATH) -> DataFrame:
     """Final path depth per first-day player with cancel codes ignored."""
-    spec = _spec(spark, data_dir, funnel_id)
-    plain = game_path.PathSpec(spec.steps, {}, 1)
+    plain = game_path.PathSpec(path.steps, {}, 1)
     return game_path.path_depths(_day_one(spark, data_dir, start_date, tz), plain)
 
 
-def path_with_cancel(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_PATH) -> DataFrame:
+def path_with_cancel(spark, data_dir, start_date=START_DATE, tz=TZ, path=DEFAULT_PATH) -> DataFrame:
     """Final path depth per first-day player, cancel codes rolling unfinished paths back."""
-    return game_path.path_depths(_day_one(spark, data_dir, start_date, tz), _spec(spark, data_dir, funnel_id))
+    return game_path.path_depths(_day_one(spark, data_dir, start_date, tz), path)
 
 
-def multi_game_path(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_PATH,
+def multi_game_path(spark, data_dir, start_date=START_DATE, tz=TZ, path=DEFAULT_PATH,
                       max_games=MAX_GAMES) -> DataFrame:
     """Depth per first-day player and game, up to five games."""
-    spec = _spec(spark, data_dir, funnel_id, max_games)
-    return game_path.game_depths(_day_one(spark, data_dir, start_date, tz), spec)
+    path = path.with_games(max_games)
+    return game_path.game_depths(_day_one(spark, data_dir, start_date, tz), path)
 
 
-def reach_vector(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_PATH) -> DataFrame:
+def reach_vector(spark, data_dir, start_date=START_DATE, tz=TZ, path=DEFAULT_PATH) -> DataFrame:
     """Per first-day player, the 50 reach flags as text."""
-    vectors = game_path.reach_vectors(_day_one(spark, data_dir, start_date, tz), _spec(spark, data_dir, funnel_id))
+    vectors = game_path.reach_vectors(_day_one(spark, data_dir, start_date, tz), path)
     return game_path.reach_text(vectors)
 
 
-def reach_vector_merge(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_PATH) -> DataFrame:
+def reach_vector_merge(spark, data_dir, start_date=START_DATE, tz=TZ, path=DEFAULT_PATH) -> DataFrame:
     """Per player, the slot-wise sum of its reach vectors of each window day."""
-    spec = _spec(spark, data_dir, funnel_id)
     rows = _windowed(spark, data_dir, start_date, tz).where(F.col("day_id") <= 3)
-    daily = game_path.reach_vectors(rows, spec, keys=("player_uid", "day_id"))
+    daily = game_path.reach_vectors(rows, path, keys=("player_uid", "day_id"))
     return game_path.reach_text(game_path.merge_reach_vectors(daily))
 
 
-def path_step_totals(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_PATH) -> DataFrame:
+def path_step_totals(spark, data_dir, start_date=START_DATE, tz=TZ, path=DEFAULT_PATH) -> DataFrame:
     """Number of first-day players reaching each path step."""
-    spec = _spec(spark, data_dir, funnel_id)
-    return game_path.step_totals(game_path.path_depths(_day_one(spark, data_dir, start_date, tz), spec), spec)
+    return game_path.step_totals(game_path.path_depths(_day_one(spark, data_dir, start_date, tz), path), path)
 
 
 def daily_path_step_totals(spark, data_dir, start_date=START_DATE, tz=TZ,
-                             funnel_id=DEFAULT_PATH) -> DataFrame:
+                             path=DEFAULT_PATH) -> DataFrame:
     """Players reaching each path step on each of the window's three days, each day's
     events folded on their own."""
-    spec = _spec(spark, data_dir, funnel_id)
     rows = _windowed(spark, data_dir, start_date, tz).where(F.col("day_id") <= 3)
-    states = game_path.final_states(rows, spec, keys=("player_uid", "day_id"))
-    return game_path.step_totals_by(states.select("day_id", F.col("state").alias("depth")), spec, ["day_id"])
+    states = game_path.final_states(rows, path, keys=("player_uid", "day_id"))
+    return game_path.step_totals_by(states.select("day_id", F.col("state").alias("depth")), path, ["day_id"])
 
 
-def new_user_path(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_PATH) -> DataFrame:
+def new_user_path(spark, data_dir, start_date=START_DATE, tz=TZ, path=DEFAULT_PATH) -> DataFrame:
     """First-day path step totals for the start date's new users and for everyone else."""
-    rows = _day_one(spark, data_dir, start_date, tz)
-    depths = game_path.path_depths(rows, _spec(spark, data_dir, funnel_id))
-    new = audience.new_users(rows).withColumn("_new", F.lit(True))
-    cohort = F.when(F.col("_new"), F.lit("new")).otherwise(F.lit("existing"))
-    joined = depths.join(new, depths["player_uid"].eqNullSafe(new["player_uid"]), "left") \
-        .select(cohort.alias("cohort"), depths["depth"])
-    return game_path.step_totals_by(joined, _spec(spark, data_dir, funnel_id), ["cohort"])
+    marks = {"is_new": F.col("logtype") == timeline.NEW_ACCOUNT_CODE}
+    depths = game_path.fold_paths(_day_one(spark, data_dir, start_date, tz), {"depth": path}, marks=marks)
+    cohort = F.when(F.col("is_new"), "new").otherwise("existing").alias("cohort")
+    return game_path.step_totals_by(depths.select(cohort, "depth"), path, ["cohort"])
 
 
-def path_by_channel(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_PATH) -> DataFrame:
+def path_by_channel(spark, data_dir, start_date=START_DATE, tz=TZ, path=DEFAULT_PATH) -> DataFrame:
     """First-day path step totals per normalised install channel of the player registry.
 
     Players missing from the registry (and the NULL player) form the group 'unregistered'.
     The depths are already partitioned by player, so the join shuffles only the registry.
     """
-    spec = _spec(spark, data_dir, funnel_id)
-    depths = game_path.path_depths(_day_one(spark, data_dir, start_date, tz), spec)
+    depths = game_path.path_depths(_day_one(spark, data_dir, start_date, tz), path)
     registry = read_table(spark, data_dir, "players").select(
         "player_uid", audience.normalised_channel(F.col("channel")).alias("channel"))
     joined = depths.join(registry, "player_uid", "left").select(
         F.coalesce(F.col("channel"), F.lit("unregistered")).alias("channel"), "depth")
-    return game_path.step_totals_by(joined, spec, ["channel"])
+    return game_path.step_totals_by(joined, path, ["channel"])
 
 
 def path_depth_distribution(spark, data_dir, start_date=START_DATE, tz=TZ,
-                              funnel_id=DEFAULT_PATH) -> DataFrame:
+                              path=DEFAULT_PATH) -> DataFrame:
     """Number of first-day players at each final path depth."""
-    spec = _spec(spark, data_dir, funnel_id)
-    return game_path.depth_distribution(game_path.path_depths(_day_one(spark, data_dir, start_date, tz), spec))
+    return game_path.depth_distribution(game_path.path_depths(_day_one(spark, data_dir, start_date, tz), path))
 
 
-def path_conversion(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_PATH) -> DataFrame:
+def path_conversion(spark, data_dir, start_date=START_DATE, tz=TZ, path=DEFAULT_PATH) -> DataFrame:
     """First-day step totals with the share kept from the previous step and from the entry."""
-    return game_path.conversion(path_step_totals(spark, data_dir, start_date, tz, funnel_id))
+    return game_path.conversion(path_step_totals(spark, data_dir, start_date, tz, path))
 
 
-def step_durations(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_PATH) -> DataFrame:
+def step_durations(spark, data_dir, start_date=START_DATE, tz=TZ, path=DEFAULT_PATH) -> DataFrame:
     """How long first-day players take from each path step to the next: median and 90th percentile."""
-    spec = _spec(spark, data_dir, funnel_id)
-    times = game_path.step_times(_day_one(spark, data_dir, start_date, tz), spec)
-    return game_path.step_waits(stored(times, "step-times"), spec)
+    times = game_path.step_times(_day_one(spark, data_dir, start_date, tz), path)
+    return game_path.step_waits(stored(times, "step-times"), path)
 
 
-def cancel_effect(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_PATH) -> DataFrame:
+def cancel_effect(spark, data_dir, start_date=START_DATE, tz=TZ, path=DEFAULT_PATH) -> DataFrame:
     """How many first-day players end lower because of cancel codes (they never end higher)."""
-    spec = _spec(spark, data_dir, funnel_id)
-    rows = _day_one(spark, data_dir, start_date, tz)
-    with_cancel = game_path.path_depths(rows, spec)
-    plain = game_path.path_depths(rows, game_path.PathSpec(spec.steps, {}, 1)).withColumnRenamed("depth", "plain")
-    joined = with_cancel.join(plain, with_cancel["player_uid"].eqNullSafe(plain["player_uid"]))
-    return joined.agg(F.count(F.lit(1)).alias("n_players"),
-                      F.count(F.when(F.col("depth") != F.col("plain"), True)).alias("n_changed"))
+    both = {"depth": path, "plain": game_path.PathSpec(path.steps, {}, 1)}
+    depths = game_path.fold_paths(_day_one(spark, data_dir, start_date, tz), both)
+    return depths.agg(F.count(F.lit(1)).alias("n_players"), F.count_if(F.col("depth") != F.col("plain")).alias("n_changed"))
 
 
-def games_finished_distribution(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_PATH,
+def games_finished_distribution(spark, data_dir, start_date=START_DATE, tz=TZ, path=DEFAULT_PATH,
                                 max_games=MAX_GAMES) -> DataFrame:
     """Number of first-day players per count of finished games, up to five games."""
-    spec = _spec(spark, data_dir, funnel_id, max_games)
-    return game_path.games_finished(game_path.final_states(_day_one(spark, data_dir, start_date, tz), spec), spec)
+    path = path.with_games(max_games)
+    return game_path.games_finished(game_path.final_states(_day_one(spark, data_dir, start_date, tz), path), path)
 
 
 def path_spec_check(spark, data_dir) -> DataFrame:
@@ -442,17 +424,17 @@ def path_by_spec(spark, data_dir, start_date=START_DATE, tz=TZ) -> DataFrame:
 
 # Reports ----------------------------------------------------------------------------------
 
-def report_transpose(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_PATH) -> DataFrame:
+def report_transpose(spark, data_dir, start_date=START_DATE, tz=TZ, path=DEFAULT_PATH) -> DataFrame:
     """The first-day path result laid out as report lines, players in id order."""
-    vectors = game_path.reach_vectors(_day_one(spark, data_dir, start_date, tz), _spec(spark, data_dir, funnel_id))
+    vectors = game_path.reach_vectors(_day_one(spark, data_dir, start_date, tz), path)
     return report.transpose_report(vectors, [F.col("player_uid").asc_nulls_first()])
 
 
-def report_csv_sink(spark, data_dir, start_date=START_DATE, tz=TZ, funnel_id=DEFAULT_PATH,
+def report_csv_sink(spark, data_dir, start_date=START_DATE, tz=TZ, path=DEFAULT_PATH,
                     encoding: str = "GB2312", out_path: str | None = None) -> DataFrame:
     """Write the first-day path result as a CSV report in ``encoding`` and read it back."""
-    vectors = game_path.reach_vectors(_day_one(spark, data_dir, start_date, tz), _spec(spark, data_dir, funnel_id))
-    path = os.path.join(out_path or new_work_path(spark, "report"), "path.csv")
-    report.write_csv_report(vectors, path, encoding)
-    return report.read_csv_report(spark, path, "player_uid BIGINT, reach STRING", encoding)
+    vectors = game_path.reach_vectors(_day_one(spark, data_dir, start_date, tz), path)
+    target = os.path.join(out_path or new_work_path(spark, "report"), "path.csv")
+    report.write_csv_report(vectors, target, encoding)
+    return report.read_csv_report(spark, target, "player_uid BIGINT, reach STRING", encoding)
 

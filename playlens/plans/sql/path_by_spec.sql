@@ -7,7 +7,7 @@ WITH per AS (
   FROM funnel_specs GROUP BY funnel_id),
 valid AS (
   SELECT funnel_id, n_steps FROM per
-  WHERE n_distinct = n_codes AND bad_cancel = 0 AND n_steps > 0 AND lo = 0 AND hi = n_steps - 1 AND n_steps <= 10),
+  WHERE n_distinct = n_codes AND bad_cancel = 0 AND n_steps > 0 AND lo = 0 AND hi = n_steps - 1 AND n_steps <= 10 AND n_codes <= 1000),
 d1 AS (SELECT * FROM game_log WHERE time_ms >= 1510934400000 AND time_ms < 1511020800000),
 players AS (SELECT DISTINCT player_uid FROM d1),
 ev AS (
@@ -22,6 +22,6 @@ st AS (
                                 WHEN x.b IS NOT NULL THEN CASE WHEN acc % x.n > x.b AND acc % x.n <= x.u THEN acc - acc % x.n + x.b ELSE acc END
                                 WHEN acc % x.n = x.st THEN acc + 1 ELSE acc END, 0) AS depth
   FROM ev GROUP BY funnel_id, player_uid)
-SELECT v.funnel_id, p.player_uid, CAST(coalesce(st.depth, 0) AS BIGINT) AS depth
+SELECT v.funnel_id, p.player_uid, CAST(coalesce(st.depth, 0) AS INTEGER) AS depth
 FROM valid v CROSS JOIN players p
 LEFT JOIN st ON st.funnel_id = v.funnel_id AND st.player_uid IS NOT DISTINCT FROM p.player_uid

@@ -10,7 +10,8 @@ r AS (
                  WHEN bad_cancel = 1 THEN 'a cancel code does not roll back below the depth it undoes'
                  WHEN n_steps = 0 THEN 'no step codes'
                  WHEN lo <> 0 OR hi <> n_steps - 1 THEN 'steps are not numbered 0, 1, ... without gaps'
-                 WHEN n_steps > 10 THEN 'more steps than slots per game' END AS reason
+                 WHEN n_steps > 10 THEN 'more steps than slots per game'
+                 WHEN n_codes > 1000 THEN 'more than 1000 codes' END AS reason
   FROM per)
 SELECT funnel_id, CAST(n_codes AS BIGINT) AS n_codes, CAST(n_steps AS BIGINT) AS n_steps,
        reason IS NULL AS valid, reason

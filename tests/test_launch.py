@@ -79,7 +79,7 @@ def test_runs_read_their_own_database_and_fail_alone(spark, scratch):
     outcomes = launch_runs(spark, spark.createDataFrame(runs, SCHEMA), read_log, game_path.PathSpec.default(), tz="Asia/Shanghai")
     assert [bool(o["path"]) for o in outcomes] == [True, False, False, True]
     assert [o["reason"] is None for o in outcomes] == [True, False, False, True]
-    assert "3" in spark.read.text(outcomes[3]["path"]).first()[0] and all(o["started"] for o in outcomes)
+    assert any(line[0].startswith("3,") for line in spark.read.text(outcomes[3]["path"]).collect()) and all(o["started"] for o in outcomes)
 
 
 def _python_options(args):

@@ -57,7 +57,7 @@ def test_multi_game_depths(log, chunk_ms):
     got = {}
     for r in game_path.game_depths(log, game_path.PathSpec.default(max_games=5), chunk_ms).collect():
         got.setdefault(r.player_uid, {})[r.game] = r.depth
-    want = {p: {i + 1: d for i, d in enumerate(games)} for p, (_, _, games) in CASES.items()}
+    want = {p: dict(enumerate(games)) for p, (_, _, games) in CASES.items() if any(games)}
     assert got == want
 
 

@@ -73,3 +73,12 @@ def test_many_short_paths_are_all_loaded(spark):
     rows += [("long", str(k), k, None) for k in range(1001)]
     specs = spark.createDataFrame(rows, "funnel_id string, logtype string, step int, cancel_to int")
     assert set(game_path.load_valid_specs(specs)) == {f"path{i}" for i in range(400)}
+
+
+def test_paths_of_too_many_codes_are_rejected_with_a_reason(spark):
+    rows = [(name, code, min(code, 1), None) for name, n in [("long", 1001), ("full", 1000)] for code in range(n)]
+    specs = spark.createDataFrame(rows, "funnel_id string, logtype bigint, step int, cancel_to int")
+    assert {r.funnel_id: r.reason for r in game_path.spec_checks(specs).collect()} == {"long": "more than 1000 codes", "full": None}
+    assert set(game_path.load_valid_specs(specs)) == {"full"}
+    with pytest.raises(game_path.PathSpecError):
+        game_path.load_path_spec(specs, "long")

@@ -89,7 +89,7 @@ def test_totals_never_rise_and_one_game_equals_single(spark):
     assert all(a >= b for a, b in zip(totals, totals[1:]))
     single = {r.player_uid: r.depth for r in game_path.path_depths(df, spec).collect()}
     games = {r.player_uid: r.depth for r in game_path.game_depths(df, spec.with_games(1)).collect()}
-    assert single == games
+    assert {p: d for p, d in single.items() if d} == games
 
 
 def test_other_path_shapes(spark):

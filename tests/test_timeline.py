@@ -92,7 +92,6 @@ def test_calendar_days_differ_from_buckets_across_clock_change(spark):
 
 @pytest.mark.parametrize("session_zone", ["UTC", "America/Los_Angeles"])
 def test_timestamp_event_times_match_epoch_ms(spark, scratch, session_zone):
-    from playlens.operators import path
     old = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", session_zone)
     try:
