@@ -14,7 +14,6 @@ does for requested runs.
 from __future__ import annotations
 
 import sys
-from datetime import datetime
 
 from playlens.operators import game_path
 from playlens.plans.daily_job import JobOptions, run_daily_job
@@ -48,7 +47,7 @@ def main(argv: list[str]) -> int:
                          output_name=decision["output_name"], db_name=decision["db_name"],
                          tz=extra.get("tz", "UTC"), encoding=extra.get("encoding", "UTF-8"),
                          transposed=extra.get("layout") == "transposed")
-    run = run_daily_job(log, options, spec, run_label=datetime.now().strftime("%Y%m%d_%H%M%S"))
+    run = run_daily_job(log, options, spec)
     print(f"{run.path}\nfirst-day events: {run.day_events}\nplayers in the window: {run.active_players}")
     return 0
 

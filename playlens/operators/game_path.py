@@ -171,22 +171,22 @@ def _roles(events, path: PathSpec):
 
 
 def fold_paths(rows: DataFrame, paths: dict, chunk_ms: int | None = DEFAULT_CHUNK_MS, keys=("player_uid",),
-               marks: dict | None = None, time_col: str = "time_ms", id_col: str = "log_id",
+               counts: dict | None = None, time_col: str = "time_ms", id_col: str = "log_id",
                code_col: str = "logtype") -> DataFrame:
     """The final state of every key group of ``rows`` under each of ``paths``, in one pass.
 
-    ``paths`` maps the name of a result column to its path.  ``marks`` maps further names to
-    conditions; such a column says whether any row of the group meets its condition.
+    ``paths`` maps the name of a result column to its path.  ``counts`` maps further names to
+    conditions; such a column tells how many rows of the group meet its condition.
     """
     keys, specs = list(keys), list(paths.values())
-    marked = [F.coalesce(F.bool_or(condition), F.lit(False)).alias(name) for name, condition in (marks or {}).items()]
+    counted = [F.count_if(condition).alias(name) for name, condition in (counts or {}).items()]
     gathered = _gathered_events(specs, time_col, id_col, code_col).alias("_events")
     if chunk_ms is None:
-        folded = rows.groupBy(*keys).agg(gathered, *marked)
+        folded = rows.groupBy(*keys).agg(gathered, *counted)
         states = [fold_events(_roles("_events", p), F.lit(0), p.n_steps, p.max_games).alias(name) for name, p in paths.items()]
-        return folded.select(*keys, *states, *(marks or ()))
+        return folded.select(*keys, *states, *(counts or ()))
     chunk = F.floor(epoch_ms(rows, time_col) / F.lit(int(chunk_ms))).cast("bigint")
-    per_chunk = rows.groupBy(*keys, chunk.alias("_chunk")).agg(gathered, *marked)
+    per_chunk = rows.groupBy(*keys, chunk.alias("_chunk")).agg(gathered, *counted)
     per_chunk = per_chunk.withColumns({f"_roles{i}": _roles("_events", p) for i, p in enumerate(specs)})
 
     def transitions(i: int, path: PathSpec):
@@ -200,9 +200,9 @@ def fold_paths(rows: DataFrame, paths: dict, chunk_ms: int | None = DEFAULT_CHUN
     # Chunks without path events are the identity; NULL drops them from the list while
     # the group itself (and so the player) remains.
     entry = F.when(F.size("_events") > 0, F.struct(F.col("_chunk").alias("c"), *[transitions(i, p) for i, p in enumerate(specs)]))
-    players = per_chunk.select(*keys, entry.alias("_v"), *(marks or ())).groupBy(*keys).agg(
-        F.sort_array(F.collect_list("_v")).alias("_chunks"), *[F.bool_or(name).alias(name) for name in marks or ()])
-    return players.select(*keys, *[composed(i).alias(name) for i, name in enumerate(paths)], *(marks or ()))
+    players = per_chunk.select(*keys, entry.alias("_v"), *(counts or ())).groupBy(*keys).agg(
+        F.sort_array(F.collect_list("_v")).alias("_chunks"), *[F.sum(name).alias(name) for name in counts or ()])
+    return players.select(*keys, *[composed(i).alias(name) for i, name in enumerate(paths)], *(counts or ()))
 
 
 def final_states(rows: DataFrame, spec: PathSpec, chunk_ms: int | None = DEFAULT_CHUNK_MS, keys=("player_uid",), **cols) -> DataFrame:
@@ -228,12 +228,16 @@ def game_depths(rows: DataFrame, spec: PathSpec, chunk_ms: int | None = DEFAULT_
     return games.select(player_col, "game", game_depth(F.col("state"), F.col("game"), spec.n_steps).cast("int").alias("depth"))
 
 
+def reach_of(state, spec: PathSpec):
+    """The reach flags of a final state."""
+    return reach_vector(state, spec.n_steps, spec.slots_per_game, spec.game_slots)
+
+
 def reach_vectors(rows: DataFrame, spec: PathSpec, chunk_ms: int | None = DEFAULT_CHUNK_MS,
                   keys=("player_uid",), **cols) -> DataFrame:
     """Per key group, the 0/1 reach flags at slot ``game * slots_per_game + step``."""
     states = final_states(rows, spec, chunk_ms, keys=keys, **cols)
-    vector = reach_vector(F.col("state"), spec.n_steps, spec.slots_per_game, spec.game_slots)
-    return states.select(*keys, vector.alias("reach"))
+    return states.select(*keys, reach_of(F.col("state"), spec).alias("reach"))
 
 
 def merge_reach_vectors(vectors: DataFrame, key: str = "player_uid", size: int | None = None) -> DataFrame:

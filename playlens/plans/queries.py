@@ -14,8 +14,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playlens.functions.calendar import local_midnight_ms, parse_start_date
-from playlens.operators import approx, audience, game_path, matches, quality, report, sequences, sessions, timeline
+from playlens.functions.calendar import local_date, local_midnight_ms, parse_start_date
+from playlens.operators import approx, audience, daily_figures, game_path, matches, quality, report, sequences, sessions, timeline
 from playlens.operators.ordering import with_position
 from playlens.plans.daily_job import launch_runs
 from playlens.plans.launch import launch_options, start_date_windows
@@ -279,11 +279,11 @@ def launch_args_parse(spark, data_dir) -> DataFrame:
     return launch_options(read_table(spark, data_dir, "launch_args"))
 
 
-def launched_runs(spark, data_dir, tz=TZ, encoding: str = "GB2312", output_root: str | None = None) -> DataFrame:
+def launched_runs(spark, data_dir, tz=TZ, encoding: str = "GB2312", output_root: str | None = None, path=DEFAULT_PATH) -> DataFrame:
     """Carry out every requested run on the database it names, and how each ended.
 
-    Each run's report is written to a folder of its own below ``output_root`` (a new folder
-    under the shared checkpoint folder by default).
+    Each run's report is written to its own ``outputPath`` as seen from ``output_root`` (a new
+    folder under the shared checkpoint folder by default).
     """
     tables = {None: "game_log", "game_db": "game_log", "other_db": "other_log"}
 
@@ -292,7 +292,7 @@ def launched_runs(spark, data_dir, tz=TZ, encoding: str = "GB2312", output_root:
             raise MissingSourceError(f"no database {database!r}")
         return bind_log(read_table(spark, data_dir, tables[database]))
 
-    outcomes = launch_runs(spark, read_table(spark, data_dir, "launch_args"), read_log, DEFAULT_PATH, tz,
+    outcomes = launch_runs(spark, read_table(spark, data_dir, "launch_args"), read_log, path, tz,
                            output_root or new_work_path(spark, "runs"), encoding=encoding)
     rows = []
     for o in outcomes:
@@ -301,6 +301,23 @@ def launched_runs(spark, data_dir, tz=TZ, encoding: str = "GB2312", output_root:
     return spark.createDataFrame(rows, "run_id bigint, status string, n_events bigint, n_players bigint, step_totals array<bigint>")
 
 
+def incremental_daily_figures(spark, data_dir, tz=TZ, state_path: str | None = None) -> DataFrame:
+    """Daily events, players and new users, kept up to date as each arrival date's rows come in.
+
+    The state is kept in tables below ``state_path`` (a new folder under the shared checkpoint
+    folder by default); a later call with the same folder takes only the arrival dates it lacks.
+    """
+    log, state = _log(spark, data_dir), state_path or new_work_path(spark, "daily-figures")
+    arrived = local_date(F.col("ingest_ms"), tz)
+    for (day,) in log.select(arrived.alias("day")).distinct().orderBy("day").collect():
+        start = local_midnight_ms(day, tz)
+        end = local_midnight_ms(day + timedelta(days=1), tz)
+        batch = log.where((F.col("ingest_ms") >= start) & (F.col("ingest_ms") < end))
+        daily_figures.add_batch(batch, state, day.isoformat(), tz)
+    first, end = (parse_start_date(d) for d in (LOG_FIRST_DATE, LOG_END_DATE))
+    return daily_figures.read_figures(spark, state).where((F.col("event_date") >= first) & (F.col("event_date") < end))
+
+
 def start_date_window(spark, data_dir, tz=TZ) -> DataFrame:
     """Validity and window bounds of each requested start date."""
     return start_date_windows(read_table(spark, data_dir, "launch_args"), tz)
@@ -360,9 +377,9 @@ def daily_path_step_totals(spark, data_dir, start_date=START_DATE, tz=TZ,
 
 def new_user_path(spark, data_dir, start_date=START_DATE, tz=TZ, path=DEFAULT_PATH) -> DataFrame:
     """First-day path step totals for the start date's new users and for everyone else."""
-    marks = {"is_new": F.col("logtype") == timeline.NEW_ACCOUNT_CODE}
-    depths = game_path.fold_paths(_day_one(spark, data_dir, start_date, tz), {"depth": path}, marks=marks)
-    cohort = F.when(F.col("is_new"), "new").otherwise("existing").alias("cohort")
+    markers = {"n_markers": F.col("logtype") == timeline.NEW_ACCOUNT_CODE}
+    depths = game_path.fold_paths(_day_one(spark, data_dir, start_date, tz), {"depth": path}, counts=markers)
+    cohort = F.when(F.col("n_markers") > 0, "new").otherwise("existing").alias("cohort")
     return game_path.step_totals_by(depths.select(cohort, "depth"), path, ["cohort"])
 
 

@@ -70,11 +70,12 @@ def new_work_path(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, by: str | None = None) -> DataFrame:
     """``df`` written once as a table under the shared folder and read back.
 
-    Later steps start from the files, so a lost executor costs no recomputation.
+    Later steps start from the files, so a lost executor costs no recomputation.  With ``by`` the
+    table has a folder for each value of that column, of which a filter reads only its own.
     """
     path = new_work_path(df.sparkSession, label)
-    df.write.parquet(path)
+    (df.write.partitionBy(by) if by else df.write).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

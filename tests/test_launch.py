@@ -1,11 +1,14 @@
 """Launch requests: argument parsing, validity and window bounds."""
 
+import re
+
 import pytest
 
 from playlens.plans import launch
 from playlens.plans.daily_job import launch_runs
 from playlens.operators import game_path
 from playlens.sources.database import MissingSourceError
+from playlens.sources.tables import bind_log
 
 SCHEMA = "run_id bigint, args array<string>"
 # Requests made up for the test, covering each way an argument list can be wrong.
@@ -64,27 +67,37 @@ def test_only_valid_runs_start(spark, requests):
 
 
 def test_runs_read_their_own_database_and_fail_alone(spark, scratch):
-    # Two made-up game worlds; the second run's report exists already, the third has no database.
+    # Two made-up game worlds.  The first two runs share a name, the third has no database, the log
+    # of the fourth has a column of the wrong type, and the fifth's name is no possible file name.
     day = 1510934400000
     columns = "time_ms bigint, player_uid bigint, log_id bigint, logtype bigint"
-    logs = {"one": spark.createDataFrame([(day, 1, 1, 1)], columns), "two": spark.createDataFrame([(day, 2, 1, 1), (day, 3, 2, 1)], columns)}
+    logs = {"one": spark.createDataFrame([(day, 1, 1, 1)], columns), "two": spark.createDataFrame([(day, 2, 1, 1), (day, 3, 2, 1)], columns),
+            "text": spark.createDataFrame([(day, 2, 1, "1")], columns.replace("logtype bigint", "logtype string"))}
+    scans = []
 
     def read_log(database):
+        scans.append(database)
         if database not in logs:
             raise MissingSourceError(f"database {database!r} does not exist")
-        return logs[database]
+        return bind_log(logs[database])
 
-    runs = [(i, ["startDate=20171118", f"outputPath={scratch}", f"outputName={name}", f"dbName={database}"])
-            for i, (name, database) in enumerate([("a.csv", "one"), ("a.csv", "two"), ("b.csv", "none"), ("c.csv", "two")])]
+    wanted = [("a.csv", "one"), ("a.csv", "two"), ("b.csv", "none"), ("c.csv", "text"), ("d" * 300, "two"), ("结果.csv", "two")]
+    runs = [(i, ["startDate=20171118", f"outputPath={scratch}", f"outputName={name}", f"dbName={database}"]) for i, (name, database) in enumerate(wanted)]
+    runs.append((6, ["startDate=20171117", f"outputPath={scratch}", "dbName=two"]))
     outcomes = launch_runs(spark, spark.createDataFrame(runs, SCHEMA), read_log, game_path.PathSpec.default(), tz="Asia/Shanghai")
-    assert [bool(o["path"]) for o in outcomes] == [True, False, False, True]
-    assert [o["reason"] is None for o in outcomes] == [True, False, False, True]
-    assert any(line[0].startswith("3,") for line in spark.read.text(outcomes[3]["path"]).collect()) and all(o["started"] for o in outcomes)
+    assert [o["reason"] is None for o in outcomes] == [bool(o["path"]) for o in outcomes] == [True, True, False, False, False, True, True]
+    assert all(o["started"] for o in outcomes) and sorted(scans) == ["none", "one", "text", "two"]
+    for i, players in [(0, {"1"}), (1, {"2", "3"}), (5, {"2", "3"}), (6, set())]:
+        lines = spark.read.text(outcomes[i]["path"]).collect()
+        assert {line[0].split(",")[0] for line in lines} - {"player_uid"} == players
+    assert outcomes[1]["path"] == f"{scratch}/run_1/a.csv"
+    assert re.fullmatch(rf"{scratch}/run_6/\d{{8}}_\d{{6}}_job_result_from_1510848000000\.csv", outcomes[6]["path"])
+    run = outcomes[6]["run"]
+    assert (run.day_events, run.day_players, run.active_players, run.step_totals) == (0, 0, 2, [0] * 5)
 
 
 def _python_options(args):
     """Plain Python reading of the argument rules."""
-    import re
     from datetime import datetime
     opts = {}
     well = True

@@ -55,3 +55,26 @@ def test_depths_totals_and_games(spark, duck, folder, path):
 def test_invalid_paths_fail(rows):
     with pytest.raises(PathSpecError):
         PathSpec.from_rows(rows)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_launched_runs(spark, folder):
+    root, day_ms = data_dir(folder), 86_400_000
+    options = {r.run_id: r for r in queries.launch_args_parse(spark, root).collect()}
+    starts = {r.run_id: r.start_ms for r in queries.start_date_window(spark, root).collect()}
+    logs = {name: spark.read.parquet(f"{root}/{name}.parquet").select("time_ms", "log_id", "logtype", "player_uid").collect() for name in ("game_log", "other_log")}
+    want = {}
+    for run, o in options.items():
+        log = {None: "game_log", "game_db": "game_log", "other_db": "other_log"}.get(o.db_name)
+        if not o.valid or log is None:
+            want[run] = ("failed" if o.valid else "rejected", None, None, None)
+            continue
+        rows = sorted((r for r in logs[log] if r.time_ms is not None and starts[run] <= r.time_ms < starts[run] + day_ms), key=lambda r: (r.time_ms, r.log_id, first(r.logtype)))
+        codes = {}
+        for r in rows:
+            codes.setdefault(r.player_uid, []).append(r.logtype)
+        depths = [brute_state(seen, PathSpec.default()) for seen in codes.values()]
+        want[run] = ("done", len(rows), len(codes), [sum(d > s for d in depths) for s in range(5)])
+    got = queries.launched_runs(spark, root)
+    assert got.dtypes[1:] == [("status", "string"), ("n_events", "bigint"), ("n_players", "bigint"), ("step_totals", "array<bigint>")]
+    assert {r[0]: tuple(r)[1:] for r in got.collect()} == want
