@@ -1,10 +1,10 @@
 """Reports: the transposed result table and CSV files written by the executors.
 
 The transposed report has one line per field: the field name, then that field's value in
-every result row, in the rows' order.  Cells are numbered by a distributed sort, joined in
-segments of ``segment_size`` cells by many tasks, and the segments of a field are joined
-last.  A line still holds one value per result row, so the row-oriented CSV writer is the
-form for large results.
+every result row, in the rows' order.  Cells are numbered by a distributed sort and joined in
+numbered segments of at most ``segment_size`` cells, so no row grows with the result.  Only a file
+of whole lines needs the segments of a field in one place; for large results, write the
+row-oriented CSV.
 
 CSV files are written by the executors (one part file per task) in any Java charset;
 GB2312 needs ``spark.sql.legacy.javaCharsets``, which is switched on only around the read or
@@ -43,26 +43,25 @@ def as_text_columns(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def transpose_report(df: DataFrame, order: list[Column], segment_size: int = SEGMENT_SIZE) -> DataFrame:
-    """One row per field: ``field_pos``, ``field`` and the CSV ``line`` of its values."""
-    fields = df.columns
-    numbered = with_position(as_text_columns(df), order, name="_row")
-    cells = numbered.select(
-        "_row",
-        F.explode(F.array(*[F.struct(F.lit(i).alias("field_pos"), F.lit(name).alias("field"),
-                                     csv_cell(F.col(name)).alias("cell"))
-                            for i, name in enumerate(fields)])).alias("c"))
-    segment = F.floor((F.col("_row") - 1) / F.lit(segment_size)).alias("_seg")
-    segments = (cells.groupBy(F.col("c.field_pos").alias("field_pos"), F.col("c.field").alias("field"), segment)
-                .agg(F.sort_array(F.collect_list(F.struct(F.col("_row"), F.col("c.cell").alias("cell"))))
-                     .alias("cells"))
-                .select("field_pos", "field", "_seg",
-                        F.array_join(F.transform("cells", lambda x: x["cell"]), ",").alias("text")))
-    lines = (segments.groupBy("field_pos", "field")
-             .agg(F.sort_array(F.collect_list(F.struct("_seg", "text"))).alias("parts")))
-    header = csv_cell(F.col("field"))
-    line = F.concat_ws(",", header, F.array_join(F.transform("parts", lambda p: p["text"]), ","))
-    return lines.select(F.col("field_pos").cast("int"), "field", line.alias("line"))
+def transpose_report(df: DataFrame, order: list[str], segment_size: int = SEGMENT_SIZE) -> DataFrame:
+    """The report's lines in segments: ``field_pos``, ``field``, ``segment`` from 0 and its ``cells``.
+
+    The cells of a field, segment by segment, are the field's value in every row of ``df`` by ``order``.
+    """
+    numbered = with_position(df, order, "_row", leading=1)
+    fields = as_text_columns(numbered.select("_row", *df.columns))
+    cells = fields.select("_row", F.posexplode(F.array(*[F.struct(F.lit(name).alias("field"), csv_cell(F.col(name)).alias("cell")) for name in df.columns]))
+                          .alias("field_pos", "c"))
+    segment = F.floor((F.col("_row") - 1) / F.lit(segment_size)).cast("int").alias("segment")
+    gathered = cells.groupBy("field_pos", F.col("c.field").alias("field"), segment).agg(F.sort_array(F.collect_list(F.struct("_row", "c.cell"))).alias("held"))
+    return gathered.select("field_pos", "field", "segment", F.array_join(F.transform("held", lambda h: h["cell"]), ",").alias("cells"))
+
+
+def report_lines(segments: DataFrame) -> DataFrame:
+    """The segments of each field joined to one ``line``, which must fit in a row."""
+    parts = F.sort_array(F.collect_list(F.struct("segment", "cells")))
+    lines = segments.groupBy("field_pos", "field").agg(parts.alias("parts"))
+    return lines.select("field_pos", "field", F.concat_ws(",", csv_cell(F.col("field")), F.array_join(F.transform("parts", lambda p: p["cells"]), ",")).alias("line"))
 
 
 @contextlib.contextmanager
@@ -92,10 +91,10 @@ def write_csv_report(df: DataFrame, path: str, encoding: str = "UTF-8") -> str:
     return path
 
 
-def write_transposed_report(lines: DataFrame, path: str, encoding: str = "UTF-8") -> str:
-    """Write the lines of ``transpose_report`` in field order as a text-like CSV."""
-    ordered = lines.orderBy("field_pos").select("line")
-    with charset_enabled(lines.sparkSession, encoding):
+def write_transposed_report(segments: DataFrame, path: str, encoding: str = "UTF-8") -> str:
+    """Write the segments of ``transpose_report`` as CSV, one whole line per field, in field order."""
+    ordered = report_lines(segments).orderBy("field_pos").select("line")
+    with charset_enabled(segments.sparkSession, encoding):
         (ordered.write.mode("errorifexists").option("quote", "").option("escape", "")
          .option("sep", "\u0001").option("encoding", encoding).csv(path))
     return path

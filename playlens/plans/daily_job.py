@@ -96,7 +96,7 @@ def write_report(results: DataFrame, figures: DayFigures, window: timeline.Windo
     path = os.path.join(options.output_path, name)
     players = results.where((F.col("start_ms") == window.start_ms) & (F.col("day_events") > 0)).select("player_uid", "reach")
     if options.transposed:
-        lines = report.transpose_report(players, [F.col("player_uid").asc_nulls_first()])
+        lines = report.transpose_report(players, ["player_uid"])
         report.write_transposed_report(lines, path, options.encoding)
     else:
         report.write_csv_report(players, path, options.encoding)

@@ -111,8 +111,7 @@ def order_by_time(spark, data_dir, start_date=START_DATE, tz=TZ) -> DataFrame:
     rows = _windowed(spark, data_dir, start_date, tz)
     # Rows equal in time, id and arrival but not copies are ordered by their other fields.
     ties = ["player_uid", "logtype", "server_id", "match_id", "client_ver", "detail"]
-    order = [F.col("time_ms"), F.col("log_id"), F.col("ingest_ms")] + [F.col(c).asc_nulls_first() for c in ties]
-    return with_position(rows, order)
+    return with_position(rows, ["time_ms", "log_id", "ingest_ms", *ties])
 
 
 def windowed_log_views(spark, data_dir, start_date=START_DATE, tz=TZ) -> DataFrame:
@@ -442,9 +441,9 @@ def path_by_spec(spark, data_dir, start_date=START_DATE, tz=TZ) -> DataFrame:
 # Reports ----------------------------------------------------------------------------------
 
 def report_transpose(spark, data_dir, start_date=START_DATE, tz=TZ, path=DEFAULT_PATH) -> DataFrame:
-    """The first-day path result laid out as report lines, players in id order."""
+    """The first-day path result laid out as report lines in numbered segments, players in id order."""
     vectors = game_path.reach_vectors(_day_one(spark, data_dir, start_date, tz), path)
-    return report.transpose_report(vectors, [F.col("player_uid").asc_nulls_first()])
+    return report.transpose_report(vectors, ["player_uid"])
 
 
 def report_csv_sink(spark, data_dir, start_date=START_DATE, tz=TZ, path=DEFAULT_PATH,

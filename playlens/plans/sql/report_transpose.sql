@@ -1,4 +1,4 @@
--- Report lines of the first-day reach vectors: one line per field, players in id order.
+-- Report lines of the first-day reach vectors in segments of 10000 players by id, one line per field.
 WITH d1 AS (SELECT * FROM game_log WHERE time_ms >= 1510934400000 AND time_ms < 1511020800000),
 ev AS (
   SELECT g.player_uid, g.time_ms, g.log_id, g.logtype,
@@ -12,8 +12,9 @@ s AS (SELECT player_uid, coalesce(list_reduce(list({'st': st, 'b': b, 'u': u} OR
       FROM ev GROUP BY player_uid),
 r AS (SELECT player_uid,
              '"[' || array_to_string(list_transform(range(50), lambda i: CASE WHEN i % 10 < CASE WHEN i // 10 < state // 5 THEN 5 WHEN i // 10 = state // 5 THEN state % 5 ELSE 0 END THEN 1 ELSE 0 END), ',') || ']"' AS reach
-      FROM s)
-SELECT 0 AS field_pos, 'player_uid' AS field,
-       'player_uid,' || string_agg(coalesce(CAST(player_uid AS VARCHAR), ''), ',' ORDER BY player_uid NULLS FIRST) AS line FROM r
+      FROM s),
+n AS (SELECT *, row_number() OVER (ORDER BY player_uid NULLS FIRST) - 1 AS i FROM r)
+SELECT 0 AS field_pos, 'player_uid' AS field, CAST(i // 10000 AS INTEGER) AS segment,
+       string_agg(coalesce(CAST(player_uid AS VARCHAR), ''), ',' ORDER BY i) AS cells FROM n GROUP BY ALL
 UNION ALL
-SELECT 1, 'reach', 'reach,' || string_agg(reach, ',' ORDER BY player_uid NULLS FIRST) FROM r
+SELECT 1, 'reach', CAST(i // 10000 AS INTEGER), string_agg(reach, ',' ORDER BY i) FROM n GROUP BY ALL

@@ -14,7 +14,7 @@ def test_empty_inputs(spark):
     log = spark.createDataFrame([], LOG)
     window = timeline.Window.for_date("20171118", "Asia/Shanghai")
     rows = timeline.windowed_log(log, window)
-    assert with_position(rows, [F.col("time_ms")]).count() == 0
+    assert with_position(rows, ["time_ms"]).count() == 0
     assert sequences.order_by_sequence(rows).count() == 0
     assert sequences.player_sequences(rows).count() == 0
     assert exact_quantile(rows, ["day_id"], "time_ms", 0.5).count() == 0
@@ -26,7 +26,7 @@ def test_empty_inputs(spark):
     assert [(r.day_id, r.cohort_size, r.n_retained, r.retention) for r in retention] == \
         [(1, 0, 0, None), (2, 0, 0, None), (3, 0, 0, None)]
     assert report.transpose_report(game_path.reach_vectors(rows, game_path.PathSpec.default()),
-                                   [F.col("player_uid")]).count() == 0
+                                   ["player_uid"]).count() == 0
     spec = game_path.PathSpec.default(max_games=5)
     assert game_path.game_depths(rows, spec).count() == 0
     assert game_path.merge_reach_vectors(game_path.reach_vectors(rows, spec)).count() == 0

@@ -81,7 +81,7 @@ def test_positions_follow_sort(spark):
     rng = random.Random(5)
     data = [(rng.randint(0, 50), rng.choice([None, rng.randint(0, 3)]), i) for i in range(3000)]
     df = spark.createDataFrame(data, "a int, b int, id int").repartition(7)
-    got = with_position(df, [F.col("a"), F.col("b").asc_nulls_first(), F.col("id")]).collect()
+    got = with_position(df, ["a", "b", "id"]).collect()
     want = sorted(data, key=lambda r: (r[0], r[1] is not None, r[1] or 0, r[2]))
     assert [r.position for r in got] == sorted(r.position for r in got)
     assert sorted((r.position, r.id) for r in got) == [(i + 1, w[2]) for i, w in enumerate(want)]
@@ -145,7 +145,7 @@ def test_equal_keys_spread_over_partitions(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         df = spark.range(20_000).select(F.lit(7).alias("k"), F.lit("same").alias("v")).repartition(4)
-        ranked = with_position(df, [F.col("k")])
+        ranked = with_position(df, ["k"])
         parts = ranked.select(F.spark_partition_id().alias("p")).distinct().count()
         assert sorted(r.position for r in ranked.collect()) == list(range(1, 20_001))
         assert parts > 1
@@ -166,3 +166,17 @@ def test_lateness_and_new_accounts_on_timestamp_times(spark):
         rows_of(quality.late_arrival_report(log, "Asia/Shanghai", start, end))
     assert rows_of(audience.daily_new_users(stamped, "Asia/Shanghai", "2017-11-16", "2017-11-30")) == \
         rows_of(audience.daily_new_users(log, "Asia/Shanghai", "2017-11-16", "2017-11-30"))
+
+
+@pytest.mark.parametrize("rows_per_range", [50, 1_000_000])
+def test_places_within_hot_and_null_groups(spark, monkeypatch, rows_per_range):
+    from playlens.operators import ordering
+    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", rows_per_range)
+    draw = random.Random(9)
+    rows = [(draw.choice([None, 1, 2, 3, 3, 3, 3, 3, 3]), draw.choice([None, *range(400)]), i) for i in range(2000)]
+    want, seen = {}, {}
+    for g, v, i in sorted(rows, key=lambda r: (r[0] or 0, r[1] is not None, r[1] or 0, r[2])):
+        want[i] = seen[g] = seen.get(g, -1) + 1
+    df = spark.createDataFrame(rows, "g int, v int, id int").withColumn("set", F.col("g").isNotNull()).withColumn("g", F.coalesce("g", F.lit(0)))
+    got = ordering.with_place(df.repartition(7), ["set", "g"], ["v", "id"], "place").collect()
+    assert {r.id: r.place for r in got} == want
