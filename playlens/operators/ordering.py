@@ -15,7 +15,7 @@ import json
 import math
 from collections import Counter
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from playlens.session import shared_dir
@@ -24,18 +24,25 @@ from playlens.session import shared_dir
 ROWS_PER_RANGE, MAX_RANGES, DRAWN = 1_000_000, 4096, 32
 
 
+def _drawn(keys: DataFrame, rows: int) -> list[str]:
+    """As many rows drawn at random, in order, as JSON."""
+    drawn = keys.orderBy(F.rand(1)).limit(rows)
+    return [text for (text,) in drawn.orderBy("key").select(F.to_json("key", {"ignoreNullFields": "false"})).collect()]
+
+
 def _with_range(df: DataFrame, leading: list[str]) -> tuple[DataFrame, list[int]]:
     """``df`` with ``_range``, which rises with ``leading``, and the ranges of one very frequent value.
 
     Values of a sample bound the ranges; rows equal to a bound have a range of their own.
     """
     keys = df.select(F.struct(*leading).alias("key"))
-    count = keys.count()
-    ranges = min(MAX_RANGES, max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(count / ROWS_PER_RANGE)))
-    wanted = DRAWN * ranges
-    drawn = keys if count <= wanted else keys.sample(fraction=wanted / count, seed=1)
-    values = drawn.orderBy("key").select(F.to_json("key", {"ignoreNullFields": "false"})).collect()
-    chosen = Counter(key for (key,) in values[::max(1, len(values) // ranges)])
+    ranges = df.sparkSession.sparkContext.defaultParallelism
+    counted = Observation()
+    values = _drawn(keys.observe(counted, F.count(F.lit(1)).alias("rows")), DRAWN * ranges)
+    if counted.get["rows"] > ranges * ROWS_PER_RANGE:
+        ranges = min(MAX_RANGES, math.ceil(counted.get["rows"] / ROWS_PER_RANGE))
+        values = _drawn(keys, DRAWN * ranges)
+    chosen = Counter(values[::max(1, len(values) // ranges)])
     if not chosen:
         return df.withColumn("_range", F.lit(0)), []
     schema = f"array<{keys.schema['key'].dataType.simpleString()}>"

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from playlens.functions.path_steps import array_text
 from playlens.operators.ordering import with_position
-from playlens.session import shared_dir
+from playlens.session import shared_dir, stored
 
 SEGMENT_SIZE = 10_000
 _STANDARD_CHARSETS = {"UTF-8", "UTF8", "US-ASCII", "ISO-8859-1", "UTF-16", "UTF-16BE", "UTF-16LE", "UTF-32"}
@@ -48,7 +48,8 @@ def transpose_report(df: DataFrame, order: list[str], segment_size: int = SEGMEN
 
     The cells of a field, segment by segment, are the field's value in every row of ``df`` by ``order``.
     """
-    numbered = with_position(df, order, "_row", leading=1)
+    # Stored, as numbering reads the rows more than once.
+    numbered = with_position(stored(df, "report-rows"), order, "_row", leading=1)
     fields = as_text_columns(numbered.select("_row", *df.columns))
     cells = fields.select("_row", F.posexplode(F.array(*[F.struct(F.lit(name).alias("field"), csv_cell(F.col(name)).alias("cell")) for name in df.columns]))
                           .alias("field_pos", "c"))

@@ -55,7 +55,7 @@ def _events(rows: DataFrame, player_col: str, time_col: str, id_col: str, code_c
 def _dense_rank(df: DataFrame, cols: list[str], name: str) -> DataFrame:
     """``df`` with the dense rank (from 1) of its ``cols`` values, computed with a distributed sort."""
     values = df.select(*cols).distinct()
-    ranked = with_position(values, cols, name)
+    ranked = with_position(stored(values, "values"), cols, name)
     # Stored, as each round starts from the one before.
     return stored(df.join(ranked, on=cols), "ranks")
 
@@ -96,6 +96,6 @@ def order_by_sequence(rows: DataFrame, player_col: str = "player_uid", time_col:
         refined = _refine(stored(wanted.drop("_salt"), "tied-events"), int(longest))
         keyed = (first.join(refined, on=_PLAYER, how="left")
                  .withColumn("_refined", F.coalesce("_refined", F.lit(0)).cast("bigint")))
-    ordered = with_position(keyed.select("_first.*", "_refined", *_PLAYER), [*_VALUE, "_refined", *_PLAYER])
+    ordered = with_position(stored(keyed.select("_first.*", "_refined", *_PLAYER), "players-to-order"), [*_VALUE, "_refined", *_PLAYER])
     player = F.when(F.col("_pn"), F.col("_pv"))
     return ordered.select("position", player.alias(player_col))
