@@ -15,7 +15,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field, replace
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -163,12 +162,12 @@ def best_cut(good: np.ndarray, rejected: np.ndarray) -> float:
 
 def weight_columns(model: Resampler, text: Column) -> Column:
     """A struct of the text's ``likeness`` to the target and its ``mark``."""
-    @F.pandas_udf("likeness double, mark double")
-    def weigh(texts: pd.Series) -> pd.DataFrame:
-        batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string(), from_pandas=True)], ["text"])
+    @F.arrow_udf("likeness double, mark double")
+    def weigh(texts: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([texts], ["text"])
         parts = [(model.likeness(part.column(0)), model.marks(part.column(0))) for part in chunks(batch, 0)]
         likeness, mark = (np.concatenate(x) for x in zip(*parts)) if parts else (np.zeros(0), np.zeros(0))
-        return pd.DataFrame({"likeness": likeness, "mark": mark})
+        return pa.StructArray.from_arrays([pa.array(likeness), pa.array(mark)], ["likeness", "mark"])
 
     return weigh(text)
 

@@ -87,3 +87,19 @@ def test_empty_tables(no_texts):
     assert quality_rules.passing(no_texts).count() == 0
     assert license_scan.scan_licenses(no_texts).count() == 0
     assert sharding.shard_by_bytes(no_texts, 4).count() == 0
+
+
+def test_costly_rules_reject_without_letters_or_vocabulary(spark):
+    # Made-up texts: numbers only, and seven words over and over in changing order.
+    draw = random.Random(4)
+    texts = {1: " ".join(str(i * 7919) for i in range(90)), 2: " ".join(draw.choice("one two three four five six seven".split()) for _ in range(900)),
+             3: " ".join(f"word{'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10]}" for i in range(90))}
+    measured = quality_rules.measure(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string"))
+    assert {r.doc_id for r in measured.where("kept").collect()} == {3}
+
+
+def test_repeats_of_a_text_above_a_megabyte(spark):
+    text = " ".join(f"w{i}" for i in range(200_000)) + " w7 w8 w9\nw7 w8 w9"
+    assert len(text) > 1_000_000
+    measured = quality_rules.measure(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).first()
+    assert tuple(measured)[:6] == (1, *measures(text))
