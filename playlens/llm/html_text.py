@@ -23,6 +23,8 @@ from playlens.session import stored
 
 #: An element is template if so many different articles of its host have it.
 MIN_ARTICLES = 10
+#: A part of articles is template of a host that has at least this share of all articles with it.
+OWN_SHARE = 0.5
 #: Template hashes that are still sent to every executor (8 bytes each).
 BROADCAST_HASHES = 1_000_000
 
@@ -171,7 +173,8 @@ def site_templates(pages: DataFrame) -> DataFrame:
     """The hashes (column ``hash``) of elements that recur with different articles of one host.
 
     ``pages`` has ``host`` and ``html``.  Pages whose text is the same count as one, so that copies
-    of an article do not make its paragraphs template.
+    of an article do not make its paragraphs template.  A part of articles that mostly recurs on
+    other hosts is a common phrase, not this site's template.
     """
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,11 +182,16 @@ def site_templates(pages: DataFrame) -> DataFrame:
             for host, source in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 page = parse(source or "", host)
                 article = digest(page.text(frozenset()))
-                found.update((page.hash_of(e), article) for e in page.repeatable())
-            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["hash", "article"])
-
-    return (pages.select("host", "html").mapInArrow(hashes, "hash bigint, article bigint").distinct()
-            .groupBy("hash").count().where(F.col("count") >= MIN_ARTICLES).select("hash"))
+                found.update((page.hash_of(e), article, digest(source[e.start:e.end]) if e.in_article else None) for e in page.repeatable())
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in range(3)], ["hash", "article", "phrase"])
+
+    counts = stored(pages.select("host", "html").mapInArrow(hashes, "hash bigint, article bigint, phrase bigint").distinct()
+                    .groupBy("hash").agg(F.count_distinct("article").alias("n"), F.max("phrase").alias("phrase")), "element-counts")
+    often = counts.where(F.col("n") >= MIN_ARTICLES)
+    phrases = often.where("phrase IS NOT NULL").select("phrase").distinct()
+    everywhere = counts.join(phrases, "phrase", "left_semi").groupBy("phrase").agg(F.sum("n").alias("everywhere"))
+    own = F.col("phrase").isNull() | (F.col("n") >= OWN_SHARE * F.col("everywhere"))
+    return often.join(everywhere, "phrase", "left").where(own).select("hash")
 
 
 def _with_own_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:

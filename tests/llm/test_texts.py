@@ -109,6 +109,13 @@ def test_recurring_prose_inside_articles_is_deleted(spark):
     assert got == {i: f"News story {min(i, 20)} in London today" for i in range(40)}
 
 
+def test_sentences_common_to_many_hosts_stay(spark):
+    # Made up: one saying ends articles of five hosts; each host has a letter of its own.
+    pages = [(i, f"https://{'abcde'[i % 5]}.example/", f"<article><p>story {i}</p><p>Letter of {'abcde'[i % 5]}</p><p>All is well.</p></article>") for i in range(75)]
+    got = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()}
+    assert got == {i: f"story {i} All is well." for i in range(75)}
+
+
 def test_resampling_keeps_target_like_documents(spark, odd_texts, no_texts):
     draw = random.Random(8)
     good, bad = [f"g{i}" for i in range(200)], [f"b{i}!!" for i in range(200)]
