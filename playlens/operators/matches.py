@@ -17,7 +17,9 @@ def map_results(log: DataFrame, tz: str, start_ms: int, end_ms: int) -> DataFram
     A repeated event counts once, as it first arrived.  A result whose payload lacks the map, or
     is no JSON object, belongs to the NULL map.
     """
-    events = dedup_log(log)
+    # Payloads are long, so only events that have a copy with the code are deduplicated.
+    settled = log.where(F.col("logtype") == SETTLED).select("log_id").distinct()
+    events = dedup_log(log.join(settled, "log_id", "left_semi"))
     ms = epoch_ms(events, "time_ms")
     results = (events.where((F.col("logtype") == SETTLED) & (ms >= start_ms) & (ms < end_ms))
                .select(local_date(ms, tz).alias("event_date"), "player_uid",

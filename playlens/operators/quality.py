@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from playlens.functions.calendar import DAY_MS, epoch_ms, local_date, time_literal
 from playlens.operators.quantiles import exact_quantile
+from playlens.session import stored
 from playlens.sources.layout import prune_dates
 
 # Tie order among copies of one log_id: first arrival, then the stored fields, NULL first.
@@ -89,8 +90,9 @@ def late_arrival_report(log: DataFrame, tz: str, start_ms: int, end_ms: int,
              .agg(F.min(F.struct(epoch_ms(log, "ingest_ms").alias("ingest_ms"),
                                  epoch_ms(log, "time_ms").alias("time_ms"))).alias("f"))
              .select(F.col("f.ingest_ms").alias("ingest_ms"), F.col("f.time_ms").alias("time_ms")))
-    lagged = first.select(local_date(F.col("time_ms"), tz).alias("event_date"),
-                          (F.col("ingest_ms") - F.col("time_ms")).alias("lag"))
+    # Stored, as both the counts and the percentile read the lags.
+    lagged = stored(first.select(local_date(F.col("time_ms"), tz).alias("event_date"),
+                                 (F.col("ingest_ms") - F.col("time_ms")).alias("lag")), "arrival-lags")
     summary = lagged.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("n_events"),
         F.count(F.when(F.col("lag") > HOUR_MS, True)).alias("n_late_1h"),
