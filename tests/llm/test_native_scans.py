@@ -66,6 +66,15 @@ def test_wider_and_better_detections_win(spark):
     assert labels == {1: {"apache"}, 2: {"lgpl"}, 3: {"cc-by-nc"}, 4: {"mit"}, 5: set()}
 
 
+def test_every_wording_is_found_by_its_own_rule(spark):
+    wordings = [(label, words) for label, words, _ in license_scan.SENTENCES] + list(license_scan.TITLES)
+    assert len(set(wordings)) == len(wordings) > 120 and len(license_scan.SIGNATURES) > 300
+    rows = [(i, f"Some (made-up) file.\n{words.title().replace(' ', ', ', 1).replace(' ', chr(10), 2)}; and more") for i, (_, words) in enumerate(wordings)]
+    rules = {(r.label, r.pattern): i for i, r in enumerate(license_scan.SIGNATURES)}
+    found = {r.doc_id: [(d.label, d.priority) for d in r.detections] for r in license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert found == {i: [(label, rules[label, words])] for i, (label, words) in enumerate(wordings)}
+
+
 def test_shards_are_even_gapless_and_complete(spark, odd_texts):
     draw = random.Random(3)
     # A third of all rows share one text.
