@@ -148,14 +148,18 @@ def find_markers(docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", t
     return found[by], np.array([r[1] for r in rows], dtype=np.float64)[by]
 
 
-def best_cut(good: np.ndarray, rejected: np.ndarray) -> float:
+def best_cut(good: np.ndarray, rejected: np.ndarray, n_rejected: int = 0) -> float:
     """The value from which on the share of ``good`` exceeds that of ``rejected`` most, or the
-    middle between it and the next one below."""
+    middle between it and the next one below.
+
+    Where ``rejected`` has only what an earlier cut left of ``n_rejected`` documents, its share is
+    that of all of them, so that a few leftovers do not outweigh the good documents.
+    """
     values = np.unique(np.concatenate([good, rejected]))
     if not len(good):
         return float("-inf")
     lost = np.searchsorted(np.sort(good), values) / len(good)
-    ruled_out = np.searchsorted(np.sort(rejected), values) / max(1, len(rejected))
+    ruled_out = np.searchsorted(np.sort(rejected), values) / max(1, len(rejected), n_rejected)
     best = int(np.argmax(ruled_out - lost))
     return float(values[max(0, best - 1):best + 1].mean())
 
@@ -246,7 +250,7 @@ def select(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     model = replace(model, allowed=-best_cut(-mark[good], -mark[~good]))
     clean = mark <= model.allowed
     if good.all() or (clean & ~good).any():
-        cut = best_cut(likeness[good & clean], likeness[~good & clean])
+        cut = best_cut(likeness[good & clean], likeness[~good & clean], int((~good).sum()))
     else:  # Markers alone rule out every rejected document.
         cut = float(np.nextafter(model.lowest, 0))
     noisy = weighed.select("id", log_weight(model, F.col("weighed")).alias("log_weight")).withColumn("noisy", F.col("log_weight") + gumbel(F.col("id")))

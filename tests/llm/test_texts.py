@@ -147,6 +147,21 @@ def test_resampling_drops_prose_with_a_few_insults(spark):
     assert selection.held_out_kept["good"] > 0.9 and selection.held_out_kept["rejected"] < 0.05
 
 
+def test_a_few_unmarked_rejects_do_not_cost_good_documents(spark):
+    # Made-up texts: every fifth has an insult, but for a few that have much praise, as the best do.
+    draw = random.Random(12)
+    rows = []
+    for i in range(1500):
+        odd = i % 250 == 0
+        praise = 0.2 if odd else draw.choice([0, 0, 0.1, 0.2]) if i % 5 else 0
+        words = ["splendid" if draw.random() < praise else f"w{int(draw.paretovariate(0.7)) % 5000}" for _ in range(200)]
+        rows.append((i, " ".join(words + ["scoundrel"] * (i % 5 == 0 and not odd))))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, i % 5 != 0) for i in range(1500)], "id bigint, good boolean")
+    kept = {r.doc_id for r in quality_classifier.select(docs, labels)[1].where("kept").collect()}
+    assert sum(i % 5 != 0 for i in kept) > 1150 and sum(i % 5 == 0 for i in kept) <= 6
+
+
 def test_kth_largest(spark):
     draw = random.Random(9)
     values = [draw.gauss(0, 100) for _ in range(5000)]
