@@ -35,15 +35,16 @@ FIRST_TOKENS, AGREEING = 16, 3
 ORDERS = 2
 #: 64-bit words of a document's bitmap.
 BITMAP_WORDS = 8
-#: Share of the documents, and at least how many, on which frequent tokens are looked for; these
-#: come last in every order.
-SAMPLED, SAMPLE_DOCUMENTS, FREQUENT_TOKENS = 1 / 16, 4000, 1 << 18
+#: Tokens that so many documents hold come last in every order; at most so many tokens do.
+FREQUENT, FREQUENT_TOKENS = 48, 1 << 18
 #: Pairs of groups with more pairs of documents than this are first compared on one in ``FEW``.
 LARGE_PRODUCT, FEW = 64, 16
 #: Members of a group that are compared at once.
 BLOCK = 256
 #: Prefix tokens gathered before they are sent on, and about as many per range of tokens.
 GATHERED, PER_RANGE = 1 << 18, 1 << 19
+#: Tokens of whole sets gathered before their holders are sent on, and bytes of text for each.
+COUNTED, BYTES_PER_TOKEN = 1 << 20, 6
 #: Documents sharing one token that are paired in one task; a token of more goes to several.
 PAIRED = 1024
 
@@ -89,7 +90,7 @@ def _lists(columns: np.ndarray) -> pa.Array:
 
 
 class _Frequent:
-    """Tokens that come last in every order, with about how many documents hold each."""
+    """Tokens that come last in every order, with how many documents hold each."""
 
     def __init__(self, tokens: np.ndarray, holders: np.ndarray) -> None:
         by = np.argsort(tokens)
@@ -170,23 +171,6 @@ def _linked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return both.mapInArrow(run, "a bigint, b bigint")
 
 
-def _frequent_tokens(docs: DataFrame, n_docs: int) -> _Frequent:
-    """Tokens that occur often in a sample.
-
-    They only shape the orders and the spread over tasks, so any choice is right.
-    """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in chunks(batch):
-                yield pa.RecordBatch.from_arrays([pa.array(shingle_sets(rows.column(1))[0].view(np.int64))], ["token"])
-
-    part = max(1, min(int(1 / SAMPLED), n_docs // SAMPLE_DOCUMENTS))
-    counts = docs.where(F.pmod(F.xxhash64("id"), F.lit(part)) == 0).mapInArrow(run, "token bigint").groupBy("token").count()
-    rows = counts.where("count >= 3").orderBy(F.desc("count"), "token").limit(FREQUENT_TOKENS).collect()
-    tokens, found = (np.array([r[c] for r in rows], dtype=np.int64) for c in ("token", "count"))
-    return _Frequent(tokens.view(np.uint64), found * part)
-
-
 def _planes(values: np.ndarray) -> bytes:
     """Eight-byte values with their first bytes together, then their second, and so on; this
     is what makes small or sorted values compress."""
@@ -197,6 +181,54 @@ def _from_planes(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, dtype=np.uint8).reshape(8, -1).T).view(kind).reshape(-1)
 
 
+def _frequent_tokens(docs: DataFrame) -> _Frequent:
+    """The tokens that the most documents hold, and how many hold each, counted over all documents.
+
+    They only shape the orders and the spread over tasks, so any number of them is right.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = max(64, size // (BYTES_PER_TOKEN * PER_RANGE))
+
+    def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: list[np.ndarray] = []
+        gathered = 0
+
+        def send() -> pa.RecordBatch:
+            tokens, holders = np.unique(np.concatenate(found), return_counts=True)
+            cuts = np.searchsorted((tokens >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32), np.arange(ranges + 1, dtype=np.uint64))
+            filled = [(r, a, b) for r, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+            return pa.RecordBatch.from_arrays(
+                [pa.array([r for r, _, _ in filled], pa.int32()),
+                 pa.array([_planes(np.diff(tokens[a:b], prepend=np.uint64(0))) for _, a, b in filled], pa.binary()),
+                 pa.array([_planes(holders[a:b]) for _, a, b in filled], pa.binary())],
+                ["range", "steps", "holders"])
+
+        for batch in batches:
+            for rows in chunks(batch):
+                found.append(shingle_sets(rows.column(1))[0])
+                gathered += len(found[-1])
+                if gathered >= COUNTED:
+                    yield send()
+                    found, gathered = [], 0
+        if gathered:
+            yield send()
+
+    def count(table: pa.Table) -> pa.Table:
+        tokens = np.concatenate([np.cumsum(_from_planes(x.as_py(), np.uint64)) for x in table["steps"]])
+        holders = np.concatenate([_from_planes(x.as_py(), np.int64) for x in table["holders"]])
+        by = np.argsort(tokens)
+        tokens, holders = tokens[by], holders[by]
+        first = np.flatnonzero(np.concatenate([[True], tokens[1:] != tokens[:-1]]))
+        held = np.add.reduceat(holders, first)
+        many = held >= FREQUENT
+        return pa.table({"token": tokens[first][many].view(np.int64), "holders": held[many]})
+
+    counts = docs.mapInArrow(hold, "range int, steps binary, holders binary").groupBy("range").applyInArrow(count, "token bigint, holders bigint")
+    rows = counts.orderBy(F.desc("holders"), "token").limit(FREQUENT_TOKENS).collect()
+    tokens, holders = (np.array([r[c] for r in rows], dtype=np.int64) for c in ("token", "holders"))
+    return _Frequent(tokens.view(np.uint64), holders)
+
+
 def _prefix_size(size):
     """Tokens of which a similar set must hold one."""
     return size - -(-SIMILAR[0] * size // SIMILAR[1]) + 1
@@ -422,7 +454,7 @@ def group_near_duplicates(table: DataFrame, id_col: str = "doc_id", text_col: st
     looked at.
     """
     docs = table.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    frequent = _frequent_tokens(docs, docs.count())
+    frequent = _frequent_tokens(docs)
     profiles = stored(_profiles(docs, frequent), "profiles")
     filled = profiles.where("size > 0 AND id IS NOT NULL")
     key = ["size", "sum", "mixed"]

@@ -60,6 +60,13 @@ def test_near_duplicates_equal_all_pairs(spark, odd_texts, no_texts):
     assert near_duplicates.group_near_duplicates(no_texts).count() == 0
 
 
+def test_frequent_tokens_are_counted_over_all_documents(spark):
+    docs = spark.range(9000).selectExpr("id", "concat('one two three four ', id % 100) AS text")
+    rare = spark.range(9000, 9040).selectExpr("id", "'seldom seen' AS text")
+    frequent = near_duplicates._frequent_tokens(docs.union(rare))
+    assert frequent.holders.tolist() == [90] * 100 and len(set(frequent.tokens.tolist())) == 100
+
+
 def test_vector_links_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embedding_links, "BLOCK", 40)
     draw = np.random.default_rng(6)
