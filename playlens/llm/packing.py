@@ -10,6 +10,8 @@ not full.
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Iterator
 from hashlib import sha256
 
@@ -24,23 +26,49 @@ QUADRATIC_FROM = 6 * 2048
 #: Tokens packed together; bounds a worker's memory.
 WINDOW = 1 << 22
 #: Distinct words whose ids a Python worker remembers.
-MEMORY = 800_000
+MEMORY = 1 << 18
 _BATCH = 1024
 
+#: Rules by which a tokenizer parts lower-cased text, and the same parts of an
+#: ASCII word.
+_KNOWN_RULES = {
+    "normalizer": {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]},
+    "pre_tokenizer": {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+         "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]},
+}
+_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.ASCII)
+
+
+def has_known_rules(source: str) -> bool:
+    """Whether the tokenizer parts text by ``_KNOWN_RULES``."""
+    rules = json.loads(source)
+    return all(rules.get(step) == known for step, known in _KNOWN_RULES.items())
+
 
 class _WordIds(dict):
     """Ids of each distinct word as little-endian 32-bit bytes.
 
     The tokenizer drops white space and never joins what it parts, so a text's ids are those of
-    its words in a row.
+    its words in a row.  Where its rules for parting are known, ASCII words are parted here and
+    only the parts are given to its model, which is much faster than the whole tokenizer.
     """
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, source: str, parted: bool):
         super().__init__()
-        self.tokenizer = tokenizer
+        self.parted = parted
+        self.tokenizer = Tokenizer.from_str(source)
+        self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        if self.parted and word.isascii() and word.isprintable():
+            found = [token.id for part in _PARTS.findall(word.lower()) for token in self.model.tokenize(part)]
+        else:
+            found = self.tokenizer.encode(word, add_special_tokens=False).ids
+        ids = np.array(found, dtype="<u4").tobytes()
         # Frequent words come early, so those found once the memory is full are not kept.
         if len(word) <= 64 and len(self) < MEMORY:
             self[word] = ids
@@ -53,10 +81,8 @@ _known: dict[str, _WordIds] = {}
 
 def _word_ids(digest: str, model: Broadcast) -> _WordIds:
     if digest not in _known:
-        tokenizer = Tokenizer.from_str(model.value)
-        tokenizer.encode_special_tokens = True
         _known.clear()
-        _known[digest] = _WordIds(tokenizer)
+        _known[digest] = _WordIds(*model.value)
     return _known[digest]
 
 
@@ -93,7 +119,7 @@ def assign(lengths: list[int], capacity: int) -> list[tuple[int, int, int, int]]
     return pieces
 
 
-def _pack(docs: list[tuple[object, bytes]], id_type: pa.DataType, capacity: int, first_sequence: int) -> tuple[list[pa.RecordBatch], int]:
+def _pack(docs: list[tuple[object, bytes]], id_type: pa.DataType, capacity: int, first_sequence: int) -> tuple[Iterator[pa.RecordBatch], int]:
     pieces = sorted(assign([len(ids) // 4 for _, ids in docs], capacity), key=lambda p: (p[3], p[0], p[1]))
     rows, used, last = [], 0, -1
     for doc, start, length, sequence in pieces:
@@ -103,8 +129,8 @@ def _pack(docs: list[tuple[object, bytes]], id_type: pa.DataType, capacity: int,
         used, last = used + length, sequence
     names = ["id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
     types = [id_type, *[pa.int64()] * 5, pa.binary()]
-    batches = [pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows[i:i + _BATCH]), types)], names)
-               for i in range(0, len(rows), _BATCH)]
+    batches = (pa.RecordBatch.from_arrays([*map(pa.array, zip(*rows[i:i + _BATCH]), types)], names)
+               for i in range(0, len(rows), _BATCH))
     return batches, first_sequence + last + 1
 
 
@@ -120,7 +146,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, e
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         source = file.read()
-    digest, model = sha256(source.encode()).hexdigest(), docs.sparkSession.sparkContext.broadcast(source)
+    digest = sha256(source.encode()).hexdigest()
+    model = docs.sparkSession.sparkContext.broadcast((source, has_known_rules(source)))
     end = np.array([end_id], dtype="<u4").tobytes()
     kind = docs.schema[id_col].dataType.simpleString()
 

@@ -2,6 +2,7 @@
 
 import os
 import random
+import sys
 
 import numpy as np
 import tiktoken
@@ -58,6 +59,22 @@ def test_pieces_cover_documents_and_fill_sequences(odd_texts, no_texts, tokenize
     assert packing.pack_documents(no_texts, path).count() == 0
 
 
+def test_word_ids_are_those_of_the_whole_tokenizer_in_bounded_memory(tokenizers):
+    with open(os.path.join(tokenizers, "word_bpe_49k.json"), encoding="utf-8") as file:
+        source = file.read()
+    assert packing.has_known_rules(source)
+    words, tokenizer, draw = packing._WordIds(source, True), Tokenizer.from_str(source), random.Random(2)
+    tokenizer.encode_special_tokens = True
+    # Made-up words with contractions, marks, control characters and special tokens.
+    odd = ["", "<|endoftext|>", "IT'S", "''s", "\tx\x0by", "\x1c", "e\u0301", "\u212a's"]
+    odd += ["".join(draw.choices("aB'sStTreVEmdLl019_<|>\t.,-\x1c\x7fKké", k=draw.randint(1, 9))) for _ in range(5000)]
+    for word in odd:
+        assert words[word] == np.array(tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+    for i in range(400_000):
+        words[f"w{i}"]
+    assert sys.getsizeof(words) + sum(sys.getsizeof(k) + sys.getsizeof(v) for k, v in words.items()) < 45_000_000
+
+
 def test_costs_are_balanced():
     draw = random.Random(4)
     lengths = [draw.randint(1, 3000) for _ in range(2000)]
